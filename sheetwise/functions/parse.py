@@ -88,7 +88,7 @@ def vn_date(c: Column | str) -> Column:
         mon = F.regexp_extract(x, p, mg)
         year = F.regexp_extract(x, p, yg)
         txt = F.concat_ws("-", year, F.lpad(mon, 2, "0"), F.lpad(day, 2, "0"))
-        val = F.try_to_date(txt, F.lit("yyyy-MM-dd"))
+        val = F.try_to_date(txt, "yyyy-MM-dd")
         out = F.when(x.rlike(p), val) if out is None else F.when(x.rlike(p), val).otherwise(out)
     return out
 
