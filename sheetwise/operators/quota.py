@@ -98,6 +98,7 @@ def quota(requests: DataFrame, limits: dict[str, int] | None = None, window_seco
     bucket = F.pmod(F.xxhash64(*key, "_seg"), F.lit(n_buckets))
     decided = (
         work.select("request_id", *key, "_seg", "_us", "_limit", bucket.alias("_b"))
+        .repartition(n_buckets, "_b")
         .groupBy("_b")
         .applyInPandas(run, RESULT_SCHEMA)
     )

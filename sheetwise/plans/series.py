@@ -147,3 +147,25 @@ def series_jump_flags(spark: SparkSession, table_dir: str, threshold: float = 0.
     v = F.col("value").cast("double")
     flag = F.when(prev.isNull(), False).when(prev == 0, v != 0).otherwise(F.abs(v - prev) / prev > threshold)
     return s.select(KEY, DATE, flag.alias("is_anomaly"))
+
+
+def _model_forecast(spark: SparkSession, table_dir: str, method: str, with_fit: bool = False) -> DataFrame:
+    from sheetwise.operators.forecast import forecast
+
+    holidays = read_table(spark, table_dir, "holidays")
+    return forecast(product_days(spark, table_dir, True), KEY, DATE, method, 30, holidays, with_fit)
+
+
+def additive_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Additive trend + weekly + yearly + holiday model per product, 30 days with an 80 % interval."""
+    return _model_forecast(spark, table_dir, "additive", with_fit=True)
+
+
+def ets_arima_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Holt-Winters (7-day season) or autoregressive forecast per product, chosen by AIC."""
+    return _model_forecast(spark, table_dir, "ets_arima")
+
+
+def forecast_auto(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Forecast per product with the method routed by series length, with fallbacks."""
+    return _model_forecast(spark, table_dir, "auto")
