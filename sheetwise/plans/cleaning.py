@@ -373,3 +373,20 @@ select session_id, max(last_access_at) as last_activity, count(*) as n_uploads,
        max(last_access_at) < (select max(last_access_at) from uploads) - interval 24 hour as expired
 from uploads group by session_id
 """
+
+
+def expense_monthly_by_type(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Monthly expense total, line count and largest amount per expense type (exact names)."""
+    df = read_table(spark, table_dir, "expense_rows").where(F.col("ngay").isNotNull() & F.col("loai_chi_phi").isNotNull())
+    return df.groupBy(F.trunc("ngay", "month").alias("month"), "loai_chi_phi").agg(
+        F.coalesce(F.sum("so_tien"), F.lit(0)).cast("bigint").alias("total"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max("so_tien").alias("largest"),
+    )
+
+
+EXPENSE_MONTHLY_BY_TYPE_SQL = """
+select date_trunc('month', ngay)::date as month, loai_chi_phi, coalesce(sum(so_tien), 0)::bigint as total, count(*) as lines,
+       max(so_tien) as largest
+from expense_rows where ngay is not null and loai_chi_phi is not null group by all
+"""

@@ -84,3 +84,29 @@ s as (select l.mat_hang, l.last_update, (select max(ngay_cap_nhat_cuoi) from d)
       from l join d on d.mat_hang = l.mat_hang and d.ngay_cap_nhat_cuoi = l.last_update group by all)
 select mat_hang, last_update, days_idle::integer as days_idle, stock from s order by days_idle desc, mat_hang limit 20
 """
+
+
+def inventory_abc_classes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """ABC class per stock item by its share of the cost of goods issued (A up to 70 %,
+    B up to 90 %, C the rest; the first item is A)."""
+    from sheetwise.operators.ordering import global_order
+    from sheetwise.operators.stats import scalar_row
+
+    df = read_table(spark, table_dir, "inventory_rows")
+    cogs = df.groupBy("mat_hang").agg(F.coalesce(F.sum(F.col("xuat_trong_ky") * F.col("gia_von")), F.lit(0)).alias("cogs"))
+    total = scalar_row(cogs, F.sum("cogs"))[0] or 0
+    ordered = global_order(cogs, [F.col("cogs").desc(), F.col("mat_hang").asc()], value="cogs")
+    share = F.col("_cum") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return ordered.select(
+        "mat_hang", F.col("cogs").cast("bigint").alias("cogs"), share.alias("cum_share"),
+        F.when(F.col("_rank") == 1, "A").when(share <= 0.7, "A").when(share <= 0.9, "B").otherwise("C").alias("class"),
+    )
+
+
+INVENTORY_ABC_CLASSES_SQL = """
+with s as (select mat_hang, coalesce(sum(xuat_trong_ky * gia_von), 0) as cogs from inventory_rows group by mat_hang),
+c as (select mat_hang, cogs, sum(cogs) over (order by cogs desc, mat_hang rows between unbounded preceding and current row)
+             / (select sum(cogs) from s) as cum_share, row_number() over (order by cogs desc, mat_hang) as rn from s)
+select mat_hang, cogs::bigint as cogs, cum_share,
+       case when rn = 1 or cum_share <= 0.7 then 'A' when cum_share <= 0.9 then 'B' else 'C' end as class from c
+"""

@@ -392,3 +392,13 @@ select b.month, b.khu_vuc, revenue, cost, revenue - cost as profit,
        lines, customers, top_product
 from b left join t using (month, khu_vuc)
 """
+
+
+def profit_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Revenue, cost, profit and margin per product, most profitable first."""
+    return A.profitability(revenue(spark, table_dir), "doanh_thu", "chi_phi", "san_pham").select(
+        "san_pham", "total_revenue", "total_cost", "profit", "margin_pct"
+    )
+
+
+PROFIT_BY_PRODUCT_SQL = PROFIT_BY_REGION_SQL.replace("khu_vuc", "san_pham")
