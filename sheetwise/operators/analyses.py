@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetwise.operators.stats import exact_quantiles, scalar_row
+from sheetwise.operators.stats import exact_quantiles, global_quantiles, scalar_row
 
 
 def rank_by(df: DataFrame, metric: str, dimension: str, top_n: int = 10, order: str = "desc") -> DataFrame:
@@ -115,7 +115,13 @@ def distribution(df: DataFrame, metric: str, by: list[str] | None = None) -> Dat
     keys = list(by or [])
     rows = df.where(F.col(metric).isNotNull())
     if not keys:
-        rows, keys = rows.withColumn("_g", F.lit(0)), ["_g"]
+        med, q25, q75 = global_quantiles(rows, metric, [0.5, 0.25, 0.75])
+        m = rows.agg(
+            F.count(F.lit(1)).alias("count"), F.avg(metric).alias("mean"), F.stddev_samp(metric).alias("std"),
+            F.min(metric).cast("double").alias("min"), F.max(metric).cast("double").alias("max"),
+        )
+        return m.select("count", "mean", F.lit(med).cast("double").alias("median"), "std", "min", "max",
+                        F.lit(q25).cast("double").alias("q25"), F.lit(q75).cast("double").alias("q75"))
     moments = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg(metric).alias("mean"),

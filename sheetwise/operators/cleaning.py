@@ -2,19 +2,21 @@
 scaling, outlier removal and column filters.
 
 Order-dependent fills (forward fill, interpolation) take explicit ``order_by`` and
-``partition_by`` columns: a spreadsheet's line order only has meaning within its file,
-so the window is partitioned per file and never spans the whole table.
+``partition_by`` columns: a spreadsheet's line order only has meaning within its file.
+They run on range-partitioned chunks with carries between chunks, so neither the
+table nor one very large file has to fit in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwise.functions.text import strip_ws
-from sheetwise.operators.stats import column_quantiles, exact_quantiles, scalar_row
+from sheetwise.operators.ordering import fill_along, interpolate_along
+from sheetwise.operators.stats import exact_quantiles, global_quantiles, medians, scalar_row
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -48,7 +50,7 @@ def null_ratios(df: DataFrame) -> DataFrame:
 
 def fill_with_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Cast ``cols`` to double and fill their nulls with the column's exact median."""
-    med = {r["column"]: r["m"] for r in column_quantiles(df, cols, [0.5], ["m"]).collect()}
+    med = medians(df, cols)
     return df.select(
         *[
             F.coalesce(F.col(c).cast("double"), F.lit(med.get(c)).cast("double")).alias(c) if c in cols else F.col(c)
@@ -68,41 +70,22 @@ def mode_value(df: DataFrame, col: str) -> Column | None:
 
 def forward_fill(df: DataFrame, cols: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str], backward: bool = False) -> DataFrame:
     """Fill nulls from the last non-null value earlier in the order (then, with
-    ``backward``, leading nulls from the first later value), within each partition."""
-    before = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    # "First non-null after" is read as "last non-null before" in reversed order: a
-    # growing frame is linear, a shrinking one is quadratic in the partition size.
-    after = Window.partitionBy(*partition_by).orderBy(*[F.col(o).desc() for o in order_by]).rowsBetween(Window.unboundedPreceding, 0)
-    out = df
-    for c in cols:
-        v = F.last(F.col(c), ignorenulls=True).over(before)
-        if backward:
-            v = F.coalesce(v, F.last(F.col(c), ignorenulls=True).over(after))
-        out = out.withColumn(c, v)
+    ``backward``, leading nulls from the first later value), within each partition key.
+
+    Runs chunk by chunk on a range partitioning of (key, order), so a key larger than
+    one task (a very large file) is still split across tasks.
+    """
+    out = fill_along(df, partition_by, order_by, cols, backward=False)
+    if backward:
+        out = fill_along(out, partition_by, order_by, cols, backward=True)
     return out
 
 
 def interpolate(df: DataFrame, col: str, order_by: str, partition_by: Sequence[str]) -> DataFrame:
-    """Straight-line interpolation of ``col`` over line position within each partition;
-    leading nulls take the first value, trailing nulls the last."""
-    w = Window.partitionBy(*partition_by).orderBy(order_by)
-    pos = F.row_number().over(w)
-    out = df.withColumn("_pos", pos).withColumn(
-        "_pv", F.when(F.col(col).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(col).cast("double").alias("v")))
-    )
-    before = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*partition_by).orderBy(F.col(order_by).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    out = out.withColumn("_prev", F.last("_pv", ignorenulls=True).over(before)).withColumn(
-        "_next", F.last("_pv", ignorenulls=True).over(after)
-    )
-    p0, v0, p1, v1 = F.col("_prev.p"), F.col("_prev.v"), F.col("_next.p"), F.col("_next.v")
-    val = (
-        F.when(F.col(col).isNotNull(), F.col(col).cast("double"))
-        .when(F.col("_prev").isNull(), v1)
-        .when(F.col("_next").isNull(), v0)
-        .otherwise(v0 + (v1 - v0) * (F.col("_pos") - p0) / (p1 - p0))
-    )
-    return out.withColumn(col, val).drop("_pos", "_pv", "_prev", "_next")
+    """Straight-line interpolation of ``col`` over line position within each key;
+    leading nulls take the first value, trailing nulls the last (chunked like
+    ``forward_fill``)."""
+    return interpolate_along(df, partition_by, order_by, col)
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -144,8 +127,8 @@ def remove_iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, sequ
     fences = {}
     for c in cols:
         src = out if sequential else df
-        r = iqr_fences(src, c, k).first()
-        lo, hi = (r["lo"], r["hi"]) if r is not None else (None, None)
+        q1, q3 = global_quantiles(src, c, [0.25, 0.75])
+        lo, hi = (q1 - k * (q3 - q1), q3 + k * (q3 - q1)) if q1 is not None else (None, None)
         fences[c] = (lo, hi)
         if sequential:
             out = out.where((F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi))) if lo is not None else out.limit(0)

@@ -1,5 +1,5 @@
-"""Whole-table order statistics (global row numbers and running sums) without
-moving the table into one task.
+"""Order-dependent work (global row numbers, running sums, fills and interpolation
+along a key's order) without moving a whole table or a whole key into one task.
 
 The rows are range-partitioned on the order key, numbered inside each partition,
 and materialised once in the checkpoint folder; the per-partition counts and sums
@@ -58,3 +58,68 @@ def _sum_type(df: DataFrame, value: str | None) -> str:
         return "long"
     t = df.schema[value].dataType.simpleString()
     return "double" if t in ("double", "float") else "long"
+
+
+def ordered_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range-partition on (keys, order) and tag each row with its chunk (``_pid``).
+
+    A key larger than one partition (a very large file) spans several consecutive
+    chunks. The tagged rows are materialised so that chunk ids stay fixed.
+    """
+    ranged = df.repartitionByRange(_partitions(df), *[F.col(c) for c in (*keys, *order)])
+    return cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
+
+
+def _carry(chunks: DataFrame, keys: Sequence[str], cols: Sequence[str], order: Sequence[str], backward: bool) -> DataFrame:
+    """Per (chunk, key): the last (or, backward, the first) non-null value of each column
+    among the earlier (later) chunks of the same key -- a table of one row per chunk and key."""
+    pos = F.struct(*[F.col(o) for o in order])
+    pick = F.min_by if backward else F.max_by
+    edge = chunks.groupBy("_pid", *keys).agg(*[pick(F.col(c), F.when(F.col(c).isNotNull(), pos)).alias(c) for c in cols])
+    w = Window.partitionBy(*keys).orderBy(F.col("_pid").desc() if backward else F.col("_pid"))
+    frame = w.rowsBetween(Window.unboundedPreceding, -1)
+    return edge.select("_pid", *keys, *[F.last(F.col(c), ignorenulls=True).over(frame).alias(f"_carry_{c}") for c in cols])
+
+
+def fill_along(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], backward: bool = False) -> DataFrame:
+    """Forward fill (or, with ``backward``, backward fill) of ``cols`` along ``order``
+    within each key, without holding any key in one task."""
+    chunks = ordered_chunks(df, keys, order)
+    w = Window.partitionBy("_pid", *keys).orderBy(*[F.col(o).desc() if backward else F.col(o) for o in order])
+    frame = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = chunks.select("*", *[F.last(F.col(c), ignorenulls=True).over(frame).alias(f"_loc_{c}") for c in cols])
+    carry = _carry(chunks, keys, cols, order, backward)
+    out = local.join(carry, ["_pid", *keys], "left")
+    return out.select(*[F.coalesce(f"_loc_{c}", f"_carry_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def interpolate_along(df: DataFrame, keys: Sequence[str], order: str, col: str) -> DataFrame:
+    """Straight-line interpolation of ``col`` over the row position within each key
+    (leading nulls take the first value, trailing nulls the last), chunk by chunk."""
+    chunks = ordered_chunks(df, keys, [order])
+    w = Window.partitionBy("_pid", *keys).orderBy(order)
+    sizes = chunks.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *keys, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    t = chunks.join(offsets, ["_pid", *keys]).withColumn("_pos", F.row_number().over(w) + F.col("_off"))
+    t = t.withColumn("_pv", F.when(F.col(col).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(col).cast("double").alias("v"))))
+    prev = fill_values(t, keys, "_pos", "_pv", backward=False)
+    nxt = fill_values(t, keys, "_pos", "_pv", backward=True)
+    j = prev.join(nxt.select("_pid", *keys, "_pos", F.col("_pv_fill").alias("_next")), ["_pid", *keys, "_pos"]).withColumnRenamed("_pv_fill", "_prev")
+    p0, v0, p1, v1 = F.col("_prev.p"), F.col("_prev.v"), F.col("_next.p"), F.col("_next.v")
+    val = (
+        F.when(F.col(col).isNotNull(), F.col(col).cast("double"))
+        .when(F.col("_prev").isNull(), v1)
+        .when(F.col("_next").isNull(), v0)
+        .otherwise(v0 + (v1 - v0) * (F.col("_pos") - p0) / (p1 - p0))
+    )
+    return j.select(*[val.alias(c) if c == col else F.col(c) for c in df.columns])
+
+
+def fill_values(t: DataFrame, keys: Sequence[str], order: str, col: str, backward: bool) -> DataFrame:
+    """``t`` (already chunked, with ``_pid``) plus ``<col>_fill``: the last non-null ``col``
+    at or before each row (or at or after, with ``backward``) within its key."""
+    w = Window.partitionBy("_pid", *keys).orderBy(F.col(order).desc() if backward else F.col(order))
+    local = t.withColumn("_loc", F.last(F.col(col), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    carry = _carry(t, keys, [col], [order], backward)
+    return local.join(carry, ["_pid", *keys], "left").withColumn(f"{col}_fill", F.coalesce("_loc", f"_carry_{col}")).drop("_loc", f"_carry_{col}")

@@ -7,6 +7,7 @@ one entry per distinct value instead of one per row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,10 +49,68 @@ def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 
 def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Exact median of each column over its non-null values (one job, small result)."""
-    got = {r["column"]: r["m"] for r in column_quantiles(df, cols, [0.5], ["m"]).collect()}
-    return {c: got.get(c) for c in cols}
+    """Exact median of each column over its non-null values."""
+    return {c: global_quantiles(df, c, [0.5])[0] for c in cols}
 
 
 def ordered_window(partition: Sequence[str], order: Sequence[Column]) -> Window:
     return Window.partitionBy(*partition).orderBy(*order)
+
+
+# Distinct values one final aggregation (or the driver) may hold for an exact quantile.
+DISTINCT_LIMIT = 1_000_000
+APPROX_ACCURACY = 10_000
+
+
+def global_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact linear-interpolation quantiles of a whole column (as numpy / pandas).
+
+    With few distinct values, one pass counts each value and interpolates. Otherwise
+    the rank of each needed value is bracketed with approximate quantiles and counts
+    (each pass keeps about 6 / accuracy of the remaining rows) until the bracket holds
+    few enough distinct values to be read in order. No pass moves the column into one
+    task.
+    """
+    base = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    n, nd = base.agg(F.count(F.lit(1)), F.approx_count_distinct("_v")).first()
+    if not n:
+        return [None for _ in probs]
+    if nd <= DISTINCT_LIMIT:
+        r = exact_quantiles(base, "_v", probs, [f"q{i}" for i in range(len(probs))]).first()
+        return [r[f"q{i}"] for i in range(len(probs))]
+    out = []
+    for p in probs:
+        pos = p * (n - 1)
+        k0 = int(math.floor(pos))
+        k1 = min(k0 + 1, n - 1)
+        v0, v1 = _values_at_ranks(base, n, [k0, k1])
+        out.append(v0 + (v1 - v0) * (pos - k0))
+    return out
+
+
+def _values_at_ranks(base: DataFrame, n: int, ranks: list[int]) -> list[float]:
+    lo = hi = None
+    below, inside = 0, n
+    margin = 3.0 / APPROX_ACCURACY
+    while True:
+        sub = base if lo is None else base.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
+        distinct = sub.agg(F.approx_count_distinct("_v")).first()[0]
+        if distinct <= DISTINCT_LIMIT:
+            pairs = sub.groupBy("_v").agg(F.count(F.lit(1)).alias("c")).orderBy("_v").collect()
+            out, seen, i = [], below, 0
+            for r in sorted(ranks):
+                while seen + pairs[i]["c"] <= r:
+                    seen += pairs[i]["c"]
+                    i += 1
+                out.append(pairs[i]["_v"])
+            return out
+        rel = [(r - below) / inside for r in ranks]
+        a, b = max(0.0, min(rel) - margin), min(1.0, max(rel) + margin)
+        lo2, hi2 = sub.agg(F.percentile_approx("_v", [a, b], APPROX_ACCURACY)).first()[0]
+        c_less, c_in = sub.agg(
+            F.count(F.when(F.col("_v") < lo2, 1)), F.count(F.when((F.col("_v") >= lo2) & (F.col("_v") <= hi2), 1))
+        ).first()
+        if below + c_less <= min(ranks) and below + c_less + c_in > max(ranks):
+            lo, hi, below, inside = lo2, hi2, below + c_less, c_in
+        else:
+            margin *= 4  # the approximate bracket missed: widen and retry

@@ -3,8 +3,10 @@
 Each question is tagged (analysis type, metric, period, dimensions, top-n, order);
 its columns are picked by business role from a common view of the three sheet kinds
 (revenue, expense and stock lines); questions asking the same thing of the same file
-share one request. Every analysis type is then one grouped Spark job over all of its
-requests, joined to the file's lines by upload id -- no per-question loop.
+share one request. Lines are first summed into a per-file monthly cube of the role
+columns; grouped analyses join their requests to that cube, and only statistics of
+single lines (distribution, summary, anomaly) join the lines themselves. Every
+analysis type is one grouped Spark job over all of its requests -- no per-question loop.
 
 Result rows (long form): question_id, analysis_type, metric, dimension, time_filter,
 kind ('row' for the answer table, 'fact' for narrative facts), label, value, rank.
@@ -57,6 +59,36 @@ def _metric_value(metric: Column) -> Column:
     )
 
 
+CUBE_KEYS = ["upload_id", "mdate", "product", "region", "customer", "category"]
+
+
+def line_cube(lines: DataFrame) -> DataFrame:
+    """Lines summed per (upload, month, product, region, customer, category): every
+    grouped analysis and every named period (whole months up to the latest date) can
+    be answered from these sums, so requests join the cube instead of the lines."""
+    profit = F.col("revenue") - F.col("cost")
+    return lines.groupBy(*CUBE_KEYS).agg(
+        F.sum("revenue").alias("s_revenue"), F.count("revenue").alias("c_revenue"),
+        F.sum("cost").alias("s_cost"), F.count("cost").alias("c_cost"),
+        F.sum("quantity").alias("s_quantity"), F.count("quantity").alias("c_quantity"),
+        F.sum(profit).alias("s_profit"), F.count(profit).alias("c_profit"),
+        F.sum(F.when(profit.isNotNull(), F.col("revenue"))).alias("s_rev_p"),
+    )
+
+
+def _cube_pick(metric: Column) -> tuple[Column, Column]:
+    """(sum, count) columns of the cube for a request's metric."""
+    s = (
+        F.when(metric == "revenue", F.col("s_revenue")).when(metric == "cost", F.col("s_cost"))
+        .when(metric == "quantity", F.col("s_quantity")).otherwise(F.col("s_profit"))
+    )
+    c = (
+        F.when(metric == "revenue", F.col("c_revenue")).when(metric == "cost", F.col("c_cost"))
+        .when(metric == "quantity", F.col("c_quantity")).otherwise(F.col("c_profit"))
+    )
+    return s, c
+
+
 def _period(tf: Column, d: Column, anchor: Column) -> Column:
     m0 = F.trunc(anchor, "month")
     y0 = F.trunc(anchor, "year")
@@ -91,10 +123,10 @@ def requests_of(spark: SparkSession, table_dir: str, lines: DataFrame) -> tuple[
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
-    """Per (request, label): value of the metric (margin as a ratio of sums), total, mean, count."""
-    g = rows.groupBy("req", "label").agg(
-        F.sum("_v").alias("_s"), F.avg("_v").alias("_mean"), F.count(F.lit(1)).alias("_n"),
-        F.sum("revenue").alias("_rev"), F.first("metric").alias("metric"),
+    """Per (request, label) over cube rows: value of the metric (margin as a ratio of sums)."""
+    s_col, c_col = _cube_pick(F.col("metric"))
+    g = rows.withColumn("_s", s_col).withColumn("_c", c_col).where(F.col("_c") > 0).groupBy("req", "label").agg(
+        F.sum("_s").alias("_s"), F.sum("_c").alias("_n"), F.sum("s_rev_p").alias("_rev"), F.first("metric").alias("metric"),
         F.first("top_n").alias("top_n"), F.first("sort_order").alias("sort_order"),
     )
     value = F.when(F.col("metric") == "margin_pct", F.when(F.col("_rev") != 0, F.col("_s") * 100.0 / F.col("_rev"))).otherwise(F.col("_s"))
@@ -109,24 +141,30 @@ def _top(g: DataFrame, by_asc: Column | None = None) -> DataFrame:
 
 def analyze_question(spark: SparkSession, table_dir: str) -> DataFrame:
     """Answer rows and facts for every analyze question on its upload."""
-    lines = lines_view(spark, table_dir).withColumn("month", F.date_format(F.trunc("date", "month"), "yyyy-MM"))
+    lines = lines_view(spark, table_dir).withColumn("mdate", F.trunc("date", "month"))
     qmap, reqs = requests_of(spark, table_dir, lines)
-    rows = reqs.join(lines, "upload_id").where(_period(F.col("time_filter"), F.col("date"), F.col("anchor")))
+    a = F.col("analysis_type")
+    line_types = ["distribution", "summary", "anomaly"]
+    # Grouped analyses read the cube; statistics of single lines read the lines, and
+    # only for the requests that need them.
+    cube = line_cube(lines)
+    crows = reqs.where(~a.isin(line_types)).join(cube, "upload_id").where(_period(F.col("time_filter"), F.col("mdate"), F.col("anchor")))
+    crows = crows.withColumn("month", F.date_format("mdate", "yyyy-MM"))
+    rows = reqs.where(a.isin(line_types)).join(lines, "upload_id").where(_period(F.col("time_filter"), F.col("date"), F.col("anchor")))
     rows = rows.withColumn("_v", _metric_value(F.col("metric")))
     dim_col = F.coalesce(*[F.when(F.col("dimension") == d, F.col(d)) for d in ("product", "region", "customer", "category", "month")])
-    a = F.col("analysis_type")
     out = []
 
     # Rankings, comparisons, profitability and segmentation: per-group values, top-n.
     grouped_types = ["ranking", "comparison", "profitability", "segmentation"]
-    gr = rows.where(a.isin(grouped_types)).withColumn(
+    gr = crows.where(a.isin(grouped_types)).withColumn(
         "label", F.when(a == "segmentation", F.col("customer")).otherwise(dim_col)
-    ).where(F.col("label").isNotNull() & F.col("_v").isNotNull())
+    ).where(F.col("label").isNotNull())
     g = _top(_grouped(gr))
     out.append(g.select("req", F.lit("row").alias("kind"), "label", "value", "rank"))
 
     # Trend: monthly totals in month order.
-    tr = rows.where((a == "trend") & F.col("month").isNotNull() & F.col("_v").isNotNull()).withColumn("label", F.col("month"))
+    tr = crows.where((a == "trend") & F.col("month").isNotNull()).withColumn("label", F.col("month"))
     tg = _grouped(tr)
     out.append(tg.select("req", F.lit("row").alias("kind"), "label", "value",
                          F.row_number().over(Window.partitionBy("req").orderBy("label")).alias("rank")))
@@ -155,7 +193,7 @@ def analyze_question(spark: SparkSession, table_dir: str) -> DataFrame:
         "req", F.lit("fact").alias("kind"), "_x.label", "_x.value", "_x.rank"))
 
     # Forecast: next month from the last three monthly totals and their trend.
-    fc = _grouped(rows.where((a == "forecast") & F.col("month").isNotNull() & F.col("_v").isNotNull()).withColumn("label", F.col("month")))
+    fc = _grouped(crows.where((a == "forecast") & F.col("month").isNotNull()).withColumn("label", F.col("month")))
     wl = Window.partitionBy("req").orderBy(F.col("label").desc())
     last3 = fc.withColumn("_r", F.row_number().over(wl)).where(F.col("_r") <= 3)
     proj = last3.groupBy("req").agg(

@@ -1,7 +1,5 @@
 """Cleaning operators on built rows with nulls, repeats and edge cases."""
 
-from pyspark.sql import functions as F
-
 from sheetwise.operators import cleaning as C
 
 

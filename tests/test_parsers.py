@@ -56,7 +56,7 @@ def test_header_names(spark):
 
 
 def test_header_nfc(spark):
-    decomposed = "Ngày"  # decomposed form of 'Ngày', made up for the test
+    decomposed = unicodedata.normalize("NFD", "Ngày")
     df = spark.createDataFrame([(1, decomposed)], "col_no int, raw string")
     assert df.select(base_name(F.col("raw"), F.col("col_no"))).first()[0] == "ngày"
 
