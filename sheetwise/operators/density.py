@@ -7,8 +7,9 @@ Cells have side eps / sqrt(d), so points sharing a cell are always neighbours:
    lie inside the eps ball are counted by size, only the rest pair by pair;
 2. two cells with core points are linked when some pair of their core points is
    within eps (cells whose boxes are entirely within eps of each other link directly);
-3. clusters are the connected components of that cell graph, found by iterative
-   minimum-label propagation over DataFrames (lineage cut at every round);
+3. clusters are the connected components of that cell graph: on the driver when the
+   graph is small (edge count checked), else by iterative minimum-label propagation
+   over DataFrames (lineage cut at every round);
 4. a non-core point joins the cluster of the nearest-labelled core neighbour, or is
    noise (-1).
 
@@ -31,7 +32,25 @@ def _dist2(cols_a: Sequence[str], cols_b: Sequence[str]) -> Column:
     return sum(((F.col(a) - F.col(b)) ** 2 for a, b in zip(cols_a, cols_b)), F.lit(0.0))
 
 
-def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min_samples: int, max_rounds: int = 100) -> DataFrame:
+def _components_on_driver(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    parent = {r["_cell"]: r["_cell"] for r in labels.collect()}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in edges.collect():
+        a, b = find(r["_cell"]), find(r["_cell2"])
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    rows = [(c, find(c)) for c in parent]
+    return labels.sparkSession.createDataFrame(rows, "_cell long, _lab long")
+
+
+def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min_samples: int, max_rounds: int = 100,
+           driver_edges: int = 2_000_000) -> DataFrame:
     """Cluster label (``cluster``, -1 = noise) and ``is_core`` for every point."""
     d = len(features)
     side = eps / math.sqrt(d)
@@ -95,8 +114,13 @@ def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min
     edges = direct.unionByName(linked)
     edges = cut_lineage(edges.unionByName(edges.select(F.col("_cell2").alias("_cell"), F.col("_cell").alias("_cell2"))).distinct())
 
-    # Step 3: connected components by minimum-label propagation.
+    # Step 3: connected components of the cell graph. A graph of checked small size is
+    # solved on the driver with union-find; a larger one by minimum-label propagation.
     labels = cut_lineage(core_cells.select("_cell", F.col("_cell").alias("_lab")))
+    n_edges = edges.count()
+    if n_edges <= driver_edges:
+        labels = _components_on_driver(labels, edges)
+        max_rounds = 0
     for _ in range(max_rounds):
         nb = edges.join(labels.withColumnRenamed("_cell", "_cell2").withColumnRenamed("_lab", "_nlab"), "_cell2").groupBy("_cell").agg(
             F.min("_nlab").alias("_nlab")

@@ -50,7 +50,26 @@ def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column over its non-null values."""
-    return {c: global_quantiles(df, c, [0.5])[0] for c in cols}
+    return {c: q[0] for c, q in global_column_quantiles(df, cols, [0.5]).items()}
+
+
+def global_column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles of several whole columns: one pass estimates each column's
+    distinct count; columns with few distinct values share one counted-values job, the
+    others use the bracketing search of ``global_quantiles``."""
+    cols = list(cols)
+    est = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in cols]).first()
+    narrow = [c for c in cols if est[c] <= DISTINCT_LIMIT]
+    out: dict[str, list[float | None]] = {}
+    if narrow:
+        names = [f"q{i}" for i in range(len(probs))]
+        got = {r["column"]: [r[n] for n in names] for r in column_quantiles(df, narrow, probs, names).collect()}
+        for c in narrow:
+            out[c] = got.get(c, [None for _ in probs])
+    for c in cols:
+        if c not in out:
+            out[c] = global_quantiles(df, c, probs)
+    return out
 
 
 def ordered_window(partition: Sequence[str], order: Sequence[Column]) -> Window:
