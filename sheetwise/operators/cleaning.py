@@ -154,7 +154,8 @@ FILTER_OPS = ("eq", "neq", "gt", "lt", "gte", "lte", "in", "contains")
 
 
 def predicate(column: str, op: str, value) -> Column:
-    """Column predicate of a structured filter; a null cell fails every predicate."""
+    """Column predicate of a structured filter. A null cell makes it null, which a
+    filter treats as false; the plain comparison lets Parquet scans skip data."""
     c = F.col(column)
     if op == "eq":
         p = c == F.lit(value)
@@ -174,7 +175,7 @@ def predicate(column: str, op: str, value) -> Column:
         p = c.contains(F.lit(value))
     else:
         raise ValueError(f"unknown filter operator {op!r}; expected one of {FILTER_OPS}")
-    return F.coalesce(p, F.lit(False))
+    return p
 
 
 def apply_filters(df: DataFrame, filters: Sequence[dict]) -> DataFrame:
