@@ -88,17 +88,14 @@ select column_name as column, missing_ratio, missing_ratio >= 0.5 as dropped fro
 
 def cleaning_log(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per file: repeated lines removed and, among kept lines, nulls filled per column
-    (numeric columns are filled only when the file has a value to take a median of)."""
+    (numeric cells take the whole-table median, text cells 'Unknown')."""
     df = read_table(spark, table_dir, "revenue_rows")
     kept, counts = dedupe_with_counts(df, None)
     dup = counts.where(F.col("removed") > 0).select(
         "upload_id", F.lit("duplicates_removed").alias("action"), F.lit(None).cast("string").alias("column"), F.col("removed").alias("count")
     )
     aggs = []
-    for c in NUMERIC:
-        n = F.count(F.when(F.col(c).isNull(), 1))
-        aggs.append(F.struct(F.lit(c).alias("column"), F.when(F.count(c) > 0, n).otherwise(F.lit(0)).alias("count")))
-    for c in TEXT:
+    for c in NUMERIC + TEXT:
         aggs.append(F.struct(F.lit(c).alias("column"), F.count(F.when(F.col(c).isNull(), 1)).alias("count")))
     filled = (
         kept.groupBy("upload_id")

@@ -55,6 +55,21 @@ def revenue_trend(spark: SparkSession, table_dir: str) -> DataFrame:
     return A.trend(revenue(spark, table_dir), "doanh_thu", "ngay")
 
 
+REVENUE_TREND_SQL = """
+with r as (select ngay, doanh_thu from revenue_rows where ngay is not null and doanh_thu is not null),
+f as (select case when datediff('day', min(ngay), max(ngay)) > 730 then 'quarter' when datediff('day', min(ngay), max(ngay)) > 180 then 'month'
+                  when datediff('day', min(ngay), max(ngay)) > 60 then 'week' else 'day' end as freq, min(ngay) as lo, max(ngay) as hi from r),
+b as (select (case freq when 'quarter' then last_day(date_trunc('quarter', ngay) + interval 2 month) when 'month' then last_day(ngay)
+                        when 'week' then date_trunc('week', ngay) + interval 6 day else ngay end)::date as bucket, doanh_thu from r, f),
+g as (select unnest(generate_series(
+        case freq when 'quarter' then date_trunc('quarter', lo) when 'month' then date_trunc('month', lo) when 'week' then date_trunc('week', lo) + interval 6 day else lo end,
+        case freq when 'quarter' then date_trunc('quarter', hi) when 'month' then date_trunc('month', hi) when 'week' then date_trunc('week', hi) + interval 6 day else hi end,
+        case freq when 'quarter' then interval 3 month when 'month' then interval 1 month when 'week' then interval 7 day else interval 1 day end)) as s, freq from f),
+cal as (select (case freq when 'quarter' then last_day(s + interval 2 month) when 'month' then last_day(s) else s end)::date as bucket, freq from g)
+select cal.bucket, cal.freq, coalesce(sum(b.doanh_thu), 0)::bigint as value from cal left join b using (bucket) group by all
+"""
+
+
 def region_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
     """Total, average and count of line revenue per region, total first."""
     return A.compare(revenue(spark, table_dir), "doanh_thu", "khu_vuc")
