@@ -15,13 +15,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for written tables and checkpoints.
 
-    Taken from ``spark.sheetwise.workDir`` or else ``spark.checkpoint.dir``. Only when
-    neither is set (a local session, as in tests) a fresh folder is made and used as
-    the checkpoint folder too.
+    Taken from ``spark.sheetwise.workDir`` or else ``spark.checkpoint.dir``. When
+    neither is set, a local session (as in tests) gets a fresh folder, also used as the
+    checkpoint folder; a cluster session is refused, since a machine-local folder would
+    not be seen by other executors.
     """
     conf = spark.conf
     root = conf.get(WORK_DIR_CONF, None) or conf.get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} (or {WORK_DIR_CONF}) to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="sheetwise-")
         conf.set(WORK_DIR_CONF, root)
         conf.set(CHECKPOINT_CONF, root)

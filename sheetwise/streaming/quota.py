@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sheetwise.operators.quota import DEFAULT_LIMITS, WINDOW_SECONDS, decide
+from sheetwise.sources.fs import list_names
 from sheetwise.streaming.jobs import REQUEST_SCHEMA, read_landed
 
 OUT_SCHEMA = "request_id long, client_key string, endpoint string, ts_us long, allowed boolean, remaining int"
@@ -109,7 +110,7 @@ def quota_stream(
 
 
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    if os.path.isdir(path) and any(n.startswith("batch=") for n in os.listdir(path)):
+    if any(n.startswith("batch=") for n in list_names(spark, path)):
         return spark.read.schema(OUT_SCHEMA).parquet(path).select(*[c.split()[0] for c in OUT_SCHEMA.split(", ")])
     return spark.createDataFrame([], OUT_SCHEMA)
 
