@@ -236,3 +236,61 @@ def time_filter(df: DataFrame, date_col: str, period: str, as_of=None) -> DataFr
     if as_of is None:
         return df.limit(0)
     return df.where(in_period(date_col, period, as_of))
+
+
+def snake_names(names: Sequence[str]) -> list[str]:
+    """Unique snake-case names for a header (the rules of the landed-sheet header repair)."""
+    import re
+    import unicodedata
+
+    out, seen = [], set()
+    for i, raw in enumerate(names):
+        h = unicodedata.normalize("NFC", str(raw)) if raw is not None else ""
+        if h.strip() == "" or h.startswith("Unnamed:"):
+            base = f"column_{i}"
+        else:
+            s = re.sub(r"[\s\-]+", "_", h.strip().lower())
+            s = re.sub(r"[^\w]", "_", s)
+            s = re.sub(r"_+", "_", s).strip("_")
+            base = s or f"col_{i}"
+        name, k = base, 0
+        while name in seen:
+            k += 1
+            name = f"{base}_{k}"
+        seen.add(name)
+        out.append(name)
+    return out
+
+
+def normalize_names(df: DataFrame) -> DataFrame:
+    """Rename the columns to unique snake-case names (header metadata, no data pass)."""
+    return df.toDF(*snake_names(df.columns))
+
+
+def clean_table(df: DataFrame, remove_duplicates: bool = True) -> DataFrame:
+    """Header repair, value trimming and exact-duplicate removal of an uploaded table."""
+    out = trim_values(normalize_names(df))
+    return out.dropDuplicates() if remove_duplicates else out
+
+
+def fill_missing(
+    df: DataFrame, numeric: str = "median", categorical: str = "unknown", drop_threshold: float | None = 0.5
+) -> DataFrame:
+    """Drop columns missing at least ``drop_threshold`` of their cells, then fill numeric
+    columns ('median', 'mean' or 'zero') and text columns ('mode' or 'unknown')."""
+    out = df
+    if drop_threshold is not None:
+        ratios = {r["column"]: r["missing_ratio"] for r in null_ratios(df).collect()}
+        out = df.drop(*[c for c, r in ratios.items() if r is not None and r >= drop_threshold])
+    nums, texts = numeric_columns(out), string_columns(out)
+    if numeric == "median":
+        out = fill_with_medians(out, nums)
+    elif numeric == "mean":
+        means = scalar_row(out, *[F.avg(c).alias(c) for c in nums]) if nums else None
+        out = out.select(*[F.coalesce(F.col(c).cast("double"), F.lit(means[c])).alias(c) if c in nums else F.col(c) for c in out.columns])
+    elif numeric == "zero":
+        out = out.fillna(0, subset=nums)
+    for c in texts:
+        value = (mode_value(out, c) if categorical == "mode" else None) or "Unknown"
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(value)))
+    return out
