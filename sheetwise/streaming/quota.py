@@ -1,7 +1,7 @@
 """The request quota decided continuously while the request log streams in.
 
-State per (client, endpoint) holds the requests not yet decided and the accepted
-request times of the last window. A request is decided only once every request
+State per bucket of (client, endpoint) sequences holds the requests not yet decided
+and the accepted request times of the last window. A request is decided only once every request
 that could precede it has arrived: log lines arrive at most ``max_lateness`` after
 their request time, so with the watermark on the log time at W every request with
 ts < W - max_lateness is known. Decisions are then made in (ts, request_id) order
@@ -28,53 +28,77 @@ from sheetwise.sources.fs import list_names
 from sheetwise.streaming.jobs import REQUEST_SCHEMA, read_landed
 
 OUT_SCHEMA = "request_id long, client_key string, endpoint string, ts_us long, allowed boolean, remaining int"
-STATE_SCHEMA = "pend_id array<long>, pend_us array<long>, acc_us array<long>"
 MAX_LATENESS_US = (3 * 24 + 1) * 3600 * 1_000_000
 
 
+BUCKET_STATE_SCHEMA = "pend_id array<long>, pend_key array<string>, pend_us array<long>, acc_key array<string>, acc_us array<long>"
+SEP = "\u0001"
+
+
 def _decider(limits: dict[str, int], window_us: int, lateness_us: int):
+    """State function for one bucket of (client, endpoint) sequences.
+
+    Sequences are hashed into a bounded number of buckets so that each micro-batch
+    calls Python once per bucket rather than once per client. The bucket state holds
+    the waiting requests and, per sequence, the accepted request times that can still
+    fall within a future request's window.
+    """
+
     def step(key, batches, state):
-        client, endpoint = key
-        limit = limits.get(endpoint)
         if state.exists:
-            pid, pus, acc = state.get
-            pend = dict(zip(pid, pus))
-            acc = deque(acc)
+            pid, pkey, pus, akey, aus = state.get
+            pend = {int(r): (k, int(u)) for r, k, u in zip(pid, pkey, pus)}
+            acc: dict[str, deque] = {}
+            for k, u in zip(akey, aus):
+                acc.setdefault(k, deque()).append(int(u))
         else:
-            pend, acc = {}, deque()
+            pend, acc = {}, {}
         for pdf in batches:
-            for rid, us in zip(pdf["request_id"].to_numpy(), pdf["ts_us"].to_numpy()):
-                pend.setdefault(int(rid), int(us))
+            keys = (pdf["client_key"] + SEP + pdf["endpoint"]).to_numpy()
+            for rid, k, us in zip(pdf["request_id"].to_numpy(), keys, pdf["ts_us"].to_numpy()):
+                pend.setdefault(int(rid), (k, int(us)))
         wm = state.getCurrentWatermarkMs()
         safe = wm * 1000 - lateness_us if wm and wm > 0 else None
-        ready = sorted((us, rid) for rid, us in pend.items() if safe is not None and us < safe)
-        rows = []
-        for us, rid in ready:
+        ready = sorted((us, rid, k) for rid, (k, us) in pend.items() if safe is not None and us < safe)
+        out_id, out_key, out_us, out_ok, out_rem = [], [], [], [], []
+        for us, rid, k in ready:
             del pend[rid]
-            if limit is None:
-                rows.append((rid, client, endpoint, us, True, None))
-                continue
-            while acc and acc[0] <= us - window_us:
-                acc.popleft()
-            ok = len(acc) < limit
+            limit = limits[k.split(SEP, 1)[1]]
+            q = acc.setdefault(k, deque())
+            while q and q[0] <= us - window_us:
+                q.popleft()
+            ok = len(q) < limit
             if ok:
-                acc.append(us)
-            rows.append((rid, client, endpoint, us, ok, max(0, limit - len(acc))))
+                q.append(us)
+            out_id.append(rid)
+            out_key.append(k)
+            out_us.append(us)
+            out_ok.append(ok)
+            out_rem.append(max(0, limit - len(q)))
+        if safe is not None:
+            # Every request still to come has ts >= safe: older accepted times are spent.
+            for k in list(acc):
+                q = acc[k]
+                while q and q[0] <= safe - window_us:
+                    q.popleft()
+                if not q:
+                    del acc[k]
         floor_ms = (wm if wm and wm > 0 else 0) + 1
-        if pend:
+        if pend or acc:
             ids = list(pend)
-            state.update((ids, [pend[i] for i in ids], list(acc)))
-            state.setTimeoutTimestamp(max(floor_ms, (min(pend.values()) + lateness_us) // 1000 + 1))
-        elif acc and not state.hasTimedOut:
-            # Kept until no future request can fall within the window of these.
-            state.update(([], [], list(acc)))
-            state.setTimeoutTimestamp(max(floor_ms, (acc[-1] + window_us + lateness_us) // 1000 + 1))
+            akeys = [k for k, q in acc.items() for _ in q]
+            auss = [u for q in acc.values() for u in q]
+            state.update((ids, [pend[i][0] for i in ids], [pend[i][1] for i in ids], akeys, auss))
+            wake = min(u for _, u in pend.values()) + lateness_us if pend else max(auss) + window_us + lateness_us
+            state.setTimeoutTimestamp(max(floor_ms, wake // 1000 + 1))
         else:
             state.remove()
-        if rows:
-            out = pd.DataFrame(rows, columns=["request_id", "client_key", "endpoint", "ts_us", "allowed", "remaining"])
-            out["remaining"] = out["remaining"].astype("Int32")
-            yield out
+        if out_id:
+            client, endpoint = zip(*(k.split(SEP, 1) for k in out_key))
+            yield pd.DataFrame({
+                "request_id": out_id, "client_key": client, "endpoint": endpoint, "ts_us": out_us,
+                "allowed": out_ok, "remaining": pd.array(out_rem, dtype="Int32"),
+            })
 
     return step
 
@@ -91,10 +115,19 @@ def quota_stream(
     """Run the streaming quota over the landed log, then flush; returns all decisions."""
     limits = dict(limits or DEFAULT_LIMITS)
     log = read_landed(spark, source_dir, REQUEST_SCHEMA).withWatermark("logged_at", "0 seconds")
-    reqs = log.select("request_id", "client_key", "endpoint", F.unix_micros("ts").alias("ts_us"), "logged_at")
-    decided = reqs.groupBy("client_key", "endpoint").applyInPandasWithState(
-        _decider(limits, window_seconds * 1_000_000, lateness_us), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    # Log lines written twice are exact copies (same log time): dropped within the watermark.
+    once = log.dropDuplicatesWithinWatermark(["request_id"])
+    reqs = once.select("request_id", "client_key", "endpoint", F.unix_micros("ts").alias("ts_us"), "logged_at")
+    limited = reqs.where(F.col("endpoint").isin(list(limits)))
+    # Endpoints without a limit are decided at once and need no state.
+    free = reqs.where(~F.col("endpoint").isin(list(limits))).select(
+        "request_id", "client_key", "endpoint", "ts_us", F.lit(True).alias("allowed"), F.lit(None).cast("int").alias("remaining")
     )
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    bucket = F.pmod(F.xxhash64("client_key", "endpoint"), F.lit(n_buckets)).alias("_bucket")
+    decided = limited.select("*", bucket).groupBy("_bucket").applyInPandasWithState(
+        _decider(limits, window_seconds * 1_000_000, lateness_us), OUT_SCHEMA, BUCKET_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    ).unionByName(free)
     stream_out = os.path.join(out_path, "stream")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
