@@ -6,7 +6,9 @@ Cells have side eps / sqrt(d), so points sharing a cell are always neighbours:
    other points count their neighbours in the cells within reach -- whole cells that
    lie inside the eps ball are counted by size, only the rest pair by pair;
 2. two cells with core points are linked when some pair of their core points is
-   within eps (cells whose boxes are entirely within eps of each other link directly);
+   within eps (cells whose boxes are entirely within eps of each other link directly;
+   other neighbouring pairs are checked by a grouped numpy test that stops at the
+   first close pair);
 3. clusters are the connected components of that cell graph: on the driver when the
    graph is small (edge count checked), else by iterative minimum-label propagation
    over DataFrames (lineage cut at every round);
@@ -22,6 +24,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,14 +106,32 @@ def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min
     box_far = sum(((F.abs(F.col(c) - F.col(f"_n{i}")) + 1) * side) ** 2 for i, c in enumerate(cell_cols))
     direct = cand.where(box_far <= eps2).select("_cell", "_cell2")
     check = cand.where(box_far > eps2).select("_cell", "_cell2", *cell_cols, *[f"_n{i}" for i in range(d)])
-    ca = core.select(*[F.col(c) for c in cell_cols], *[F.col(f).alias(f"_a_{f}") for f in features])
-    cb = core.select(*[F.col(c).alias(f"_n{i}") for i, c in enumerate(cell_cols)], *[F.col(f).alias(f"_b_{f}") for f in features])
-    linked = (
-        check.join(ca, cell_cols).join(cb, [f"_n{i}" for i in range(d)])
-        .where(_dist2([f"_a_{f}" for f in features], [f"_b_{f}" for f in features]) <= eps2)
-        .select("_cell", "_cell2")
-        .distinct()
+    # Whether two cells link is decided per cell pair by a grouped numpy check that
+    # stops at the first pair of points within eps; points are not paired as rows.
+    pair_id = F.xxhash64("_cell", "_cell2")
+    side_a = check.join(core.select(*cell_cols, *features), cell_cols).select(
+        pair_id.alias("_pair"), "_cell", "_cell2", F.lit(0).alias("_side"), *features
     )
+    side_b = check.join(
+        core.select(*[F.col(c).alias(f"_n{i}") for i, c in enumerate(cell_cols)], *features), [f"_n{i}" for i in range(d)]
+    ).select(pair_id.alias("_pair"), "_cell", "_cell2", F.lit(1).alias("_side"), *features)
+    feats = list(features)
+
+    def link(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, g in pdf.groupby("_pair", sort=False):
+            a = g.loc[g["_side"] == 0, feats].to_numpy(dtype=float)
+            b = g.loc[g["_side"] == 1, feats].to_numpy(dtype=float)
+            for i in range(0, len(a), 1024):
+                if (((a[i : i + 1024, None, :] - b[None, :, :]) ** 2).sum(-1) <= eps2).any():
+                    found.append((int(g["_cell"].iloc[0]), int(g["_cell2"].iloc[0])))
+                    break
+        return pd.DataFrame(found, columns=["_cell", "_cell2"]).astype("int64")
+
+    # Many cell pairs per pandas call, spread over an explicit number of tasks.
+    n_buckets = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    both = side_a.unionByName(side_b).withColumn("_b", F.pmod("_pair", F.lit(n_buckets)))
+    linked = both.repartition(n_buckets, "_b").groupBy("_b").applyInPandas(link, "_cell long, _cell2 long")
     edges = direct.unionByName(linked)
     edges = cut_lineage(edges.unionByName(edges.select(F.col("_cell2").alias("_cell"), F.col("_cell").alias("_cell2"))).distinct())
 
