@@ -179,7 +179,7 @@ def forecast(series: DataFrame, key: str, date: str, method: str = "auto", perio
     """Per-series forecasts of a gap-filled daily series table (``key``, ``date``, ``value``)."""
     hol: list[dt.date] = []
     if holidays is not None:
-        # A holiday calendar is a small reference table; refuse anything that is not.
+        # A holiday calendar is a small lookup table; refuse anything that is not.
         if holidays.limit(100_001).count() > 100_000:
             raise ValueError("holiday calendar too large to pass to the series models")
         hol = [r[0] for r in holidays.select(F.col("ds").cast("date")).distinct().collect()]
