@@ -114,24 +114,23 @@ def seasonal_naive_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
 def series_rolling_zscore(spark: SparkSession, table_dir: str, window: int = 7, threshold: float = 3.0) -> DataFrame:
     """Days deviating more than 3 rolling deviations from the trailing 7-day window, with
     the window including the day ('include_current') or only the days before it
-    ('exclude_current')."""
+    ('exclude_current'); both variants share one sort of each series."""
     s = long_series(product_days(spark, table_dir, True), window + 1)
-    parts = []
-    for variant, excl in (("include_current", False), ("exclude_current", True)):
-        r = S.rolling(s, KEY, DATE, window, exclude_current=excl)
-        z = (F.col("value") - F.col("roll_mean")) / F.col("roll_std")
-        parts.append(
-            r.select(
+    r = S.rolling(S.rolling(s, KEY, DATE, window, prefix="i_"), KEY, DATE, window, exclude_current=True, prefix="e_")
+    variants = []
+    for variant, p in (("include_current", "i_"), ("exclude_current", "e_")):
+        z = (F.col("value") - F.col(f"{p}mean")) / F.col(f"{p}std")
+        variants.append(
+            F.struct(
                 F.lit(variant).alias("variant"),
-                KEY,
-                DATE,
                 z.alias("z"),
                 (F.abs(z) > threshold).alias("is_anomaly"),
-                (F.col("roll_mean") - threshold * F.col("roll_std")).alias("lower"),
-                (F.col("roll_mean") + threshold * F.col("roll_std")).alias("upper"),
+                (F.col(f"{p}mean") - threshold * F.col(f"{p}std")).alias("lower"),
+                (F.col(f"{p}mean") + threshold * F.col(f"{p}std")).alias("upper"),
             )
         )
-    return parts[0].unionByName(parts[1])
+    out = r.select(KEY, DATE, F.explode(F.array(*variants)).alias("_v"))
+    return out.select("_v.variant", KEY, DATE, "_v.z", "_v.is_anomaly", "_v.lower", "_v.upper")
 
 
 def series_rolling_iqr(spark: SparkSession, table_dir: str) -> DataFrame:
