@@ -60,12 +60,22 @@ def _sum_type(df: DataFrame, value: str | None) -> str:
     return "double" if t in ("double", "float") else "long"
 
 
+# Rows per chunk when the order is a line number: chunks are cut arithmetically.
+LINE_CHUNK = 1_000_000
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
+
 def ordered_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range-partition on (keys, order) and tag each row with its chunk (``_pid``).
+    """Tag each row with its chunk (``_pid``) along (keys, order).
 
-    A key larger than one partition (a very large file) spans several consecutive
-    chunks. The tagged rows are materialised so that chunk ids stay fixed.
+    When the order is a single integer line number, chunk = line // LINE_CHUNK: fixed
+    by the data, so nothing needs materialising. Otherwise the rows are range-
+    partitioned on (keys, order), tagged with their partition and materialised so
+    that chunk ids stay fixed. Either way a key larger than one chunk (a very large
+    file) spans several consecutive chunks.
     """
+    if len(order) == 1 and dict(df.dtypes)[order[0]] in _INTEGRAL:
+        return df.withColumn("_pid", F.floor(F.col(order[0]) / LINE_CHUNK))
     ranged = df.repartitionByRange(_partitions(df), *[F.col(c) for c in (*keys, *order)])
     return cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
 

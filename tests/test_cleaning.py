@@ -1,5 +1,7 @@
 """Cleaning operators on built rows with nulls, repeats and edge cases."""
 
+from pyspark.sql import functions as F
+
 from sheetwise.operators import cleaning as C
 
 
@@ -34,3 +36,53 @@ def test_filters_and_scaling(spark):
     assert [r.q for r in C.minmax_scale(const, ["q"]).orderBy("id").collect()] == [0.0, 0.0, None]
     t = C.trim_values(spark.createDataFrame([(" a ",), (None,), (" b\t",)], "s string"))
     assert [r.s for r in t.collect()] == ["a", None, "b"]
+
+
+def test_fills_across_chunks(spark, monkeypatch):
+    """Carries between chunks: tiny arithmetic chunks and range-partitioned chunks
+    give the same fills as one window per key."""
+    import random
+
+    from sheetwise.operators import ordering
+
+    rnd = random.Random(9)
+    rows = [(f, i, rnd.choice([None, None, "a", "b"]), rnd.choice([None, None, float(i)])) for f in (1, 2) for i in range(1, 60)]
+    df = spark.createDataFrame(rows, "f long, row_no long, cat string, v double")
+
+    def plain(df):
+        pdf = df.toPandas().sort_values(["f", "row_no"])
+        pdf["ff"] = pdf.groupby("f").cat.ffill()
+        pdf["fb"] = pdf.groupby("f").ff.bfill()
+        iv = []
+        for _, g in pdf.groupby("f", sort=True):
+            v = g.v.tolist()
+            known = [i for i, x in enumerate(v) if x == x and x is not None]
+            for i, x in enumerate(v):
+                if i in known:
+                    iv.append(x)
+                    continue
+                before = [k for k in known if k < i]
+                after = [k for k in known if k > i]
+                if not before and not after:
+                    iv.append(None)
+                elif not before:
+                    iv.append(v[after[0]])
+                elif not after:
+                    iv.append(v[before[-1]])
+                else:
+                    p0, p1 = before[-1], after[0]
+                    iv.append(v[p0] + (v[p1] - v[p0]) * (i - p0) / (p1 - p0))
+        pdf["iv"] = iv
+        return pdf
+
+    want = plain(df).set_index(["f", "row_no"])
+    monkeypatch.setattr(ordering, "LINE_CHUNK", 7)
+    for frame in (df, df.withColumn("row_no", F.col("row_no").cast("string")).withColumn("row_no", F.lpad("row_no", 3, "0"))):
+        ff = C.forward_fill(frame, ["cat"], ["row_no"], ["f"]).toPandas()
+        fb = C.forward_fill(frame, ["cat"], ["row_no"], ["f"], backward=True).toPandas()
+        iv = C.interpolate(frame, "v", "row_no", ["f"]).toPandas()
+        for got, col, ref in ((ff, "cat", "ff"), (fb, "cat", "fb"), (iv, "v", "iv")):
+            got = got.assign(row_no=got.row_no.astype(int)).set_index(["f", "row_no"]).sort_index()
+            a = [None if x != x else x for x in got[col].tolist()]
+            b = [None if x != x else x for x in want[ref].reindex(got.index).tolist()]
+            assert all(x == y or (x is not None and y is not None and abs(x - y) < 1e-9) for x, y in zip(a, b))
