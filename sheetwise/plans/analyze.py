@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.operators.stats import exact_quantiles
 from sheetwise.operators.tagging import tag
+from sheetwise.session import cut_lineage
 from sheetwise.sources.tables import read_table
 
 REQUEST = ["upload_id", "analysis_type", "metric", "dimension", "time_filter", "top_n", "sort_order"]
@@ -117,6 +118,9 @@ def requests_of(spark: SparkSession, table_dir: str, lines: DataFrame) -> tuple[
     dimension = F.coalesce(dim_map[dim_name], F.lit("product"))
     t = t.withColumn("metric", metric).withColumn("dimension", dimension)
     t = t.withColumn("req", F.xxhash64(*REQUEST))
+    # Tagging runs Python once per question; the tagged table is materialised once
+    # because every analysis branch reads it.
+    t = cut_lineage(t.select("question_id", "req", *REQUEST, "anchor"))
     qmap = t.select("question_id", "req")
     reqs = t.select("req", *REQUEST, "anchor").dropDuplicates(["req"])
     return qmap, reqs
@@ -147,7 +151,7 @@ def analyze_question(spark: SparkSession, table_dir: str) -> DataFrame:
     line_types = ["distribution", "summary", "anomaly"]
     # Grouped analyses read the cube; statistics of single lines read the lines, and
     # only for the requests that need them.
-    cube = line_cube(lines)
+    cube = cut_lineage(line_cube(lines))
     crows = reqs.where(~a.isin(line_types)).join(cube, "upload_id").where(_period(F.col("time_filter"), F.col("mdate"), F.col("anchor")))
     crows = crows.withColumn("month", F.date_format("mdate", "yyyy-MM"))
     rows = reqs.where(a.isin(line_types)).join(lines, "upload_id").where(_period(F.col("time_filter"), F.col("date"), F.col("anchor")))
