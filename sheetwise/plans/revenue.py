@@ -417,3 +417,18 @@ def profit_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 PROFIT_BY_PRODUCT_SQL = PROFIT_BY_REGION_SQL.replace("khu_vuc", "san_pham")
+
+
+def numeric_column_bars(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sum and mean of each measure column of the revenue lines (summary bar data)."""
+    df = revenue(spark, table_dir)
+    items = [F.struct(F.lit(c).alias("column"), F.sum(c).cast("double").alias("sum"), F.avg(c).alias("mean")) for c in NUMERIC_COLS]
+    return df.agg(F.array(*items).alias("_a")).select(F.explode("_a").alias("_x")).select("_x.*")
+
+
+NUMERIC_COLUMN_BARS_SQL = """
+select 'so_luong' as column, sum(so_luong)::double as sum, avg(so_luong) as mean from revenue_rows
+union all select 'don_gia', sum(don_gia)::double, avg(don_gia) from revenue_rows
+union all select 'doanh_thu', sum(doanh_thu)::double, avg(doanh_thu) from revenue_rows
+union all select 'chi_phi', sum(chi_phi)::double, avg(chi_phi) from revenue_rows
+"""
