@@ -3,8 +3,9 @@
 Cells have side eps / sqrt(d), so points sharing a cell are always neighbours:
 
 1. a cell holding at least ``min_samples`` points makes all of them core points;
-   other points count their neighbours in the cells within reach -- whole cells that
-   lie inside the eps ball are counted by size, only the rest pair by pair;
+   other points count their neighbours in the cells within reach, by a numpy
+   comparison per cell in bounded blocks (candidates are placed by cell, never paired
+   as rows);
 2. two cells with core points are linked when some pair of their core points is
    within eps (cells whose boxes are entirely within eps of each other link directly;
    other neighbouring pairs are checked by a grouped numpy test that stops at the
@@ -12,8 +13,8 @@ Cells have side eps / sqrt(d), so points sharing a cell are always neighbours:
 3. clusters are the connected components of that cell graph: on the driver when the
    graph is small (edge count checked), else by iterative minimum-label propagation
    over DataFrames (lineage cut at every round);
-4. a non-core point joins the cluster of the nearest-labelled core neighbour, or is
-   noise (-1).
+4. a non-core point joins the smallest-labelled cluster among its core neighbours
+   (same per-cell numpy comparison), or is noise (-1).
 
 Clusters are numbered 0.. by size, largest first.
 """
@@ -24,6 +25,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +54,59 @@ def _components_on_driver(labels: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.sparkSession.createDataFrame(rows, "_cell long, _lab long")
 
 
+# "No candidate within eps" for the smallest-label search (labels are 64-bit cell hashes).
+NONE = np.iinfo(np.int64).max
+
+
+def _near_apply(targets: DataFrame, cands: DataFrame, key: str, features: Sequence[str], cell_cols: Sequence[str],
+                off_arr: Column, eps2: float, extra: str | None, n_buckets: int) -> DataFrame:
+    """For every target point: the number of candidate points within eps (``extra`` is
+    None) or the smallest ``extra`` value among them. Candidates are placed in the
+    neighbourhood of each target cell and compared with numpy per cell, in bounded
+    blocks; no point pair becomes a row."""
+    d = len(cell_cols)
+    tcells = targets.select(*cell_cols).distinct()
+    around = tcells.select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(cell_cols)], F.explode(off_arr).alias("_o")).select(
+        *[f"_t{i}" for i in range(d)], *[(F.col(f"_t{i}") + F.col("_o")[i]).alias(c) for i, c in enumerate(cell_cols)]
+    )
+    val = F.col(extra).cast("long") if extra else F.lit(0).cast("long")
+    placed = cands.join(around, list(cell_cols)).select(
+        *[f"_t{i}" for i in range(d)], F.lit(1).alias("_side"), F.lit(None).cast(dict(targets.dtypes)[key]).alias(key), *features, val.alias("_x")
+    )
+    own = targets.select(
+        *[F.col(c).alias(f"_t{i}") for i, c in enumerate(cell_cols)], F.lit(0).alias("_side"), key, *features, F.lit(0).cast("long").alias("_x")
+    )
+    feats = list(features)
+    tkeys = [f"_t{i}" for i in range(d)]
+    key_type = dict(targets.dtypes)[key]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out_k, out_v = [], []
+        for _, g in pdf.groupby(tkeys, sort=False):
+            p = g[g["_side"] == 0]
+            q = g[g["_side"] == 1]
+            if p.empty:
+                continue
+            a = p[feats].to_numpy(dtype=float)
+            b = q[feats].to_numpy(dtype=float)
+            xb = q["_x"].to_numpy(dtype=np.int64)
+            res = np.zeros(len(a), dtype=np.int64) if extra is None else np.full(len(a), NONE, dtype=np.int64)
+            for j in range(0, len(b), 8192):
+                bj, xj = b[j : j + 8192], xb[j : j + 8192]
+                for i in range(0, len(a), 256):
+                    near = ((a[i : i + 256, None, :] - bj[None, :, :]) ** 2).sum(-1) <= eps2
+                    if extra is None:
+                        res[i : i + 256] += near.sum(1)
+                    else:
+                        res[i : i + 256] = np.minimum(res[i : i + 256], np.where(near, xj[None, :], NONE).min(1))
+            out_k.extend(p[key].tolist())
+            out_v.extend(res.tolist())
+        return pd.DataFrame({key: pd.Series(out_k, dtype=object), "_r": pd.Series(out_v, dtype="int64")})
+
+    both = own.unionByName(placed).withColumn("_b", F.pmod(F.xxhash64(*tkeys), F.lit(n_buckets)))
+    return both.repartition(n_buckets, "_b").groupBy("_b").applyInPandas(run, f"{key} {key_type}, _r long")
+
+
 def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min_samples: int, max_rounds: int = 100,
            driver_edges: int = 2_000_000) -> DataFrame:
     """Cluster label (``cluster``, -1 = noise) and ``is_core`` for every point."""
@@ -68,31 +123,11 @@ def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min
     counts = pts.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n"))
     dense = counts.where(F.col("_n") >= min_samples).select(*cell_cols)
 
-    # Step 1: neighbour counts of points in sparse cells.
+    # Step 1: neighbour counts (the point itself included) of points in sparse cells.
+    n_buckets = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     sparse_pts = pts.join(dense, cell_cols, "left_anti")
-    nb_cells = sparse_pts.select(key, *features, *cell_cols, F.explode(off_arr).alias("_o")).select(
-        key, *features, *[(F.col(c) + F.col("_o")[i]).alias(f"_n{i}") for i, c in enumerate(cell_cols)]
-    )
-    # Largest distance from the point to any corner of the neighbour cell.
-    far = sum(
-        (F.greatest(F.abs(F.col(f) - F.col(f"_n{i}") * side), F.abs(F.col(f) - (F.col(f"_n{i}") + 1) * side)) ** 2 for i, f in enumerate(features)),
-        F.lit(0.0),
-    )
-    with_counts = nb_cells.join(counts.select(*[F.col(c).alias(f"_n{i}") for i, c in enumerate(cell_cols)], "_n"), [f"_n{i}" for i in range(d)])
-    whole = with_counts.where(far <= eps2).groupBy(key).agg(F.sum("_n").alias("_whole"))
-    partial = with_counts.where(far > eps2).select(key, *features, *[f"_n{i}" for i in range(d)])
-    other = pts.select(F.col(key).alias("_k2"), *[F.col(f).alias(f"_o_{f}") for f in features], *[F.col(c).alias(f"_n{i}") for i, c in enumerate(cell_cols)])
-    pair_hits = (
-        partial.join(other, [f"_n{i}" for i in range(d)])
-        .where(_dist2(features, [f"_o_{f}" for f in features]) <= eps2)
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_part"))
-    )
-    sparse_core = (
-        sparse_pts.select(key).join(whole, key, "left").join(pair_hits, key, "left")
-        .where(F.coalesce("_whole", F.lit(0)) + F.coalesce("_part", F.lit(0)) >= min_samples)
-        .select(key)
-    )
+    counted = _near_apply(sparse_pts, pts.select(*cell_cols, *features), key, features, cell_cols, off_arr, eps2, None, n_buckets)
+    sparse_core = counted.where(F.col("_r") >= min_samples).select(key)
     core_keys = pts.join(dense, cell_cols, "left_semi").select(key).unionByName(sparse_core)
     core = cut_lineage(pts.join(core_keys, key, "left_semi"))
 
@@ -157,18 +192,9 @@ def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min
 
     # Step 4: border points take the smallest label among core points within eps.
     non_core = pts.join(core_keys, key, "left_anti")
-    nb2 = non_core.select(key, *features, F.explode(off_arr).alias("_o"), *cell_cols).select(
-        key, *features, *[(F.col(c) + F.col("_o")[i]).alias(f"_n{i}") for i, c in enumerate(cell_cols)]
-    )
-    cores_at = core.withColumn("_cell", F.xxhash64(*cell_cols)).join(labels, "_cell").select(
-        *[F.col(c).alias(f"_n{i}") for i, c in enumerate(cell_cols)], *[F.col(f).alias(f"_b_{f}") for f in features], "_lab"
-    )
-    border = (
-        nb2.join(cores_at, [f"_n{i}" for i in range(d)])
-        .where(_dist2(features, [f"_b_{f}" for f in features]) <= eps2)
-        .groupBy(key)
-        .agg(F.min("_lab").alias("_lab"))
-    )
+    cores_at = core.withColumn("_cell", F.xxhash64(*cell_cols)).join(labels, "_cell").select(*cell_cols, *features, "_lab")
+    near = _near_apply(non_core, cores_at, key, features, cell_cols, off_arr, eps2, "_lab", n_buckets)
+    border = near.where(F.col("_r") != NONE).select(key, F.col("_r").alias("_lab"))
     assigned = core_lab.withColumn("is_core", F.lit(True)).unionByName(border.withColumn("is_core", F.lit(False)))
     out = pts.select(key).join(assigned, key, "left")
     sizes = out.where(F.col("_lab").isNotNull()).groupBy("_lab").agg(F.count(F.lit(1)).alias("_sz"))

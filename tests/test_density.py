@@ -42,3 +42,6 @@ def test_dbscan_matches_brute_force(spark):
     # Non-core points: noise exactly when no core point is within eps.
     reachable = (nb[:, core].sum(1) > 0) & ~core
     assert ((gl[~core] == -1) == ~reachable[~core]).all()
+    # A border point joins the cluster of one of its core neighbours.
+    for i in np.flatnonzero(reachable):
+        assert gl[i] in set(gl[np.flatnonzero(nb[i] & core)])
