@@ -2,7 +2,9 @@
 
 Exact quantiles are computed on (value, count) pairs: the rows are first combined
 per distinct value (a map-side combined aggregate), so the final quantile step holds
-one entry per distinct value instead of one per row.
+one entry per distinct value of a group instead of one per row. Whole-column
+quantiles of columns with very many distinct values use a bracketing search instead
+(``global_quantiles``), so no step holds a whole column.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,7 +23,12 @@ def exact_quantiles(
     names: Sequence[str],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Linear-interpolation quantiles (as pandas / numpy) of non-null ``value`` per ``by``."""
+    """Linear-interpolation quantiles (as pandas / numpy) of non-null ``value`` per ``by``.
+
+    Each group's final step holds that group's distinct values: meant for groups of
+    bounded variety (a file, a category of prices); whole columns go through
+    ``global_quantiles``.
+    """
     pairs = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
@@ -72,10 +79,6 @@ def global_column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[
     return out
 
 
-def ordered_window(partition: Sequence[str], order: Sequence[Column]) -> Window:
-    return Window.partitionBy(*partition).orderBy(*order)
-
-
 # Distinct values one final aggregation (or the driver) may hold for an exact quantile.
 DISTINCT_LIMIT = 1_000_000
 APPROX_ACCURACY = 10_000
