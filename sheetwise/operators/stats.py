@@ -25,15 +25,35 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linear-interpolation quantiles (as pandas / numpy) of non-null ``value`` per ``by``.
 
-    Each group's final step holds that group's distinct values: meant for groups of
-    bounded variety (a file, a category of prices); whole columns go through
-    ``global_quantiles``.
+    Groups are answered from their counted distinct values. A group with very many
+    distinct values (more than ``DISTINCT_LIMIT``, found by one approximate pass) is
+    instead answered by the bracketing search of ``global_quantiles``; there can be at
+    most rows / DISTINCT_LIMIT such groups.
     """
-    pairs = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    rows = df.where(F.col(value).isNotNull())
+    if not by:
+        vals = global_quantiles(rows, value, probs)
+        return df.sparkSession.createDataFrame([tuple(vals)], ", ".join(f"`{n}` double" for n in names))
+    est = rows.groupBy(*by).agg(F.approx_count_distinct(value).alias("_nd"))
+    hot = est.where(F.col("_nd") > DISTINCT_LIMIT).select(*by).collect()
+    if not hot:
+        return _counted_quantiles(rows, value, probs, names, by)
+    spark = df.sparkSession
+    hot_df = spark.createDataFrame(hot, rows.select(*by).schema)
+    cold = _counted_quantiles(rows.join(F.broadcast(hot_df), list(by), "left_anti"), value, probs, names, by)
+    found = []
+    for r in hot:
+        cond = None
+        for c in by:
+            e = F.col(c).eqNullSafe(r[c])
+            cond = e if cond is None else cond & e
+        found.append((*[r[c] for c in by], *global_quantiles(rows.where(cond), value, probs)))
+    hot_out = spark.createDataFrame(found, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*by).schema.fields] + [f"`{n}` double" for n in names]))
+    return cold.unionByName(hot_out)
+
+
+def _counted_quantiles(rows: DataFrame, value: str, probs: Sequence[float], names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    pairs = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_n"))
     out = pairs.groupBy(*by).agg(q.alias("_q"))
     return out.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
@@ -70,7 +90,8 @@ def global_column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[
     out: dict[str, list[float | None]] = {}
     if narrow:
         names = [f"q{i}" for i in range(len(probs))]
-        got = {r["column"]: [r[n] for n in names] for r in column_quantiles(df, narrow, probs, names).collect()}
+        counted = _counted_quantiles(to_long(df, narrow), "v", probs, names, ["column"])
+        got = {r["column"]: [r[n] for n in names] for r in counted.collect()}
         for c in narrow:
             out[c] = got.get(c, [None for _ in probs])
     for c in cols:
@@ -98,7 +119,7 @@ def global_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[fl
     if not n:
         return [None for _ in probs]
     if nd <= DISTINCT_LIMIT:
-        r = exact_quantiles(base, "_v", probs, [f"q{i}" for i in range(len(probs))]).first()
+        r = _counted_quantiles(base, "_v", probs, [f"q{i}" for i in range(len(probs))], ()).first()
         return [r[f"q{i}"] for i in range(len(probs))]
     out = []
     for p in probs:
