@@ -107,6 +107,21 @@ def cleaning_log(spark: SparkSession, table_dir: str) -> DataFrame:
     return dup.unionByName(filled)
 
 
+CLEANING_LOG_SQL = """
+with k as (select upload_id, ngay, san_pham, danh_muc, khu_vuc, khach_hang, so_luong, don_gia, doanh_thu, chi_phi
+           from revenue_rows group by all),
+removed as (select upload_id, (select count(*) from revenue_rows r where r.upload_id = x.upload_id) - count(*) as n from k x group by upload_id),
+nulls as (unpivot (select upload_id,
+            count(*) filter (where so_luong is null) as so_luong, count(*) filter (where don_gia is null) as don_gia,
+            count(*) filter (where doanh_thu is null) as doanh_thu, count(*) filter (where chi_phi is null) as chi_phi,
+            count(*) filter (where san_pham is null) as san_pham, count(*) filter (where danh_muc is null) as danh_muc,
+            count(*) filter (where khu_vuc is null) as khu_vuc, count(*) filter (where khach_hang is null) as khach_hang
+          from k group by upload_id) on columns(* exclude (upload_id)) into name col value n)
+select upload_id, 'duplicates_removed' as action, null::varchar as column, n as count from removed where n > 0
+union all select upload_id, 'filled', col, n from nulls where n > 0
+"""
+
+
 STRUCTURED_FILTER_PARAMS = [
     {"column": "khu_vuc", "operator": "eq", "value": "Hà Nội"},
     {"column": "so_luong", "operator": "gte", "value": 5},
