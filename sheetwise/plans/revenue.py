@@ -148,6 +148,16 @@ def top_bottom_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     return A.top_bottom(revenue(spark, table_dir), "doanh_thu", "san_pham", 3, 6)
 
 
+TOP_BOTTOM_FACTS_SQL = """
+with s as (select san_pham, sum(doanh_thu) as value from revenue_rows where doanh_thu is not null and san_pham is not null group by san_pham)
+select 'top' as side, cast(row_number() over (order by value desc, san_pham) as integer) as rank, san_pham, value
+from s qualify rank <= 3
+union all
+select 'bottom', cast(row_number() over (order by value asc, san_pham) as integer), san_pham, value
+from s where (select count(*) from s) > 6 qualify row_number() over (order by value asc, san_pham) <= 3
+"""
+
+
 def abc_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     """ABC (Pareto) class per product from its cumulative share of revenue."""
     df = revenue(spark, table_dir)
@@ -339,6 +349,12 @@ from l group by measure
 """
 
 
+MARGIN_BENCHMARK_SQL = """
+with p as (""" + PROFIT_BY_REGION_SQL + """)
+select khu_vuc, margin_pct, case when margin_pct is null then null when margin_pct < 30 then 'below' else 'ok' end as status from p
+"""
+
+
 def profit_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Total profit, mean margin, best and worst region by profit, and profit/loss status."""
     m = profit_by_region(spark, table_dir)
@@ -350,6 +366,14 @@ def profit_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     ).withColumn("status", F.when(F.col("total_profit") < 0, "loss").otherwise("profit"))
 
 
+PROFIT_FACTS_SQL = """
+with p as (""" + PROFIT_BY_REGION_SQL + """)
+select sum(profit)::bigint as total_profit, avg(margin_pct) as mean_margin, arg_min(khu_vuc, (-profit, khu_vuc)) as best,
+       arg_min(khu_vuc, (profit, khu_vuc)) as worst, case when sum(profit) < 0 then 'loss' else 'profit' end as status
+from p
+"""
+
+
 def approx_revenue_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Approximate revenue quartiles per category (bounded memory per group), exact counts."""
     df = revenue(spark, table_dir).where(F.col("danh_muc").isNotNull() & F.col("doanh_thu").isNotNull())
