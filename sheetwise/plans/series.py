@@ -79,6 +79,22 @@ def simple_forecast(spark: SparkSession, table_dir: str, periods: int = 30) -> D
     return S.simple_forecast(product_days(spark, table_dir, True), [KEY], DATE, periods)
 
 
+SIMPLE_FORECAST_SQL = DAILY_SQL + """,
+span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_pham),
+cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
+s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
+r as (select *, row_number() over (partition by san_pham order by ngay desc) as rd, count(*) over (partition by san_pham) as n from s),
+st as (select san_pham, n, max(ngay) as last, avg(value) filter (where rd <= 3) as sma,
+              regr_slope(value, (3 - rd)::double) filter (where rd <= 3) as slope, stddev_samp(value) as sd,
+              max(value) filter (where rd = 1) as lastv from r group by san_pham, n),
+f as (select san_pham, (last + i::integer) as date,
+             case when (case when n >= 3 then slope else 0 end) > 0 then sma * (1 + 0.02 * i) else sma * (1 - 0.01 * i) end as p,
+             case when n = 1 then lastv * 0.1 else sd end as std
+      from st, range(1, 31) t(i))
+select san_pham, date, round(p, 2) as predicted, round(p - 1.5 * std, 2) as lower, round(p + 1.5 * std, 2) as upper from f
+"""
+
+
 def forecast_holdout(spark: SparkSession, table_dir: str, holdout: int = 7) -> DataFrame:
     """Simple-forecast errors on each product's last 7 days (series of 10+ days)."""
     s = long_series(product_days(spark, table_dir, True), 10)
