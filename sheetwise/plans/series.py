@@ -74,6 +74,21 @@ def series_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     return S.facts(product_days(spark, table_dir), KEY, DATE)
 
 
+SERIES_FACTS_SQL = DAILY_SQL + """,
+r as (select san_pham, ngay, value::double as v, row_number() over (partition by san_pham order by ngay) as rn,
+             row_number() over (partition by san_pham order by ngay desc) as rd, count(*) over (partition by san_pham) as n from d),
+w as (select *, least(n, 3) as m, 2.0 / (least(n, 3) + 1) as a from r),
+agg as (select san_pham, count(*) as n, arg_min(v, ngay) as first, arg_max(v, ngay) as last, max(v) as peak,
+               arg_min(ngay, (-v, ngay)) as peak_date, min(v) as trough, arg_min(ngay, (v, ngay)) as trough_date,
+               avg(v) filter (where rd <= 3) as sma_3,
+               sum(case when rn = 1 then pow(1 - a, n - 1) else a * pow(1 - a, rd - 1) end * v) as ewma,
+               regr_slope(v, (m - rd)::double) filter (where rd <= 3) as slope
+        from w group by san_pham)
+select san_pham, n, first, last, last - first as change, case when first = 0 then null else (last - first) * 100.0 / first end as change_pct,
+       peak, peak_date, trough, trough_date, sma_3, ewma, slope from agg
+"""
+
+
 def simple_forecast(spark: SparkSession, table_dir: str, periods: int = 30) -> DataFrame:
     """30-day projection of each product's gap-filled daily revenue."""
     return S.simple_forecast(product_days(spark, table_dir, True), [KEY], DATE, periods)
