@@ -164,6 +164,36 @@ def series_rolling_zscore(spark: SparkSession, table_dir: str, window: int = 7,
     return out.select("_v.variant", KEY, DATE, "_v.z", "_v.is_anomaly", "_v.lower", "_v.upper")
 
 
+SERIES_ROLLING_IQR_SQL = DAILY_SQL + """,
+span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_pham),
+cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
+s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
+l as (select * from s where san_pham in (select san_pham from s group by san_pham having count(*) >= 8))
+select san_pham, ngay, coalesce(row_number() over w >= 7 and (value < q1 - 1.5 * (q3 - q1) or value > q3 + 1.5 * (q3 - q1)), false) as is_anomaly
+from (select *, quantile_cont(value, 0.25) over (partition by san_pham order by ngay rows between 6 preceding and current row) as q1,
+             quantile_cont(value, 0.75) over (partition by san_pham order by ngay rows between 6 preceding and current row) as q3 from l)
+window w as (partition by san_pham order by ngay)
+"""
+
+SERIES_JUMP_FLAGS_SQL = DAILY_SQL + """,
+span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_pham),
+cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
+s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
+l as (select * from s where san_pham in (select san_pham from s group by san_pham having count(*) >= 8))
+select san_pham, ngay, case when prev is null then false when prev = 0 then value != 0 else abs(value - prev) / prev > 0.5 end as is_anomaly
+from (select *, lag(value) over (partition by san_pham order by ngay) as prev from l)
+"""
+
+SEASONAL_NAIVE_FORECAST_SQL = DAILY_SQL + """,
+span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_pham),
+cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
+s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
+f as (select san_pham, lo, (hi + i::integer) as date, (hi + (i - 7 * ceil(i / 7.0))::integer) as src from span, range(1, 15) t(i))
+select f.san_pham, f.date, case when f.src >= f.lo then s.value end as predicted
+from f left join s on s.san_pham = f.san_pham and s.ngay = f.src
+"""
+
+
 def series_rolling_iqr(spark: SparkSession, table_dir: str) -> DataFrame:
     """Days outside the 1.5 IQR fences of the trailing 7-day window."""
     s = long_series(product_days(spark, table_dir, True), 8)
