@@ -29,7 +29,7 @@ def simple_np(y: np.ndarray, periods: int):
     n = len(y)
     m = min(3, n)
     sma = y[-m:].mean()
-    slope = np.polyfit(np.arange(3), y[-3:], 1)[0] if n >= 3 else 0.0
+    slope = (y[-1] - y[-3]) / 2 if n >= 3 else 0.0
     std = y.std(ddof=1) if n > 1 else abs(y[-1]) * 0.1
     i = np.arange(1, periods + 1)
     pred = sma * (1 + 0.02 * i) if slope > 0 else sma * (1 - 0.01 * i)

@@ -82,7 +82,8 @@ agg as (select san_pham, count(*) as n, arg_min(v, ngay) as first, arg_max(v, ng
                arg_min(ngay, (-v, ngay)) as peak_date, min(v) as trough, arg_min(ngay, (v, ngay)) as trough_date,
                avg(v) filter (where rd <= 3) as sma_3,
                sum(case when rn = 1 then pow(1 - a, n - 1) else a * pow(1 - a, rd - 1) end * v) as ewma,
-               regr_slope(v, (m - rd)::double) filter (where rd <= 3) as slope
+               case when max(n) >= 3 then (sum(v) filter (where rd = 1) - sum(v) filter (where rd = 3)) / 2
+                    when max(n) = 2 then sum(v) filter (where rd = 1) - sum(v) filter (where rd = 2) end as slope
         from w group by san_pham)
 select san_pham, n, first, last, last - first as change, case when first = 0 then null else (last - first) * 100.0 / first end as change_pct,
        peak, peak_date, trough, trough_date, sma_3, ewma, slope from agg
@@ -100,7 +101,7 @@ cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date a
 s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
 r as (select *, row_number() over (partition by san_pham order by ngay desc) as rd, count(*) over (partition by san_pham) as n from s),
 st as (select san_pham, n, max(ngay) as last, avg(value) filter (where rd <= 3) as sma,
-              regr_slope(value, (3 - rd)::double) filter (where rd <= 3) as slope, stddev_samp(value) as sd,
+              (sum(value) filter (where rd = 1) - sum(value) filter (where rd = 3)) / 2 as slope, stddev_samp(value) as sd,
               max(value) filter (where rd = 1) as lastv from r group by san_pham, n),
 f as (select san_pham, (last + i::integer) as date,
              case when (case when n >= 3 then slope else 0 end) > 0 then sma * (1 + 0.02 * i) else sma * (1 - 0.01 * i) end as p,
@@ -122,6 +123,46 @@ def forecast_holdout(spark: SparkSession, table_dir: str, holdout: int = 7) -> D
     return n.join(err, KEY).select(KEY, "n", "mape", "rmse", "mae", "mad", "mase")
 
 
+FORECAST_HOLDOUT_SQL = DAILY_SQL + """,
+span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_pham),
+cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
+s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
+r as (select *, row_number() over (partition by san_pham order by ngay desc) as rd, count(*) over (partition by san_pham) as n from s),
+l as (select * from r where n >= 10),
+st as (select san_pham, n, max(ngay) as last, avg(value) filter (where rd - 7 <= 3) as sma,
+              (sum(value) filter (where rd = 8) - sum(value) filter (where rd = 10)) / 2 as slope, stddev_samp(value) as sd
+       from l where rd > 7 group by san_pham, n),
+f as (select san_pham, n, (last + i::integer) as date,
+             round(case when slope > 0 then sma * (1 + 0.02 * i) else sma * (1 - 0.01 * i) end, 2) as p from st, range(1, 8) t(i)),
+j as (select f.san_pham, f.n, f.p, l.value as a, avg(l.value) over (partition by f.san_pham) as ma
+      from f join l on l.san_pham = f.san_pham and l.ngay = f.date)
+select san_pham, n, 100 * avg(abs(a - p) / case when a = 0 then 1 else abs(a) end) as mape, sqrt(avg((a - p) * (a - p))) as rmse,
+       avg(abs(a - p)) as mae, avg(abs(a - ma)) as mad, avg(abs(a - p)) / greatest(avg(abs(a - ma)), 0.0001) as mase
+from j group by san_pham, n
+"""
+
+
+ROLLING_ORIGIN_EVAL_SQL = DAILY_SQL + """,
+span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_pham),
+cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
+s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
+c as (select san_pham, lo, (hi - k::integer) as cutoff from span, (values (7), (14), (21), (28)) t(k)),
+c2 as (select * from c where cutoff - lo + 1 >= 3),
+tr as (select c2.san_pham, c2.cutoff, s.ngay, s.value, row_number() over (partition by c2.san_pham, c2.cutoff order by s.ngay desc) as rd,
+              count(*) over (partition by c2.san_pham, c2.cutoff) as n
+       from c2 join s on s.san_pham = c2.san_pham and s.ngay <= c2.cutoff),
+st as (select san_pham, cutoff, avg(value) filter (where rd <= 3) as sma,
+              case when max(n) >= 3 then (sum(value) filter (where rd = 1) - sum(value) filter (where rd = 3)) / 2 else 0 end as slope
+       from tr group by san_pham, cutoff),
+f as (select san_pham, cutoff, (cutoff + i::integer) as date,
+             round(case when slope > 0 then sma * (1 + 0.02 * i) else sma * (1 - 0.01 * i) end, 2) as p from st, range(1, 8) t(i)),
+j as (select f.*, s.value as a from f join s on s.san_pham = f.san_pham and s.ngay = f.date)
+select san_pham, cutoff, 100 * avg(abs(a - p) / case when a = 0 then 1 else abs(a) end) as mape, sqrt(avg((a - p) * (a - p))) as rmse,
+       avg(abs(a - p)) as mae
+from j group by san_pham, cutoff
+"""
+
+
 def rolling_origin_eval(spark: SparkSession, table_dir: str, horizon: int = 7) -> DataFrame:
     """Simple-forecast errors at cut-offs 7, 14, 21 and 28 days before each product's
     last date (with at least 3 training days)."""
