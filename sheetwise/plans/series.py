@@ -216,6 +216,23 @@ from (select *, quantile_cont(value, 0.25) over (partition by san_pham order by
 window w as (partition by san_pham order by ngay)
 """
 
+SERIES_ROLLING_ZSCORE_SQL = DAILY_SQL + """,
+span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_pham),
+cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
+s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
+l as (select * from s where san_pham in (select san_pham from s group by san_pham having count(*) >= 8)),
+w as (select *, row_number() over o as rn,
+        avg(value) over (o rows between 6 preceding and current row) as mi, stddev_samp(value) over (o rows between 6 preceding and current row) as si,
+        avg(value) over (o rows between 7 preceding and 1 preceding) as me, stddev_samp(value) over (o rows between 7 preceding and 1 preceding) as se,
+        avg(value) over (partition by san_pham) as ma, stddev_samp(value) over (partition by san_pham) as sa
+      from l window o as (partition by san_pham order by ngay)),
+v as (select 'include_current' as variant, san_pham, ngay, value, case when rn >= 7 then mi else ma end as m, case when rn >= 7 then si else sa end as sd from w
+      union all
+      select 'exclude_current', san_pham, ngay, value, case when rn >= 8 then me else ma end, case when rn >= 8 then se else sa end from w),
+z as (select *, case when sd is null or sd = 0 then 0.0001 else sd end as s2 from v)
+select variant, san_pham, ngay, (value - m) / s2 as z, abs((value - m) / s2) > 3 as is_anomaly, m - 3 * s2 as lower, m + 3 * s2 as upper from z
+"""
+
 SERIES_JUMP_FLAGS_SQL = DAILY_SQL + """,
 span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_pham),
 cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
