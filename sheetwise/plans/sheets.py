@@ -102,6 +102,17 @@ def header_names(spark: SparkSession, table_dir: str) -> DataFrame:
     return header_table(cells(spark, table_dir)).select(*COLUMN, "raw", "name")
 
 
+HEADER_NAMES_SQL = """
+with h as (select upload_id, sheet, col_no, value as raw, nfc_normalize(value) as n from raw_cells where row_no = 0),
+b as (select *, case when n is null or trim(n, ' \t\n\r') = '' or starts_with(n, 'Unnamed:') then 'column_' || (col_no - 1)::varchar
+                     else coalesce(nullif(trim(regexp_replace(regexp_replace(regexp_replace(lower(trim(n, ' \t\n\r')),
+                            '[\\s\\-]+', '_', 'g'), '[^\\p{L}\\p{N}_]', '_', 'g'), '_+', '_', 'g'), '_'), ''),
+                          'col_' || (col_no - 1)::varchar) end as base from h),
+u as (select *, row_number() over (partition by upload_id, sheet, base order by col_no) - 1 as k from b)
+select upload_id, sheet, col_no, raw, case when k = 0 then base else base || '_' || k::varchar end as name from u
+"""
+
+
 def records(df: DataFrame) -> DataFrame:
     """One row per data line: a map from column name to the cell value as stored."""
     names = header_table(df).select(*COLUMN, "name")
@@ -130,6 +141,17 @@ def number_parse(spark: SparkSession, table_dir: str) -> DataFrame:
     return number_cells(cells(spark, table_dir))
 
 
+NUMBER_PARSE_SQL = """
+with c as (select upload_id, sheet, row_no, col_no,
+                  replace(regexp_replace(regexp_replace(value, '[^0-9.,\\-]', '', 'g'), '\\.([0-9]{3})', '\\1', 'g'), ',', '.') as t
+           from raw_cells where row_no > 0),
+v as (select *, case when regexp_full_match(t, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') then try_cast(t as double) end as value from c),
+r as (select upload_id, sheet, col_no, count(value) / count(*) as parsed_ratio from v group by all)
+select v.upload_id, v.sheet, v.row_no, v.col_no, v.value, r.parsed_ratio, r.parsed_ratio > 0.8 as numeric, r.parsed_ratio > 0.6 as currency
+from v join r using (upload_id, sheet, col_no)
+"""
+
+
 def money_parse(spark: SparkSession, table_dir: str) -> DataFrame:
     """Amount and currency of every landed data cell by the five money patterns."""
     d = data_cells(cells(spark, table_dir)).withColumn("_m", P.money(strip_ws(F.col("value"))))
