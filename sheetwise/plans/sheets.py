@@ -176,6 +176,27 @@ def date_parse(spark: SparkSession, table_dir: str) -> DataFrame:
     return date_cells(cells(spark, table_dir))
 
 
+DATE_PARSE_SQL = """
+with c as (select upload_id, sheet, row_no, col_no, lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) as t from raw_cells where row_no > 0),
+p as (select *, case
+        when regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') then try_strptime(t, '%d/%m/%Y')
+        when regexp_full_match(t, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') then try_strptime(t, '%d-%m-%Y')
+        when regexp_full_match(t, '[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4}') then try_strptime(t, '%d.%m.%Y')
+        when regexp_full_match(t, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') then try_strptime(t, '%Y/%m/%d')
+        when regexp_full_match(t, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') then try_strptime(t, '%Y-%m-%d')
+        when regexp_full_match(t, 'tháng\\s+([0-9]{1,2})\\s+năm\\s+([0-9]{4})') then
+             try_strptime(regexp_extract(t, 'năm\\s+([0-9]{4})', 1) || '-' || regexp_extract(t, 'tháng\\s+([0-9]{1,2})', 1) || '-1', '%Y-%m-%d')
+        when regexp_full_match(t, 'ngày\\s+([0-9]{1,2})\\s+tháng\\s+([0-9]{1,2})\\s+năm\\s+([0-9]{4})') then
+             try_strptime(regexp_extract(t, 'năm\\s+([0-9]{4})', 1) || '-' || regexp_extract(t, 'tháng\\s+([0-9]{1,2})', 1) || '-'
+                          || regexp_extract(t, 'ngày\\s+([0-9]{1,2})', 1), '%Y-%m-%d')
+        when regexp_full_match(t, 't([0-9]{1,2})/([0-9]{4})') then
+             try_strptime(regexp_extract(t, '/([0-9]{4})', 1) || '-' || regexp_extract(t, 't([0-9]{1,2})', 1) || '-1', '%Y-%m-%d')
+      end::date as parsed from c),
+r as (select upload_id, sheet, col_no, count(parsed) / count(*) as parsed_ratio from p group by all)
+select p.upload_id, p.sheet, p.row_no, p.col_no, p.parsed, r.parsed_ratio, r.parsed_ratio > 0.5 as is_date from p join r using (upload_id, sheet, col_no)
+"""
+
+
 def percent_cells(df: DataFrame) -> DataFrame:
     d = data_cells(df).withColumn("_t", strip_ws(F.col("value")))
     d = d.withColumn("_hit", P.percent_match(F.col("_t"))).withColumn("value", P.percent_value(F.col("_t")))
