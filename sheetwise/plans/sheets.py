@@ -158,6 +158,22 @@ def money_parse(spark: SparkSession, table_dir: str) -> DataFrame:
     return d.select(*CELL, F.col("_m.amount").alias("amount"), F.col("_m.currency").alias("currency"))
 
 
+MONEY_PARSE_SQL = """
+with c as (select upload_id, sheet, row_no, col_no, regexp_replace(value, '^\\s+|\\s+$', '', 'g') as t from raw_cells where row_no > 0),
+m as (select *, case
+        when regexp_matches(t, '(?i)([0-9,]+(?:\\.[0-9]+)?)\\s*[₫đ]') then regexp_extract(t, '(?i)([0-9,]+(?:\\.[0-9]+)?)\\s*[₫đ]', 1)
+        when regexp_matches(t, '(?i)[₫đ]\\s*([0-9,]+(?:\\.[0-9]+)?)') then regexp_extract(t, '(?i)[₫đ]\\s*([0-9,]+(?:\\.[0-9]+)?)', 1)
+        when regexp_matches(t, '(?i)([0-9,]+(?:\\.[0-9]+)?)\\s*VND') then regexp_extract(t, '(?i)([0-9,]+(?:\\.[0-9]+)?)\\s*VND', 1)
+        when regexp_matches(t, '\\$\\s*([0-9,]+(?:\\.[0-9]+)?)') then regexp_extract(t, '\\$\\s*([0-9,]+(?:\\.[0-9]+)?)', 1)
+        when regexp_matches(t, '([0-9,]+(?:\\.[0-9]+)?)\\s*€') then regexp_extract(t, '([0-9,]+(?:\\.[0-9]+)?)\\s*€', 1)
+      end as n from c)
+select upload_id, sheet, row_no, col_no, try_cast(replace(n, ',', '') as double) as amount,
+       case when n is null then null when contains(t, '₫') or contains(t, 'đ') or contains(t, 'VND') then 'VND'
+            when contains(t, '$') then 'USD' when contains(t, '€') then 'EUR' else 'VND' end as currency
+from m
+"""
+
+
 def currency_guess(spark: SparkSession, table_dir: str) -> DataFrame:
     """Currency of each landed column from its first data cell carrying a currency sign."""
     d = data_cells(cells(spark, table_dir)).withColumn("_c", P.currency_of(F.col("value")))
