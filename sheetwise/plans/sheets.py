@@ -181,6 +181,26 @@ def currency_guess(spark: SparkSession, table_dir: str) -> DataFrame:
     return d.groupBy(*COLUMN).agg(first.alias("_f")).select(*COLUMN, F.coalesce(F.col("_f._c"), F.lit("VND")).alias("currency"))
 
 
+CURRENCY_GUESS_SQL = """
+with c as (select upload_id, sheet, col_no, row_no,
+                  case when contains(value, '₫') or contains(value, 'đ') or contains(value, 'VND') then 'VND'
+                       when contains(value, '$') then 'USD' when contains(value, '€') then 'EUR' end as cur
+           from raw_cells where row_no > 0)
+select upload_id, sheet, col_no, coalesce(arg_min(cur, row_no) filter (where cur is not null), 'VND') as currency from c group by all
+"""
+
+PERCENT_PARSE_SQL = """
+with c as (select upload_id, sheet, row_no, col_no, regexp_replace(value, '^\\s+|\\s+$', '', 'g') as t from raw_cells where row_no > 0),
+v as (select *, regexp_full_match(t, '-?[0-9,]+(?:\\.[0-9]+)?\\s*%') or regexp_full_match(t, '(?i)[0-9]+(?:\\.[0-9]+)?\\s*percent') as hit,
+             replace(regexp_replace(t, '[%\\s]', '', 'g'), ',', '.') as s from c),
+w as (select *, case when regexp_full_match(s, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') then try_cast(s as double) end as value from v),
+r as (select upload_id, sheet, col_no, count(t) as n, count(*) filter (where hit) as h, count(value) filter (where t is not null) as k
+      from w group by all)
+select w.upload_id, w.sheet, w.row_no, w.col_no, w.value, r.n > 0 and r.h >= 0.5 * r.n and r.k >= 0.5 * r.n as is_percent
+from w join r using (upload_id, sheet, col_no)
+"""
+
+
 def date_cells(df: DataFrame) -> DataFrame:
     d = data_cells(df).withColumn("parsed", P.vn_date(F.col("value")))
     ratio = d.groupBy(*COLUMN).agg((F.count("parsed") / F.count(F.lit(1))).alias("parsed_ratio"))
