@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     return texts.join(F.broadcast(known), "_id").select("text", "label", "turn")
 
 
+def fitted(sample: DataFrame, fit: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> tuple:
+    """The one row that ``fit`` makes of the whole sample, in one task and a fixed order."""
+    row = sample.repartition(1).sortWithinPartitions("turn", "text").mapInPandas(fit, schema).first()
+    return tuple(row) if row else tuple(next(fit(iter(()))).iloc[0])  # an empty table may have no task
+
+
 def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm import words
-from sheetwise.llm.labelled import fit_curve, fold, sigmoid, training_sample
+from sheetwise.llm.labelled import fit_curve, fitted, fold, sigmoid, training_sample
 from sheetwise.sources.tables import read_table
 
 SLOTS = 1 << 20
@@ -123,9 +123,9 @@ def _fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, held_out: int = HELD_OUT) -> Model:
     """Fit the model on a bounded sample of ``labels`` (``doc_id``, ``quality``) outside the
     fold ``held_out``. Without labels every document scores one half."""
-    sample = training_sample(docs, labels, "quality", folds, held_out).repartition(1).sortWithinPartitions("turn", "text")
-    row = sample.mapInPandas(_fit, "weights binary, bias double, slope double, offset double").first()
-    return Model(np.frombuffer(row["weights"], np.float32), *row[1:])
+    sample = training_sample(docs, labels, "quality", folds, held_out)
+    weights, *rest = fitted(sample, _fit, "weights binary, bias double, slope double, offset double")
+    return Model(np.frombuffer(weights, np.float32), *rest)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:

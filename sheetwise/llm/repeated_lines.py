@@ -72,7 +72,7 @@ def _beginnings(lines: Column, run_chars: int) -> Column:
 def drop_repeated_lines(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``) with ``text`` less the runs of lines that
     stood earlier, and two more columns: ``removed_lines``, their numbers from 0, and
-    ``n_lines``, the number of lines before.
+    ``n_lines``, the number of lines before; they replace columns of these names.
 
     Earlier means in a document of smaller id, or further up in the same one. Rows that
     repeat an id and its text count as one document and keep the same lines; of different
@@ -84,16 +84,20 @@ def drop_repeated_lines(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFram
     place = F.struct("_id", "_hash", "line")
     shared = runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("a", "b", "first")
     later = runs.join(shared, ["a", "b"]).where(place != F.col("first"))
-    gone = later.groupBy("_id", "_hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("lines") - 1))))).alias("removed_lines"))
+    gone = later.groupBy("_id", "_hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("lines") - 1))))).alias("_gone"))
 
     named = docs.withColumn("_own", F.xxhash64("text"))
     out = named.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")), "left")
     kept = _let(F.split("text", "\n"), lambda lines: F.array_join(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines")), lambda i: F.get(lines, i)), "\n"
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)), "\n"
     ))
-    columns = [F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns]
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text")
     breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
-    return out.select(*columns, F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"), F.coalesce(breaks + 1, F.lit(0)).alias("n_lines"))
+    return out.select(
+        *[text if c == "text" else F.col(c) for c in docs.columns if c not in ("removed_lines", "n_lines")],
+        F.coalesce("_gone", F.array().cast("array<int>")).alias("removed_lines"),
+        F.coalesce(breaks + 1, F.lit(0)).alias("n_lines"),
+    )
 
 
 def documents_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ A file holds the ids of a stretch of documents in ascending order of their ids::
     block offsets   little-endian 64-bit integers, one per block
     documents       their ids, whether each has an id, and where each begins, as
                     little-endian 64-bit integers
-    40 bytes        bits of an id, number of ids, blocks and documents, and where the
-                    block offsets begin, as little-endian 64-bit integers
+    48 bytes        bits of an id, ids of a block, number of ids, blocks and documents, and
+                    where the block offsets begin, as little-endian 64-bit integers
 
 Any range of ids is read by fetching only its blocks and unpacks with a few numpy steps.
 Each task writes a file under a new name and reports it; the list of reported files is
@@ -81,8 +81,8 @@ class TokenFile:
         store, inner = _store(path)
         self.file = store.open_input_file(inner)
         size = self.file.size()
-        self.bits, self.n_ids, blocks, docs, at = np.frombuffer(self.file.read_at(40, size - 40), "<i8").tolist()
-        table = np.frombuffer(self.file.read_at(size - 40 - at, at), "<i8")
+        self.bits, self.block_ids, self.n_ids, blocks, docs, at = np.frombuffer(self.file.read_at(48, size - 48), "<i8").tolist()
+        table = np.frombuffer(self.file.read_at(size - 48 - at, at), "<i8")
         self.blocks = np.append(table[:blocks], at)
         self.doc_ids, self.known, self.begins = table[blocks:].reshape(3, docs)
 
@@ -91,15 +91,16 @@ class TokenFile:
         count = min(count, self.n_ids - start)
         if count <= 0:
             return np.empty(0, np.uint32)
-        first, last = start // BLOCK_IDS, (start + count - 1) // BLOCK_IDS
+        first, last = start // self.block_ids, (start + count - 1) // self.block_ids
         lo, hi = int(self.blocks[first]), int(self.blocks[last + 1])
-        skip = start - first * BLOCK_IDS
+        skip = start - first * self.block_ids
         return unpack(self.file.read_at(hi - lo, lo), self.bits, skip + count)[skip:]
 
     def stretches(self) -> Iterator[tuple[int, np.ndarray]]:
         """All ids in order, as (number of the first, ids)."""
-        for at in range(0, self.n_ids, READ_BLOCKS * BLOCK_IDS):
-            yield at, self.ids(at, READ_BLOCKS * BLOCK_IDS)
+        size = READ_BLOCKS * self.block_ids
+        for at in range(0, self.n_ids, size):
+            yield at, self.ids(at, size)
 
 
 def _write(folder: str, tokenizer, end_id: int):
@@ -133,7 +134,7 @@ def _write(folder: str, tokenizer, end_id: int):
                 blocks.append(out.tell())
                 out.write(pack(np.concatenate(rest), bits))
             at = out.tell()
-            out.write(np.array([*blocks, *docs, *known, *begins, bits, n, len(blocks), len(docs), at], "<i8").tobytes())
+            out.write(np.array([*blocks, *docs, *known, *begins, bits, BLOCK_IDS, n, len(blocks), len(docs), at], "<i8").tobytes())
         yield pd.DataFrame({"shard": [shard], "path": [path], "documents": [len(docs)], "ids": [n]})
 
     return write

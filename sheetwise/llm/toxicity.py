@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm import words
-from sheetwise.llm.labelled import fit_curve, fold, sigmoid, training_sample
+from sheetwise.llm.labelled import fit_curve, fitted, fold, sigmoid, training_sample
 from sheetwise.sources.tables import read_table
 
 WINDOW = 5
@@ -31,7 +31,7 @@ SLOTS = 1 << 20
 PRIOR, LOSS = 10.0, 0.25
 # Evidence has at least these log-odds and lies so many standard errors clear of chance:
 # among a million windows, less would often be chance.
-LEAST_ODDS, CLEAR = 2.0, 4.5
+LEAST_ODDS, CLEAR = 2.0, 6.0
 REJECT = 0.3
 FOLDS, HELD_OUT = 4, 2
 
@@ -62,7 +62,11 @@ def _windows(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text = np.insert(text, 0, 32)
     starts = np.flatnonzero(text == 32)
     padded = np.append(text, np.full(WINDOW - 1, 32, np.uint64))
-    code = sum(padded[i : i + len(text)] << np.uint64(8 * i) for i in range(WINDOW))
+    code, inner = text.copy(), np.ones(len(text), bool)
+    for i in range(1, WINDOW):  # a window ends with the space after its word
+        letter = padded[i : i + len(text)]
+        code |= np.where(inner, letter, 0) << np.uint64(8 * i)
+        inner &= letter != 32
     return (words.mix(code) % np.uint64(SLOTS)).astype(np.int64), starts, bounds
 
 
@@ -158,8 +162,8 @@ def learn(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, held_out: int
     """Fit the model on a bounded sample of ``labels`` (``doc_id``, ``toxic``) outside the
     fold ``held_out``. Without labels nothing is toxic."""
     sample = training_sample(docs, labels, "toxic", folds, held_out)
-    row = sample.repartition(1).mapInPandas(_fit, "evidence binary, decay double, rate double, slope double, offset double").first()
-    return Model(np.frombuffer(row["evidence"], np.float32), *row[1:])
+    evidence, *rest = fitted(sample, _fit, "evidence binary, decay double, rate double, slope double, offset double")
+    return Model(np.frombuffer(evidence, np.float32), *rest)
 
 
 def _scores(texts: list[str | None], model: Model) -> tuple[np.ndarray, list]:
