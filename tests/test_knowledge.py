@@ -73,5 +73,13 @@ def test_language_and_tags(spark):
     assert tags[6]["analysis_type"] == "ranking" and tags[6]["sort_order"] == "asc" and tags[6]["dimensions"] == ["region"]
     assert tags[6]["metric"] == "cost"
     assert tags[3]["analysis_type"] == "trend" and tags[3]["metric"] == "revenue"
-    assert tags[7]["analysis_type"] == "forecast" and tags[7]["time_filter"] == "last_3_months"
-    assert tags[5]["analysis_type"] == "summary" and tags[5]["confidence"] == 0.15
+    assert tags[7]["analysis_type"] == "forecast" and tags[7]["time_filter"] == "all_time"  # the quarter is the horizon
+    assert tags[5]["analysis_type"] == "summary" and tags[5]["confidence"] == 0.0
+
+
+def test_tags_of_single_syllables_and_ratios(spark):
+    # Made-up questions for the test.
+    df = spark.createDataFrame([(1, "la toi se"), (2, "tỷ lệ lợi nhuận theo khu vực"), (3, "profit margin by category"), (4, "lợi nhuận năm nay"), (5, None)], "id long, text string")
+    tags = {r["id"]: r["t"] for r in df.select("id", tag(F.col("text")).alias("t")).collect()}
+    assert tags[1]["analysis_type"] == "summary" and tags[5]["analysis_type"] == "summary"
+    assert [tags[i]["metric"] for i in (2, 3, 4)] == ["margin_pct", "margin_pct", "profit"]
