@@ -11,6 +11,10 @@ from sheetwise.operators.insights import recommendation, region_sentence
 from sheetwise.sources.tables import read_table
 
 
+# Changes of a month's revenue below this are not worth advice.
+STEADY_PCT = 5.0
+
+
 def narrative_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """A Vietnamese and an English sentence per region: revenue, rank and margin."""
     prof = A.profitability(read_table(spark, table_dir, "revenue_rows"), "doanh_thu", "chi_phi", "khu_vuc")
@@ -28,8 +32,9 @@ def narrative_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, table_dir: str, low_margin_pct: float = 10.0) -> DataFrame:
-    """One recommendation per analysis for every revenue file, from its facts: the
-    monthly trend (first vs last month), IQR anomalies within the file and the margin."""
+    """At most one recommendation per analysis for every revenue file, each with the fact that
+    calls for it: revenue at all, a clear change from the first month to the last, lines
+    beyond the IQR fences of the file, a low margin, or less than a year of data."""
     df = read_table(spark, table_dir, "revenue_rows")
     month = df.where(F.col("ngay").isNotNull()).groupBy("upload_id", F.trunc("ngay", "month").alias("m")).agg(
         F.coalesce(F.sum("doanh_thu"), F.lit(0)).alias("v")
@@ -47,24 +52,18 @@ def recommendations(spark: SparkSession, table_dir: str, low_margin_pct: float =
     facts = per.join(trend, "upload_id", "left").withColumn(
         "margin_pct", F.when(F.col("revenue") != 0, F.bround((F.col("revenue") - F.col("cost")) * 100.0 / F.col("revenue"), 2))
     )
-    falling = F.col("last_month") < F.col("first_month")
+    change = F.try_divide((F.col("last_month") - F.col("first_month")) * 100.0, F.abs("first_month"))
+    percent = F.round(F.abs(change)).cast("long")
     rows = []
     for lang in ("vi", "en"):
+        advise = lambda analysis, fact, text: F.struct(F.lit(analysis).alias("analysis"), fact.cast("double").alias("fact"), text.alias("text"))
         items = [
-            F.struct(F.lit("ranking").alias("analysis"), F.lit(None).cast("double").alias("fact"), recommendation("ranking", lang).alias("text")),
-            F.when(F.col("months") >= 2, F.struct(
-                F.lit("trend").alias("analysis"),
-                (F.col("last_month") - F.col("first_month")).cast("double").alias("fact"),
-                F.when(falling, recommendation("trend_down", lang)).otherwise(recommendation("trend_up", lang)).alias("text"),
-            )),
-            F.when(F.col("anomalies") > 0, F.struct(
-                F.lit("anomaly").alias("analysis"), F.col("anomalies").cast("double").alias("fact"),
-                recommendation("anomaly", lang, F.col("anomalies")).alias("text"),
-            )),
-            F.when(F.col("margin_pct") < low_margin_pct, F.struct(
-                F.lit("profitability").alias("analysis"), F.col("margin_pct").alias("fact"), recommendation("profitability", lang).alias("text"),
-            )),
-            F.struct(F.lit("forecast").alias("analysis"), F.lit(None).cast("double").alias("fact"), recommendation("forecast", lang).alias("text")),
+            F.when(F.col("revenue") > 0, advise("ranking", F.col("revenue"), recommendation("ranking", lang))),
+            F.when(change <= -STEADY_PCT, advise("trend", change, recommendation("trend_down", lang, percent))),
+            F.when(change >= STEADY_PCT, advise("trend", change, recommendation("trend_up", lang, percent))),
+            F.when(F.col("anomalies") > 0, advise("anomaly", F.col("anomalies"), recommendation("anomaly", lang, F.col("anomalies")))),
+            F.when(F.col("margin_pct") < low_margin_pct, advise("profitability", F.col("margin_pct"), recommendation("profitability", lang, F.col("margin_pct")))),
+            F.when(F.col("months") < 12, advise("forecast", F.col("months"), recommendation("forecast", lang, F.col("months")))),
         ]
         rows.append(
             facts.select("upload_id", F.explode(F.array_compact(F.array(*items))).alias("_r")).select(
