@@ -10,9 +10,7 @@ Cells have side eps / sqrt(d), so points sharing a cell are always neighbours:
    within eps (cells whose boxes are entirely within eps of each other link directly;
    other neighbouring pairs are checked by a grouped numpy test that stops at the
    first close pair);
-3. clusters are the connected components of that cell graph: on the driver when the
-   graph is small (edge count checked), else by iterative minimum-label propagation
-   over DataFrames (lineage cut at every round);
+3. clusters are the connected components of that cell graph;
 4. a non-core point joins the smallest-labelled cluster among its core neighbours
    (same per-cell numpy comparison), or is noise (-1).
 
@@ -30,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetwise.operators.components import connected_components
 from sheetwise.session import cut_lineage
 
 
@@ -37,23 +36,6 @@ def _dist2(cols_a: Sequence[str], cols_b: Sequence[str]) -> Column:
     return sum(((F.col(a) - F.col(b)) ** 2 for a, b in zip(cols_a, cols_b)), F.lit(0.0))
 
 
-def _components_on_driver(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    parent = {r["_cell"]: r["_cell"] for r in labels.collect()}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for r in edges.collect():
-        a, b = find(r["_cell"]), find(r["_cell2"])
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-    rows = [(c, find(c)) for c in parent]
-    return labels.sparkSession.createDataFrame(rows, "_cell long, _lab long")
-
-
 # "No candidate within eps" for the smallest-label search (labels are 64-bit cell hashes).
 NONE = np.iinfo(np.int64).max
 
@@ -107,8 +89,7 @@ def _near_apply(targets: DataFrame, cands: DataFrame, key: str, features: Sequen
     return both.repartition(n_buckets, "_b").groupBy("_b").applyInPandas(run, f"{key} {key_type}, _r long")
 
 
-def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min_samples: int, max_rounds: int = 100,
-           driver_edges: int = 2_000_000) -> DataFrame:
+def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min_samples: int) -> DataFrame:
     """Cluster label (``cluster``, -1 = noise) and ``is_core`` for every point."""
     d = len(features)
     side = eps / math.sqrt(d)
@@ -167,26 +148,10 @@ def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min
     n_buckets = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     both = side_a.unionByName(side_b).withColumn("_b", F.pmod("_pair", F.lit(n_buckets)))
     linked = both.repartition(n_buckets, "_b").groupBy("_b").applyInPandas(link, "_cell long, _cell2 long")
-    edges = direct.unionByName(linked)
-    edges = cut_lineage(edges.unionByName(edges.select(F.col("_cell2").alias("_cell"), F.col("_cell").alias("_cell2"))).distinct())
-
-    # Step 3: connected components of the cell graph. A graph of checked small size is
-    # solved on the driver with union-find; a larger one by minimum-label propagation.
-    labels = cut_lineage(core_cells.select("_cell", F.col("_cell").alias("_lab")))
-    n_edges = edges.count()
-    if n_edges <= driver_edges:
-        labels = _components_on_driver(labels, edges)
-        max_rounds = 0
-    for _ in range(max_rounds):
-        nb = edges.join(labels.withColumnRenamed("_cell", "_cell2").withColumnRenamed("_lab", "_nlab"), "_cell2").groupBy("_cell").agg(
-            F.min("_nlab").alias("_nlab")
-        )
-        new = labels.join(nb, "_cell", "left").select("_cell", F.least("_lab", F.coalesce("_nlab", "_lab")).alias("_lab"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("_lab", "_old"), "_cell").where(F.col("_lab") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    # Step 3: connected components of the cell graph; a cell without links is one by itself.
+    parts = connected_components(direct.unionByName(linked), "_cell", "_cell2")
+    labels = core_cells.join(parts.withColumnRenamed("id", "_cell"), "_cell", "left").select("_cell", F.coalesce("component", "_cell").alias("_lab"))
+    labels = cut_lineage(labels)
 
     core_lab = core.withColumn("_cell", F.xxhash64(*cell_cols)).join(labels, "_cell").select(key, "_lab")
 
