@@ -7,8 +7,10 @@
 * ``ets_arima``: additive Holt-Winters with a 7-day season (smoothing constants chosen
   on a grid, all candidates run together as numpy vectors) against autoregressive
   models AR(1..7); the lower AIC wins. Bands widen with the horizon.
-* ``auto``: routes by series length (< 3 simple, < 10 ETS/AR, else additive) and falls
-  back to ``simple`` when a model cannot be fitted.
+* ``auto``: routes by series length (< 3 simple, < 10 ETS/AR, else additive).
+
+Every series gets a forecast: where a model needs more days than there are, the simple one
+takes its place, and the column ``model`` says so.
 """
 
 from __future__ import annotations
@@ -36,16 +38,14 @@ def simple_np(y: np.ndarray, periods: int):
     return pred, pred - 1.5 * std, pred + 1.5 * std, None
 
 
-def _design(days: np.ndarray, span: float, changepoints: np.ndarray, weekly: bool, yearly: bool, holiday_days: np.ndarray):
+def _design(days: np.ndarray, span: float, changepoints: np.ndarray, holiday_days: np.ndarray):
     t = days / span
     cols = [np.ones_like(t), t]
     cols += [np.maximum(0.0, t - c) for c in changepoints]
-    if weekly:
-        for k in range(1, 4):
-            cols += [np.sin(2 * np.pi * k * days / 7.0), np.cos(2 * np.pi * k * days / 7.0)]
-    if yearly:
-        for k in range(1, 11):
-            cols += [np.sin(2 * np.pi * k * days / 365.25), np.cos(2 * np.pi * k * days / 365.25)]
+    for k in range(1, 4):
+        cols += [np.sin(2 * np.pi * k * days / 7.0), np.cos(2 * np.pi * k * days / 7.0)]
+    for k in range(1, 11):
+        cols += [np.sin(2 * np.pi * k * days / 365.25), np.cos(2 * np.pi * k * days / 365.25)]
     if holiday_days.size:
         cols.append(np.isin(days, holiday_days).astype(float))
     return np.column_stack(cols), 2, 2 + len(changepoints)
@@ -62,17 +62,22 @@ def additive_np(y: np.ndarray, start: dt.date, periods: int, holidays: list[dt.d
     n_cp = min(25, max(0, n // 10))
     changepoints = np.linspace(0, 0.8, n_cp + 2)[1:-1] if n_cp else np.array([])
     hol = np.array([(h - start).days for h in holidays], dtype=float)
-    weekly, yearly = n >= 14, n >= 730
-    x, cp_lo, cp_hi = _design(days, span, changepoints, weekly, yearly, hol)
+    x, cp_lo, cp_hi = _design(days, span, changepoints, hol)
+    # Seasons are always in the model; the fewer of them the series covers, the closer to 0
+    # their terms are held.
     penalty = np.full(x.shape[1], 1e-3)
+    penalty[cp_hi : cp_hi + 6] = 1e-3 + (14 / n) ** 2
+    penalty[cp_hi + 6 : cp_hi + 26] = 1e-3 + (730 / n) ** 2
     penalty[:2] = 0.0
     penalty[cp_lo:cp_hi] = 1.0 / 0.05  # changepoint prior scale
     a = x.T @ x + np.diag(penalty)
     beta = np.linalg.solve(a, x.T @ yy)
     fit = x @ beta
-    sigma = (yy - fit).std(ddof=min(x.shape[1], n - 1) if n > x.shape[1] else 0)
+    # The ridge leaves fewer free parameters than columns.
+    free = np.trace(np.linalg.solve(a, x.T @ x))
+    sigma = np.sqrt(((yy - fit) ** 2).sum() / max(n - free, 1.0))
     fdays = np.arange(n, n + periods, dtype=float)
-    xf, _, _ = _design(fdays, span, changepoints, weekly, yearly, hol)
+    xf, _, _ = _design(fdays, span, changepoints, hol)
     pred = xf @ beta
     return pred * scale, (pred - Z80 * sigma) * scale, (pred + Z80 * sigma) * scale, fit * scale
 
@@ -89,26 +94,30 @@ def holt_winters_np(y: np.ndarray, periods: int, season: int = 7):
         s = seas[:, t % season]
         pred = level + trend + s
         err = y[t] - pred
-        sse += err * err
+        if t >= season:  # the first season has set the start values
+            sse += err * err
         new_level = a * (y[t] - s) + (1 - a) * (level + trend)
         trend = b * (new_level - level) + (1 - b) * trend
         seas[:, t % season] = g * (y[t] - new_level) + (1 - g) * s
         level = new_level
     best = int(np.argmin(sse))
     n = len(y)
-    sigma = np.sqrt(sse[best] / max(n - 1, 1))
+    scored = n - season
+    sigma = np.sqrt(sse[best] / max(scored - 1, 1))
     h = np.arange(1, periods + 1)
     pred = level[best] + h * trend[best] + seas[best, (n + h - 1) % season]
-    aic = n * np.log(max(sse[best] / n, 1e-12)) + 2 * (3 + season)
+    # The season's start values come from days that are not scored.
+    aic = scored * np.log(max(sse[best] / scored, 1e-12)) + 2 * 3
     return pred, sigma * np.sqrt(h), aic
 
 
 def ar_np(y: np.ndarray, periods: int, max_p: int = 7):
     best = None
     n = len(y)
-    for p in range(1, min(max_p, n - 2) + 1):
-        x = np.column_stack([np.ones(n - p)] + [y[p - j - 1 : n - j - 1] for j in range(p)])
-        target = y[p:]
+    first = min(max_p, n // 2)  # all orders are scored on the days from here on
+    for p in range(1, first + 1):
+        x = np.column_stack([np.ones(n - first)] + [y[first - j - 1 : n - j - 1] for j in range(p)])
+        target = y[first:]
         coef, *_ = np.linalg.lstsq(x, target, rcond=None)
         resid = target - x @ coef
         s2 = max((resid ** 2).mean(), 1e-12)
@@ -162,8 +171,6 @@ def forecast_series(pdf: pd.DataFrame, method: str, periods: int, holidays: list
             pred, lo, hi, _ = simple_np(y, periods)
             model = "simple"
     except (ValueError, np.linalg.LinAlgError):
-        if method != "auto":
-            return pd.DataFrame(columns=["model", "kind", "date", "predicted", "lower", "upper"])
         pred, lo, hi, _ = simple_np(y, periods)
         model = "simple"
     dates = [last + dt.timedelta(days=int(i)) for i in range(1, periods + 1)]
@@ -179,27 +186,19 @@ def forecast(series: DataFrame, key: str, date: str, method: str = "auto", perio
     """Per-series forecasts of a gap-filled daily series table (``key``, ``date``, ``value``)."""
     hol: list[dt.date] = []
     if holidays is not None:
-        # A holiday calendar is a small lookup table; refuse anything that is not.
-        if holidays.limit(100_001).count() > 100_000:
-            raise ValueError("holiday calendar too large to pass to the series models")
-        hol = [r[0] for r in holidays.select(F.col("ds").cast("date")).distinct().collect()]
+        # At most one date for each day that the series and their forecasts cover.
+        first, last = series.agg(F.min(date), F.max(date)).first()
+        if first is not None:
+            day = F.col("ds").cast("date")
+            hol = [r[0] for r in holidays.where(day.between(first, last + dt.timedelta(days=periods))).select(day).distinct().collect()]
     key_type = dict(series.dtypes)[key]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Many series per call: the bucket holds whole series, each fitted on its own.
-        parts = []
-        for k, g in pdf.groupby(key, sort=False):
-            out = forecast_series(g.rename(columns={date: "date"})[["date", "value"]], method, periods, hol, with_fit)
-            out.insert(0, key, k)
-            parts.append(out)
-        if not parts:
-            return pd.DataFrame(columns=[key, "model", "kind", "date", "predicted", "lower", "upper"])
-        return pd.concat(parts, ignore_index=True)
-
-    n_buckets = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = series.select(key, date, F.col("value").cast("double").alias("value"), F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias("_b"))
-    # An explicit repartition keeps one task per bucket (AQE would merge the small
-    # shuffle partitions of this compute-heavy step into one).
-    return rows.repartition(n_buckets, "_b").groupBy("_b").applyInPandas(
-        lambda pdf: run(pdf.drop(columns=["_b"])) if "_b" in pdf else run(pdf), f"{key} {key_type}, {OUT_SCHEMA}"
-    )
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        out = forecast_series(group.rename(columns={date: "date"})[["date", "value"]], method, periods, hol, with_fit)
+        out.insert(0, key, group[key].iloc[0])
+        return out
+
+    # An explicit number of tasks: the fits take long for their few rows.
+    n = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = series.select(key, date, F.col("value").cast("double").alias("value")).repartition(n, key)
+    return rows.groupBy(key).applyInPandas(run, f"{key} {key_type}, {OUT_SCHEMA}")
