@@ -3,7 +3,7 @@ lookups on names (roles, synonyms)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwise.functions.text import U, nfc, strip_ws
@@ -33,10 +33,18 @@ def base_name(raw: Column, col_no: Column) -> Column:
 
 
 def unique_names(headers: DataFrame, sheet_keys: list[str], col_no: str = "col_no", name: str = "name") -> DataFrame:
-    """Suffix '_1', '_2', ... to a name already used by a smaller ``col_no`` of the same sheet."""
-    w = Window.partitionBy(*sheet_keys, name).orderBy(col_no)
-    k = F.row_number().over(w) - 1
-    return headers.withColumn(name, F.when(k == 0, F.col(name)).otherwise(F.concat(F.col(name), F.lit("_"), k.cast("string"))))
+    """Give each name that a smaller ``col_no`` of its sheet has taken the first free suffix
+    of '_1', '_2', ..., so that names are unique even where a header ends like a suffix."""
+    rest = [c for c in headers.columns if c not in sheet_keys]
+    sheets = headers.groupBy(*sheet_keys).agg(F.array_sort(F.collect_list(F.struct(F.col(col_no).alias("_at"), *rest))).alias("_cols"))
+
+    def free(used: Column, own: Column) -> Column:
+        others = F.transform(F.sequence(F.lit(1), F.size(used) + 1), lambda i: F.concat(own, F.lit("_"), i.cast("string")))
+        return F.when(~F.array_contains(used, own), own).otherwise(F.get(F.filter(others, lambda x: ~F.array_contains(used, x)), F.lit(0)))
+
+    names = F.aggregate("_cols", F.array().cast("array<string>"), lambda used, c: F.array_append(used, free(used, c[name])))
+    out = sheets.withColumn("_names", names).select(*sheet_keys, F.explode(F.arrays_zip("_cols", "_names")).alias("_x"))
+    return out.select(*[F.col(c) if c in sheet_keys else F.col("_x._names").alias(c) if c == name else F.col(f"_x._cols.{c}").alias(c) for c in headers.columns])
 
 
 # Role keywords, in rule order, with the semantic types each rule accepts (None = any).

@@ -291,6 +291,6 @@ def fill_missing(
     elif numeric == "zero":
         out = out.fillna(0, subset=nums)
     for c in texts:
-        value = (mode_value(out, c) if categorical == "mode" else None) or "Unknown"
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(value)))
+        value = mode_value(out, c) if categorical == "mode" else None
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit("Unknown" if value is None else value)))
     return out

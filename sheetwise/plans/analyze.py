@@ -107,15 +107,28 @@ def requests_of(spark: SparkSession, table_dir: str, lines: DataFrame) -> tuple[
     """(question -> request id, distinct requests with resolved metric and dimension)."""
     q = read_table(spark, table_dir, "questions").where((F.col("channel") == "analyze") & F.col("upload_id").isNotNull())
     tagged = q.select("question_id", "upload_id", tag(F.col("text")).alias("t")).select("question_id", "upload_id", "t.*")
+    # What the lines of each upload can answer with; a metric or dimension that a question
+    # names but its upload lacks gives way to the first that is there.
+    dims = ["product", "category", "region", "customer"]
     has = lines.groupBy("upload_id").agg(
-        F.count("revenue").alias("_nrev"), F.count("cost").alias("_ncost"), F.count("quantity").alias("_nqty"), F.max("date").alias("anchor")
+        F.count("revenue").alias("_revenue"), F.count("cost").alias("_cost"), F.count("quantity").alias("_quantity"), F.max("date").alias("anchor"),
+        *[F.count(d).alias(f"_{d}") for d in dims],
     )
     t = tagged.join(has, "upload_id")
-    auto = F.when(F.col("_nrev") > 0, "revenue").when(F.col("_ncost") > 0, "cost").otherwise("quantity")
-    metric = F.when(F.col("metric") == "auto", auto).otherwise(F.col("metric"))
-    dim_name = F.coalesce(F.try_element_at(F.col("dimensions"), F.lit(1)), F.lit("product"))
+    auto = F.when(F.col("_revenue") > 0, "revenue").when(F.col("_cost") > 0, "cost").otherwise("quantity")
+    asked = F.col("metric")
+    there = F.when(asked.isin("profit", "margin_pct"), (F.col("_revenue") > 0) & (F.col("_cost") > 0))
+    for m in ("revenue", "cost", "quantity"):
+        there = there.when(asked == m, F.col(f"_{m}") > 0)
+    metric = F.when(there, asked).otherwise(auto)
     dim_map = F.create_map(*[F.lit(x) for kv in DIMENSIONS.items() for x in kv])
-    dimension = F.coalesce(dim_map[dim_name], F.lit("product"))
+    named = F.coalesce(dim_map[F.coalesce(F.try_element_at(F.col("dimensions"), F.lit(1)), F.lit("product"))], F.lit("product"))
+    dimension = F.when(~named.isin(*dims), named)
+    for d in dims:
+        dimension = dimension.when((named == d) & (F.col(f"_{d}") > 0), d)
+    for d in dims:
+        dimension = dimension.when(F.col(f"_{d}") > 0, d)
+    dimension = dimension.otherwise("month")
     t = t.withColumn("metric", metric).withColumn("dimension", dimension)
     t = t.withColumn("req", F.xxhash64(*REQUEST))
     # Tagging runs Python once per question; the tagged table is materialised once

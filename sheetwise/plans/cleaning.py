@@ -214,7 +214,8 @@ def fill_mode(spark: SparkSession, table_dir: str) -> DataFrame:
     """Null category / person cells set to the column's most frequent value ('mode') or 'Unknown'."""
     cols = ["danh_muc", "nguoi_phu_trach"]
     df = read_table(spark, table_dir, "expense_rows").select(*KEY, *cols)
-    modes = {c: C.mode_value(df, c) or "Unknown" for c in cols}
+    found = {c: C.mode_value(df, c) for c in cols}
+    modes = {c: "Unknown" if m is None else m for c, m in found.items()}  # an empty text is a value
     mode_part = df.select(F.lit("mode").alias("strategy"), *KEY, *[F.coalesce(F.col(c), F.lit(modes[c])).alias(c) for c in cols])
     unknown_part = df.select(F.lit("unknown").alias("strategy"), *KEY, *[F.coalesce(F.col(c), F.lit("Unknown")).alias(c) for c in cols])
     return mode_part.unionByName(unknown_part)

@@ -257,17 +257,20 @@ from revenue_rows, b where khu_vuc is not null group by khu_vuc
 
 
 def correlation_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of numeric revenue columns (one pass)."""
+    """Pearson correlation of every ordered pair of numeric revenue columns; null where one is constant."""
     df = revenue(spark, table_dir)
-    cols = NUMERIC_COLS
+    means = df.agg(*[F.avg(c).alias(c) for c in NUMERIC_COLS]).first()
     aggs = []
-    for a in cols:
-        for b in cols:
-            if a == b:
-                val = F.when(F.stddev_pop(F.col(a).cast("double")) > 0, F.lit(1.0))
-            else:
-                val = F.corr(F.col(a).cast("double"), F.col(b).cast("double"))
-            aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), val.alias("corr")))
+    for a in NUMERIC_COLS:
+        for b in NUMERIC_COLS:
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            # Values less their column's mean keep the sums of squares exact enough.
+            x, y = (F.when(both, F.col(c).cast("double") - F.lit(means[c] or 0.0)) for c in (a, b))
+            n, sx, sy = F.count(x), F.sum(x), F.sum(y)
+            dx, dy = n * F.sum(x * x) - sx * sx, n * F.sum(y * y) - sy * sy
+            varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+            val = F.lit(1.0) if a == b else (n * F.sum(x * y) - sx * sy) / (F.sqrt(dx) * F.sqrt(dy))
+            aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.when(varies, val).alias("corr")))
     return df.agg(F.array(*aggs).alias("_m")).select(F.explode("_m").alias("_x")).select("_x.*")
 
 

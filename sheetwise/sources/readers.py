@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.operators.typing import type_text_columns
+
 # Candidate separators for delimited text, in preference order on ties.
 SEPARATORS = [",", ";", "\t", "|"]
 
@@ -37,24 +39,35 @@ def sniff_separator(spark: SparkSession, path: str, lines: int = 50) -> str:
     return SEPARATORS[best] if (counts[f"sum{best}"] or 0) > 0 else ","
 
 
+REJECTED = "_corrupt_record"
+
+
 def read_delimited(
-    spark: SparkSession,
-    path: str,
-    sep: str | None = None,
-    encoding: str = "UTF-8",
-    malformed: str = "DROPMALFORMED",
-    max_rows: int | None = None,
+    spark: SparkSession, path: str, sep: str | None = None, encoding: str = "UTF-8", max_rows: int | None = None, typed: bool = False
 ) -> DataFrame:
     """Delimited text with a header line; '.tsv' reads tab-separated, other names use
-    ``sep`` or the sniffed separator. ``malformed='PERMISSIVE'`` keeps bad lines with a
-    ``_corrupt_record`` column instead of dropping them."""
+    ``sep`` or the sniffed separator.
+
+    All lines are returned: the column ``_corrupt_record`` holds a line whole if it has
+    other fields than the header, and is null for all others (see ``split_rejected``).
+    Columns are text; ``typed`` turns those that hold numbers or dates into such.
+    """
     if sep is None:
         sep = "\t" if path.lower().endswith(".tsv") else sniff_separator(spark, path)
-    reader = spark.read.option("header", True).option("sep", sep).option("encoding", encoding).option("mode", malformed)
-    if malformed == "PERMISSIVE":
-        reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    df = reader.csv(path)
-    return df.limit(max_rows) if max_rows is not None else df
+    reader = spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+    schema = reader.csv(path).schema
+    first = schema.names[0]
+    df = reader.schema(schema.add(REJECTED, "string")).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", REJECTED).option("columnPruning", False).csv(path)
+    # Without pruning, every line is parsed whole whatever columns a query uses. Spark refuses
+    # queries on this column alone, so it takes no letters of another.
+    df = df.withColumn(REJECTED, F.concat(REJECTED, F.substring(F.coalesce(F.col(f"`{first}`"), F.lit("")), 1, 0)))
+    df = df.limit(max_rows) if max_rows is not None else df
+    return type_text_columns(df, skip=[REJECTED]) if typed else df
+
+
+def split_rejected(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of ``read_delimited`` that fit the header, and the text of those that don't."""
+    return df.where(F.col(REJECTED).isNull()).drop(REJECTED), df.where(F.col(REJECTED).isNotNull()).select(REJECTED)
 
 
 def preview(df: DataFrame, rows: int = 20) -> tuple[list[tuple[str, str]], DataFrame]:

@@ -41,12 +41,13 @@ def test_delimited_and_workbooks(spark, tmp_path):
     semi.write_text("Ngày;Doanh thu;Ghi chú\n2025-01-05;100;x\n2025-01-06;200;\n2025-01-07;300;y;extra\n", encoding="utf-8")
     df = R.read_delimited(spark, str(semi))
     rows = df.collect()
-    assert df.columns == ["Ngày", "Doanh thu", "Ghi chú"] and len(rows) in (2, 3) and rows[0]["Doanh thu"] == "100"
-    kept = R.read_delimited(spark, str(semi), malformed="PERMISSIVE").collect()
-    assert len(kept) == 3
+    assert df.columns == ["Ngày", "Doanh thu", "Ghi chú", "_corrupt_record"] and len(rows) == 3 and rows[0]["Doanh thu"] == "100"
+    good, rejected = R.split_rejected(df)
+    assert good.columns == ["Ngày", "Doanh thu", "Ghi chú"] and good.count() == 2
+    assert [r[0] for r in rejected.collect()] == ["2025-01-07;300;y;extra"]
     tsv = tmp_path / "b.tsv"
     tsv.write_text("a\tb\n1\t2\n", encoding="utf-8")
-    assert R.read_delimited(spark, str(tsv)).columns == ["a", "b"]
+    assert R.read_delimited(spark, str(tsv)).columns[:2] == ["a", "b"]
     _xlsx(str(tmp_path / "w.xlsx"))
     cells = {(r.sheet, r.row_no, r.col_no): r.value for r in R.read_workbook_cells(spark, str(tmp_path / "*.xlsx")).collect()}
     assert cells == {("Doanh thu", 0, 1): "Sản phẩm", ("Doanh thu", 0, 2): "Doanh thu", ("Doanh thu", 1, 1): "Cà phê",
@@ -81,3 +82,13 @@ def test_clean_fill_and_dispatch(spark):
     assert [tuple(x) for x in r] == [(1, "A", 1.0)]
     s = analyze(c, "unknown", "doanh_thu")
     assert "kind" in s.columns
+
+
+def test_typed_columns(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("ngay;tien;ten;trong\n05/01/2025;1.200.000 ₫;A1;\n6/1/2025;3,5;B2;\n7/1/2025;-40;3;\n8/1/2025;1,200,000;x;\nkhông;2.5;y;\n", encoding="utf-8")
+    df = R.read_delimited(spark, str(path), typed=True)
+    assert dict(df.dtypes) | {"_corrupt_record": ""} == {"ngay": "date", "tien": "double", "ten": "string", "trong": "string", "_corrupt_record": ""}
+    assert [r.tien for r in df.collect()] == [1200000.0, 3.5, -40.0, 1200000.0, 2.5]
+    assert [str(r.ngay) for r in df.collect()] == ["2025-01-05", "2025-01-06", "2025-01-07", "2025-01-08", "None"]
+    assert analyze(df, "ranking", "tien", "ten", top_n=1).first()[2] == 1200000.0
