@@ -4,15 +4,17 @@ A request is allowed iff fewer than ``limit`` earlier *accepted* requests of the
 client and endpoint lie in (ts - window, ts]; rejected requests do not count, so each
 decision depends on the previous ones and a sequence is decided in order.
 
-To spread one client's sequence over tasks, it is cut at empty clock hours (for a
-one-hour window): a request's window reaches back at most into the previous hour,
-so when that hour holds no request the decision cannot depend on anything earlier.
-The pieces are decided independently by a grouped pandas function.
+To spread one client's sequence over tasks, it is cut between clock hours (for a one-hour
+window). A request's window reaches back at most into the previous hour. If that hour and
+the one before hold no more requests than the limit, all requests of the previous hour
+were accepted whatever came earlier, so the next piece starts from them. Each task goes
+through its pieces in order and keeps only the accepted requests of one window.
 """
 
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -65,42 +67,37 @@ def quota(requests: DataFrame, limits: dict[str, int] | None = None, window_seco
     bucket_us = int(window_seconds) * 1_000_000
     lim = limited.withColumn("_us", F.unix_micros("ts")).withColumn("_hour", F.floor(F.col("_us") / bucket_us))
     hours = lim.groupBy(*key, "_hour").agg(F.count(F.lit(1)).alias("_n"))
-    prev = F.lag("_hour").over(Window.partitionBy(*key).orderBy("_hour"))
-    start = F.when(prev.isNull() | (prev < F.col("_hour") - 1), 1).otherwise(0)
-    seg = hours.withColumn("_start", start).withColumn(
-        "_seg", F.sum("_start").over(Window.partitionBy(*key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, 0))
-    ).select(*key, "_hour", "_seg")
-    work = lim.join(seg, [*key, "_hour"]).withColumn("_limit", lim_map[F.col("endpoint")])
+    order = Window.partitionBy(*key).orderBy("_hour")
+    back = lambda i: F.when(F.lag("_hour", i).over(order) >= F.col("_hour") - 2, F.lag("_n", i).over(order))
+    two = F.coalesce(back(1), F.lit(0)) + F.coalesce(back(2), F.lit(0))
+    seg = hours.withColumn("_start", (two <= lim_map[F.col("endpoint")]).cast("int")).withColumn(
+        "_seg", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    own = seg.select(*key, "_hour", "_seg", F.lit(False).alias("_known"))
+    before = seg.where("_start = 1").select(*key, (F.col("_hour") - 1).alias("_hour"), "_seg", F.lit(True).alias("_known"))
+    work = lim.join(own.union(before), [*key, "_hour"]).withColumn("_limit", lim_map[F.col("endpoint")])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One call decides many pieces: sort once, then reset the window at each piece.
-        pdf = pdf.sort_values(["client_key", "endpoint", "_seg", "_us", "request_id"], kind="stable")
-        us, ids, lims = pdf["_us"].to_numpy(), pdf["request_id"].to_numpy(), pdf["_limit"].to_numpy()
-        piece = (pdf[["client_key", "endpoint", "_seg"]] != pdf[["client_key", "endpoint", "_seg"]].shift()).any(axis=1).to_numpy()
-        allowed = np.zeros(len(pdf), dtype=bool)
-        remaining = np.zeros(len(pdf), dtype=np.int32)
-        acc = deque()
-        for i in range(len(pdf)):
-            if piece[i]:
-                acc.clear()
-            t = us[i]
-            while acc and acc[0] <= t - bucket_us:
-                acc.popleft()
-            ok = len(acc) < lims[i]
-            if ok:
-                acc.append(t)
-            allowed[i] = ok
-            remaining[i] = max(0, lims[i] - len(acc))
-        return pd.DataFrame({"request_id": ids, "allowed": allowed, "remaining": remaining})
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        piece, accepted = None, deque()
+        for part in parts:
+            ids, allowed, remaining = [], [], []
+            for rid, client, endpoint, seg, known, t, limit in part.itertuples(index=False, name=None):
+                if piece != (client, endpoint, seg):
+                    piece = (client, endpoint, seg)
+                    accepted.clear()
+                while accepted and accepted[0] <= t - bucket_us:
+                    accepted.popleft()
+                ok = known or len(accepted) < limit
+                if ok:
+                    accepted.append(t)
+                if not known:
+                    ids.append(rid)
+                    allowed.append(ok)
+                    remaining.append(max(0, limit - len(accepted)))
+            yield pd.DataFrame({"request_id": ids, "allowed": allowed, "remaining": remaining})
 
-    # Pieces are hashed into a bounded number of buckets: one pandas call per bucket.
-    n_buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    bucket = F.pmod(F.xxhash64(*key, "_seg"), F.lit(n_buckets))
-    decided = (
-        work.select("request_id", *key, "_seg", "_us", "_limit", bucket.alias("_b"))
-        .repartition(n_buckets, "_b")
-        .groupBy("_b")
-        .applyInPandas(run, RESULT_SCHEMA)
-    )
+    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    pieces = work.select("request_id", *key, "_seg", "_known", "_us", "_limit").repartition(n, *key, "_seg")
+    decided = pieces.sortWithinPartitions(*key, "_seg", "_us", "request_id").mapInPandas(run, RESULT_SCHEMA)
     out = limited.join(decided, "request_id").select("request_id", "client_key", "endpoint", "ts", "allowed", "remaining")
     return out.unionByName(free)
