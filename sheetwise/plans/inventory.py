@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.operators.stats import scalar_row
 from sheetwise.session import run_dir
+from sheetwise.functions.text import nfc, strip_ws
 from sheetwise.sources.tables import read_table
 
 
@@ -110,3 +111,48 @@ c as (select mat_hang, cogs, sum(cogs) over (order by cogs desc, mat_hang rows b
 select mat_hang, cogs::bigint as cogs, cum_share,
        case when rn = 1 or cum_share <= 0.7 then 'A' when cum_share <= 0.9 then 'B' else 'C' end as class from c
 """
+
+
+def _item(name: str) -> Column:
+    """Item name apart from case, surrounding white space and Unicode form."""
+    return F.lower(strip_ws(nfc(F.col(name))))
+
+
+def latest_stock(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest stock line of each item (``item``); lines without a date count as oldest."""
+    order = F.struct(F.col("ngay_cap_nhat_cuoi").alias("stock_date"), "upload_id", "row_no", F.col("gia_von").alias("unit_cost"), F.col("gia_ban").alias("list_price"), F.col("ton_cuoi_ky").alias("stock"))
+    lines = read_table(spark, table_dir, "inventory_rows").where("mat_hang is not null").withColumn("item", _item("mat_hang"))
+    return lines.groupBy("item").agg(F.max(order).alias("s")).select("item", "s.unit_cost", "s.list_price", "s.stock", "s.stock_date")
+
+
+def sales_stock_link(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every revenue line with the cost, price and stock of its item from the stock sheets."""
+    sales = read_table(spark, table_dir, "revenue_rows").select("upload_id", "row_no", "san_pham", "doanh_thu", "so_luong")
+    # Spellings are unified once for each different name, not for each line.
+    names = sales.select("san_pham").where("san_pham is not null").distinct().withColumn("item", _item("san_pham"))
+    known = names.join(latest_stock(spark, table_dir), "item").drop("item").withColumn("matched", F.lit(True))
+    out = sales.join(known, "san_pham", "left")
+    margin = F.col("doanh_thu") - F.col("so_luong") * F.col("unit_cost")
+    return out.select("upload_id", "row_no", F.coalesce("matched", F.lit(False)).alias("matched"), "unit_cost", "list_price", "stock", "stock_date", margin.alias("stock_margin"))
+
+
+SALES_STOCK_LINK_SQL = """
+with s as (select lower(trim(nfc_normalize(mat_hang), e' \\t\\n\\r')) as item, gia_von, gia_ban, ton_cuoi_ky, ngay_cap_nhat_cuoi,
+             row_number() over (partition by lower(trim(nfc_normalize(mat_hang), e' \\t\\n\\r')) order by ngay_cap_nhat_cuoi desc nulls last, upload_id desc, row_no desc) as k
+           from inventory_rows where mat_hang is not null)
+select upload_id, row_no, s.item is not null as matched, gia_von as unit_cost, gia_ban as list_price, ton_cuoi_ky as stock,
+       ngay_cap_nhat_cuoi as stock_date, doanh_thu - so_luong * gia_von as stock_margin
+from revenue_rows left join s on s.k = 1 and s.item = lower(trim(nfc_normalize(san_pham), e' \\t\\n\\r'))
+"""
+
+
+def stock_cover_report(spark: SparkSession, table_dir: str, days: int = 90) -> DataFrame:
+    """How many days the stock of each item lasts at the rate of its last 90 days of sales."""
+    sales = read_table(spark, table_dir, "revenue_rows").where("san_pham is not null")
+    last = read_table(spark, table_dir, "revenue_rows").agg(F.max("ngay")).first()[0]
+    recent = F.col("ngay") > F.date_sub(F.lit(last).cast("date"), days)
+    sold = sales.groupBy("san_pham").agg(F.sum(F.when(recent, F.col("so_luong"))).alias("sold"), F.max("ngay").alias("last_sale"))
+    sold = sold.withColumn("item", _item("san_pham")).groupBy("item").agg(F.sum("sold").alias("sold"), F.max("last_sale").alias("last_sale"))
+    out = sold.join(latest_stock(spark, table_dir).select("item", "stock"), "item", "full").withColumn("sold", F.coalesce("sold", F.lit(0)))
+    cover = F.when(F.col("sold") > 0, F.col("stock") / (F.col("sold") / F.lit(float(days))))
+    return out.select("item", "stock", "sold", cover.alias("days_cover"), "last_sale")

@@ -459,3 +459,31 @@ union all select 'don_gia', sum(don_gia)::double, avg(don_gia) from revenue_rows
 union all select 'doanh_thu', sum(doanh_thu)::double, avg(doanh_thu) from revenue_rows
 union all select 'chi_phi', sum(chi_phi)::double, avg(chi_phi) from revenue_rows
 """
+
+
+def profit_loss_statement(spark: SparkSession, table_dir: str, start: str = "2024-11-15", end: str = "2025-03-10") -> DataFrame:
+    """Profit and loss per calendar month for a range of days, both included, from revenue
+    and expense sheets together; months without lines are 0."""
+    day = F.col("ngay").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    part = lambda table, **sums: read_table(spark, table_dir, table).where(day).groupBy(F.trunc("ngay", "month").alias("month")).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in sums.items()]
+    )
+    first, last = F.trunc(F.lit(start).cast("date"), "month"), F.lit(end).cast("date")
+    months = spark.range(1).where(F.lit(start) <= F.lit(end)).select(F.explode(F.sequence(first, F.greatest(first, last), F.expr("interval 1 month"))).alias("month"))
+    out = months.join(part("revenue_rows", revenue="doanh_thu", cost_of_goods="chi_phi"), "month", "left").join(part("expense_rows", expenses="so_tien"), "month", "left")
+    out = out.fillna(0).withColumn("gross_profit", F.col("revenue") - F.col("cost_of_goods")).withColumn("net_profit", F.col("gross_profit") - F.col("expenses"))
+    margin = F.try_divide(F.col("net_profit") * 100.0, F.col("revenue"))
+    return out.select("month", "revenue", "cost_of_goods", "gross_profit", "expenses", "net_profit", margin.alias("net_margin_pct"))
+
+
+PROFIT_LOSS_STATEMENT_SQL = """
+with m as (select unnest(generate_series(date '2024-11-01', date '2025-03-01', interval 1 month))::date as month),
+r as (select date_trunc('month', ngay)::date as month, coalesce(sum(doanh_thu), 0)::bigint as revenue, coalesce(sum(chi_phi), 0)::bigint as cost_of_goods
+      from revenue_rows where ngay between date '2024-11-15' and date '2025-03-10' group by 1),
+e as (select date_trunc('month', ngay)::date as month, coalesce(sum(so_tien), 0)::bigint as expenses
+      from expense_rows where ngay between date '2024-11-15' and date '2025-03-10' group by 1),
+t as (select month, coalesce(revenue, 0) as revenue, coalesce(cost_of_goods, 0) as cost_of_goods, coalesce(expenses, 0) as expenses
+      from m left join r using (month) left join e using (month))
+select month, revenue, cost_of_goods, revenue - cost_of_goods as gross_profit, expenses, revenue - cost_of_goods - expenses as net_profit,
+       case when revenue <> 0 then (revenue - cost_of_goods - expenses) * 100.0::double / revenue end as net_margin_pct from t
+"""

@@ -287,3 +287,42 @@ def ets_arima_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
 def forecast_auto(spark: SparkSession, table_dir: str) -> DataFrame:
     """Forecast per product with the method routed by series length, with fallbacks."""
     return _model_forecast(spark, table_dir, "auto")
+
+
+# Periods ahead, and how many of the last ones a forecast follows, for weeks and months.
+PERIODS = {"W": (13, 26), "M": (3, 12)}
+
+
+def weekly_monthly_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Weekly and monthly revenue per product about 90 days ahead, with its history.
+
+    The forecast continues the straight line through the last half year of weeks or year of
+    months; series of fewer than 4 periods continue at their mean. The 80 % interval follows
+    from how far the periods lie from the line.
+    """
+    lines = read_table(spark, table_dir, "revenue_rows").where("san_pham is not null and ngay is not null and doanh_thu is not null")
+    epoch = F.lit("1970-01-05").cast("date")  # a Monday
+    number = {"W": F.floor(F.datediff("ngay", epoch) / 7), "M": F.year("ngay") * 12 + F.month("ngay") - 1}
+    date = {"W": F.date_add(epoch, (F.col("p") * 7 + 6).cast("int")), "M": F.last_day(F.make_date(F.floor(F.col("p") / 12).cast("int"), (F.col("p") % 12 + 1).cast("int"), F.lit(1)))}
+    parts = []
+    for freq, (ahead, recent) in PERIODS.items():
+        sums = lines.groupBy(KEY, number[freq].cast("long").alias("p")).agg(F.sum("doanh_thu").alias("actual"))
+        every = sums.groupBy(KEY).agg(F.min("p").alias("a"), F.max("p").alias("end")).withColumn("p", F.explode(F.sequence("a", "end")))
+        history = every.join(sums, [KEY, "p"], "left").withColumn("actual", F.coalesce("actual", F.lit(0)))
+        x, y = (F.col("p") - F.col("end")).cast("double"), F.col("actual").cast("double")
+        fit = history.where(F.col("p") > F.col("end") - recent).groupBy(KEY, "end").agg(
+            F.count(y).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.regr_sxx(y, x).alias("sxx"), F.regr_sxy(y, x).alias("sxy"), F.regr_syy(y, x).alias("syy")
+        )
+        slope = F.when(F.col("n") >= 4, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
+        spread = F.sqrt(F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0)) / F.greatest(F.col("n") - 2, F.lit(1)))
+        coming = fit.withColumn("slope", slope).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(ahead)))).withColumn("p", F.col("end") + F.col("h"))
+        predicted = F.col("my") + F.col("slope") * (F.col("h") - F.col("mx"))
+        width = 1.2816 * spread * F.sqrt(1 + F.col("h") / F.col("n"))
+        none = F.lit(None).cast("double")
+        for rows, kind, actual, values in (
+            (history, "history", F.col("actual").cast("bigint"), [none, none, none]),
+            (coming, "forecast", F.lit(None).cast("bigint"), [predicted, predicted - width, predicted + width]),
+        ):
+            named = [v.alias(n) for v, n in zip(values, ("predicted", "lower", "upper"))]
+            parts.append(rows.select(F.lit(freq).alias("freq"), KEY, date[freq].alias("date"), F.lit(kind).alias("kind"), actual.alias("actual"), *named))
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
