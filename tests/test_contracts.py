@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from sheetwise.functions.formatting import display_number
 from sheetwise.functions.naming import unique_names
 from sheetwise.plans.cleaning import fill_mode
+from sheetwise.plans.inventory import stock_cover_report
 from sheetwise.plans.narrative import narrative_lines, recommendations
 from sheetwise.plans.revenue import correlation_matrix
 from sheetwise.plans.segments import cluster_profile_labels
+from sheetwise.plans.series import weekly_monthly_forecast
 
 LINE = "upload_id long, row_no long, ngay date, san_pham string, danh_muc string, khu_vuc string, khach_hang string, so_luong long, don_gia long, doanh_thu long, chi_phi long"
 
@@ -57,3 +59,26 @@ def test_narratives_and_labels(spark, tmp_path):
     assert f"{advice['profitability'].fact}" in advice["profitability"].recommendation
     labels = [r.label for r in cluster_profile_labels(spark, str(tmp_path), 2).collect()]
     assert len(set(labels)) == 2 and any("more" in x for x in labels) and any("less" in x for x in labels)
+
+
+def test_weekly_and_monthly_forecasts(spark, tmp_path):
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(days=i)
+    line = lambda i, name, value: (1, i, day(i), name, None, None, None, 1, 1, value, 0)
+    rows = [line(7 * w, "steady", 700) for w in range(40)] + [line(7 * w, "rising", 100 * (w + 1)) for w in range(40)] + [line(3, "once", 50)]
+    spark.createDataFrame(rows, LINE).write.parquet(f"{tmp_path}/revenue_rows.parquet")
+    got = weekly_monthly_forecast(spark, str(tmp_path)).where("kind = 'forecast'").toPandas()
+    assert got.groupby(["freq", "san_pham"]).size().to_dict() == {(f, p): n for f, n in (("W", 13), ("M", 3)) for p in ("steady", "rising", "once")}
+    assert (got.lower <= got.predicted).all() and (got.predicted <= got.upper).all()
+    week = got[got.freq == "W"].sort_values("date")
+    assert all(abs(v - 700) < 1e-6 for v in week[week.san_pham == "steady"].predicted)
+    assert all(abs(v - 100 * (41 + i)) < 1e-6 for i, v in enumerate(week[week.san_pham == "rising"].predicted))
+    assert all(d.weekday() == 6 for d in week.date)
+
+
+def test_stock_cover_lists_items_of_either_table(spark, tmp_path):
+    rows = [(1, 1, dt.date(2025, 5, 1), " TRÀ ", None, None, None, 30, 1, 1, 1), (1, 2, dt.date(2024, 5, 1), "Trà", None, None, None, 500, 1, 1, 1), (1, 3, None, "Bánh", None, None, None, 5, 1, 1, 1)]
+    spark.createDataFrame(rows, LINE).write.parquet(f"{tmp_path}/revenue_rows.parquet")
+    stock = [(1, 1, "trà", 10, 1, 2, None), (1, 2, "Trà", 60, 1, 2, dt.date(2025, 1, 1)), (1, 3, "Kẹo", 7, 1, 2, None)]
+    spark.createDataFrame(stock, "upload_id long, row_no long, mat_hang string, ton_cuoi_ky long, gia_von long, gia_ban long, ngay_cap_nhat_cuoi date").write.parquet(f"{tmp_path}/inventory_rows.parquet")
+    got = {r["item"]: (r.stock, r.sold, r.days_cover) for r in stock_cover_report(spark, str(tmp_path)).collect()}
+    assert got == {"trà": (60, 30, 180.0), "bánh": (None, 0, None), "kẹo": (7, 0, None)}
