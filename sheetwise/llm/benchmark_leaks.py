@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm import words
-from sheetwise.session import cut_lineage
 from sheetwise.sources.tables import read_table
 
 SEED_WORDS = 4

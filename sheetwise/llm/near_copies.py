@@ -1,12 +1,12 @@
 """Near copies among documents, by weighted minwise signatures made from hashed darts.
 
 A document is the weighted set of its five-word runs. A run weighs 1, or as often as it
-occurs where repeats shall count. The similarity of two documents is the sum of the smaller weights over the sum
-of the larger ones. For the signature, every unit of weight of every run is a strip on
-which hashed darts land, each with a rank and a coordinate; the earliest dart of each
-coordinate is the signature (DartMinHash). Two documents agree in a coordinate with a
-probability equal to their similarity, whatever their lengths, and the work follows the
-length of the text plus the size of the signature.
+occurs where repeats shall count. The similarity of two documents is the sum of the
+smaller weights over the sum of the larger ones. For the signature, every unit of weight of
+every run is a strip on which hashed darts land, each with a rank and a coordinate; the
+earliest dart of each coordinate is the signature (DartMinHash). Two documents agree in a
+coordinate with a probability equal to their similarity, whatever their lengths, and the
+work follows the length of the text plus the size of the signature.
 
 Documents that agree in all coordinates of a band share a bucket and are candidates. By
 the exact similarity, all members of a bucket are first compared with its best connected
@@ -167,7 +167,7 @@ def _link(firsts: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     entries = cut_lineage(entries.join(shared, "bucket"))
     degree = entries.groupBy("id").agg(F.sum("n").alias("degree"))
-    texts = cut_lineage(rows.join(degree.select("id"), "id", "left_semi").dropDuplicates(["id"]))
+    texts = cut_lineage(rows.join(degree.select("id"), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
 
     # A text that others were copied from shares more buckets than they share with each
     # other, so the member with most company is the one to compare a bucket with.
@@ -201,8 +201,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Documents with a similarity of ``threshold`` or more are linked, and so are equal
     texts; ``group_id`` is the smallest id reachable by links, and ``kept`` is true for
     that id alone. A null text, or one of white space only, links with nothing. Rows that
-    repeat an id are one document, linked by each of its texts. Rows without an id are
-    left out. Other columns of ``docs`` are not used.
+    repeat an id are one document: any of its texts may equal another's, and the smallest
+    is compared for near copies. Rows without an id are left out. Other columns of
+    ``docs`` are not used.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     prints = cut_lineage(rows.mapInPandas(_fingerprints, "id long, print binary, bands array<long>"))
