@@ -190,7 +190,8 @@ PERIODS = ("last_month", "last_3_months", "last_6_months", "last_year", "ytd", "
 
 
 def period_bounds(period: str, anchor, start=None, end=None):
-    """Half-open [start, end) dates of a named period anchored at ``anchor`` (a date)."""
+    """Half-open [start, end) dates of a named period anchored at ``anchor`` (a date).
+    'custom' takes the days ``start`` to ``end``, both included; null leaves a side open."""
     import datetime as dt
 
     def month_start(d, back):
@@ -214,7 +215,7 @@ def period_bounds(period: str, anchor, start=None, end=None):
     if period == "all_time":
         return None, None
     if period == "custom":
-        return start, end
+        return start, end + dt.timedelta(days=1) if end else None
     raise ValueError(f"unknown period {period!r}")
 
 
@@ -229,13 +230,14 @@ def in_period(date_col: str, period: str, anchor, start=None, end=None) -> Colum
     return p
 
 
-def time_filter(df: DataFrame, date_col: str, period: str, as_of=None) -> DataFrame:
-    """Rows whose date lies in the named period; the anchor defaults to the latest date."""
+def time_filter(df: DataFrame, date_col: str, period: str, as_of=None, start=None, end=None) -> DataFrame:
+    """Rows whose date lies in the named period; the anchor defaults to the latest date.
+    The period 'custom' takes the days ``start`` to ``end``, both included."""
     if as_of is None:
         as_of = scalar_row(df, F.max(date_col))[0]
     if as_of is None:
         return df.limit(0)
-    return df.where(in_period(date_col, period, as_of))
+    return df.where(in_period(date_col, period, as_of, start, end))
 
 
 def snake_names(names: Sequence[str]) -> list[str]:

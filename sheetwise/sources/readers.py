@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -87,10 +88,34 @@ def _col_index(ref: str) -> int:
     return n
 
 
+# Numbers of the built-in formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(45, 48)}
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Cell styles of a workbook that show numbers as dates."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    # Letters of dates outside quoted text, colours and escaped letters.
+    plain = lambda code: re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code).lower()
+    own = {int(f.get("numFmtId")) for f in root.iterfind("m:numFmts/m:numFmt", _NS) if re.search("[dmyh]", plain(f.get("formatCode", "")))}
+    formats = [int(x.get("numFmtId", 0)) for x in root.iterfind("m:cellXfs/m:xf", _NS)]
+    return {i for i, n in enumerate(formats) if n in _DATE_FORMATS | own}
+
+
+def _day(number: str) -> str:
+    """ISO date of a workbook's day number, with the time if it has one."""
+    moment = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(float(number) * 86_400))
+    return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(" ")
+
+
 def workbook_cells(content: bytes) -> list[tuple[str, int, int, str | None]]:
     """(sheet, row_no, col_no, value) of every cell of an .xlsx workbook; row 0 is the
-    first line (the header), values are the shown text of strings and numbers."""
+    first line (the header), values are the text of strings and numbers; numbers shown as
+    dates are ISO dates."""
     z = zipfile.ZipFile(io.BytesIO(content))
+    dates = _date_styles(z)
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
         for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
@@ -114,6 +139,8 @@ def workbook_cells(content: bytes) -> list[tuple[str, int, int, str | None]]:
                     val = "".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t"))
                 else:
                     val = v.text if v is not None else None
+                    if val and t in (None, "n") and int(c.get("s", 0)) in dates:
+                        val = _day(val)
                 out.append((sh.get("name"), r, _col_index(c.get("r")), val))
     return out
 

@@ -26,7 +26,9 @@ def _xlsx(path):
         "xl/worksheets/sheet1.xml": "<worksheet xmlns='http://schemas.openxmlformats.org/spreadsheetml/2006/main'><sheetData>"
         "<row r='1'><c r='A1' t='s'><v>0</v></c><c r='B1' t='s'><v>1</v></c></row>"
         "<row r='2'><c r='A2' t='s'><v>2</v></c><c r='B2'><v>1200000</v></c></row>"
-        "<row r='3'><c r='B3'><v>5</v></c></row></sheetData></worksheet>",
+        "<row r='3'><c r='B3'><v>5</v></c><c r='C3' s='1'><v>45662</v></c><c r='D3' s='2'><v>45662.5</v></c><c r='E3' s='3'><v>45662</v></c></row></sheetData></worksheet>",
+        "xl/styles.xml": "<styleSheet xmlns='http://schemas.openxmlformats.org/spreadsheetml/2006/main'><numFmts><numFmt numFmtId='164' formatCode='dd/mm/yyyy hh:mm'/>"
+        "<numFmt numFmtId='165' formatCode='0.0 &quot;days&quot;'/></numFmts><cellXfs><xf numFmtId='0'/><xf numFmtId='14'/><xf numFmtId='164'/><xf numFmtId='165'/></cellXfs></styleSheet>",
     }
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
@@ -51,7 +53,8 @@ def test_delimited_and_workbooks(spark, tmp_path):
     _xlsx(str(tmp_path / "w.xlsx"))
     cells = {(r.sheet, r.row_no, r.col_no): r.value for r in R.read_workbook_cells(spark, str(tmp_path / "*.xlsx")).collect()}
     assert cells == {("Doanh thu", 0, 1): "Sản phẩm", ("Doanh thu", 0, 2): "Doanh thu", ("Doanh thu", 1, 1): "Cà phê",
-                     ("Doanh thu", 1, 2): "1200000", ("Doanh thu", 2, 2): "5"}
+                     ("Doanh thu", 1, 2): "1200000", ("Doanh thu", 2, 2): "5", ("Doanh thu", 2, 3): "2025-01-05",
+                     ("Doanh thu", 2, 4): "2025-01-05 12:00:00", ("Doanh thu", 2, 5): "45662"}
 
 
 def test_feeds_and_records(spark, tmp_path):
@@ -92,3 +95,15 @@ def test_typed_columns(spark, tmp_path):
     assert [r.tien for r in df.collect()] == [1200000.0, 3.5, -40.0, 1200000.0, 2.5]
     assert [str(r.ngay) for r in df.collect()] == ["2025-01-05", "2025-01-06", "2025-01-07", "2025-01-08", "None"]
     assert analyze(df, "ranking", "tien", "ten", top_n=1).first()[2] == 1200000.0
+
+
+def test_segments_and_custom_periods(spark):
+    import datetime as dt
+
+    rows = [(f"c{i}", dt.date(2025, 1, 1 + d), 1000.0 if i < 3 else 10.0 + i % 2) for i in range(12) for d in range(4)]
+    df = spark.createDataFrame(rows, "customer string, day date, amount double")
+    got = analyze(df, "segmentation", "amount", "customer").collect()
+    assert sum(r["size"] for r in got) == 12 and 3 in {r["size"] for r in got} and max(r["total"] for r in got) == 4000.0
+    part = analyze(df, "ranking", "amount", "customer", date="day", top_n=1, time_filter_name="custom", start=dt.date(2025, 1, 2), end=dt.date(2025, 1, 3))
+    assert part.first()[2] == 2000.0
+    assert analyze(df.where("customer = 'c0'"), "segmentation", "amount", "customer").first()["size"] == 1
