@@ -376,16 +376,9 @@ def upload_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def encoding_detect(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Text encoding to read each upload with: its declared encoding normalised to the
-    supported set, else UTF-8 (see ``sheetwise.sources.files.file_encodings`` for
-    detection from the landed bytes)."""
-    from sheetwise.sources.files import normalise_encoding
-
-    up = read_table(spark, table_dir, "uploads")
-    enc = normalise_encoding(F.col("declared_encoding"))
-    return up.select(
-        "upload_id",
-        "declared_encoding",
-        F.coalesce(enc, F.lit("utf-8")).alias("encoding"),
-        F.when(enc.isNotNull(), F.lit("declared")).otherwise(F.lit("default")).alias("source"),
-    )
+    """Text encoding of each landed text file, detected from its first 50 kB."""
+    from sheetwise.sources.files import encoding_of
+
+    files = read_table(spark, table_dir, "landed_files")
+    text = files.where(F.lower("file_name").rlike(r"\.(csv|tsv|txt)$"))
+    return text.select("file_id", "file_name", encoding_of(F.col("content")).alias("encoding"))

@@ -26,6 +26,11 @@ ENCODING_ALIASES = {
 
 SAMPLE_BYTES = 50 * 1024
 
+# Tone marks and the letters ă, đ, ơ, ư and their capitals in the Vietnamese code page; the
+# western one has letters there that French and English hardly use.
+WESTERN_BYTES = frozenset("éèëçûîïœäöüßñÉÈÇ".encode("cp1252"))
+VIETNAMESE_BYTES = frozenset("\u0300\u0309\u0303\u0301\u0323ăđơưĂĐƠƯ₫".encode("cp1258"))
+
 
 def normalise_encoding(c: Column) -> Column:
     """Supported encoding name for a declared spelling, or null when unsupported."""
@@ -35,8 +40,8 @@ def normalise_encoding(c: Column) -> Column:
 
 
 def sniff_encoding(head: bytes | None) -> str:
-    """Encoding of a file from its first bytes: byte-order marks, then strict UTF-8,
-    then the Vietnamese Windows code page."""
+    """Encoding of a file from its first bytes: byte-order marks, then strict UTF-8, then
+    the Windows code page whose letters fit."""
     if head is None:
         return "utf-8"
     if head.startswith(b"\xef\xbb\xbf"):
@@ -55,7 +60,9 @@ def sniff_encoding(head: bytes | None) -> str:
         # A multi-byte character cut by the sample end is still UTF-8.
         if e.start >= len(head) - 3 and e.reason.startswith("unexpected end"):
             return "utf-8"
-    return "cp1258"
+    high = [b for b in head if b >= 0x80]
+    share = lambda letters: sum(b in letters for b in high) / len(high)
+    return "cp1252" if share(VIETNAMESE_BYTES) < 0.1 and share(WESTERN_BYTES) >= 0.3 else "cp1258"
 
 
 @F.pandas_udf(StringType())
@@ -68,8 +75,12 @@ def file_inventory(spark: SparkSession, path_glob: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path_glob).select("path", "length", "modificationTime")
 
 
+def encoding_of(content: Column) -> Column:
+    """Encoding of each file's ``content`` from its first 50 kB."""
+    return _sniff(F.substring(content, 1, SAMPLE_BYTES))
+
+
 def file_encodings(spark: SparkSession, path_glob: str) -> DataFrame:
     """(path, encoding) for every file matching ``path_glob`` from its first 50 kB."""
     files = spark.read.format("binaryFile").load(path_glob)
-    head = F.substring(F.col("content"), 1, SAMPLE_BYTES)
-    return files.select("path", _sniff(head).alias("encoding"))
+    return files.select("path", encoding_of(F.col("content")).alias("encoding"))
