@@ -105,20 +105,20 @@ class TokenFile:
 
 def _write(folder: str, tokenizer, end_id: int):
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = tokens.load(tokenizer.value)
+        encoder, known = tokens.load(tokenizer.value), tokens.known_words(tokenizer.value)
         bits = max(int(encoder.get_vocab_size() - 1).bit_length(), 1)
         shard = TaskContext.get().partitionId()
         path = f"{folder}/ids-{shard:06d}-{uuid.uuid4().hex[:8]}.bin"
         store, inner = _store(path)
         store.create_dir(os.path.dirname(inner), recursive=True)
-        blocks, docs, known, begins, n = [], [], [], [], 0
+        blocks, docs, named, begins, n = [], [], [], [], 0
         with store.open_output_stream(inner) as out:
             out.write(MAGIC)
             rest, size = [], 0
             for part in parts:
                 docs += part["doc_id"].fillna(0).astype("int64").tolist()
-                known += part["doc_id"].notna().astype("int64").tolist()
-                for ids in tokens.encode(encoder, part["text"].tolist()):
+                named += part["doc_id"].notna().astype("int64").tolist()
+                for ids in tokens.encode(encoder, part["text"].tolist(), known):
                     begins.append(n)
                     n += len(ids) + 1
                     rest += [ids, np.array([end_id], np.uint32)]
@@ -134,7 +134,7 @@ def _write(folder: str, tokenizer, end_id: int):
                 blocks.append(out.tell())
                 out.write(pack(np.concatenate(rest), bits))
             at = out.tell()
-            out.write(np.array([*blocks, *docs, *known, *begins, bits, BLOCK_IDS, n, len(blocks), len(docs), at], "<i8").tobytes())
+            out.write(np.array([*blocks, *docs, *named, *begins, bits, BLOCK_IDS, n, len(blocks), len(docs), at], "<i8").tobytes())
         yield pd.DataFrame({"shard": [shard], "path": [path], "documents": [len(docs)], "ids": [n]})
 
     return write

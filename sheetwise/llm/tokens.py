@@ -19,6 +19,11 @@ PIECE = 1 << 16
 # tokenizers begin a new token there whatever comes before, so the parts on its two sides
 # have the same tokens as the whole.
 _CUT = re.compile(r"(?<=\S)[ \n](?=\S)")
+_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_LOOSE_SPACE = re.compile(r"^ | $| \s|\s ")
+
+# Words remembered by a process, and the letters of the longest; together some 100 MB.
+KNOWN_WORDS, WORD_CHARS = 1 << 19, 40
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -51,27 +56,55 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[at:]
 
 
-def encode(tokenizer, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-    """Ids of each text; a null text has none."""
-    held, parts, size = [], [], 0
-
-    def flush():
-        encoded = iter(tokenizer.encode_batch_fast(parts, add_special_tokens=False))
-        for n in held:
-            ids = [np.array(next(encoded).ids, np.uint32) for _ in range(n)]
-            yield ids[0] if n == 1 else np.concatenate(ids)
-
-    for text in texts:
-        own = list(pieces(text or ""))
-        if held and size + len(text or "") > 4 * PIECE:
-            yield from flush()
-            held, parts, size = [], [], 0
-        if len(own) > 4:  # a very long text by itself, a piece at a time
-            yield from flush()
-            held, parts, size = [], [], 0
-            yield np.concatenate([np.array(tokenizer.encode(p, add_special_tokens=False).ids, np.uint32) for p in own])
-            continue
-        held.append(len(own))
-        parts += own
-        size += len(text or "")
-    yield from flush()
+@functools.lru_cache(maxsize=2)
+def known_words(text: str) -> dict[str, bytes]:
+    """Ids of words met so far by this process with the tokenizer described by ``text``."""
+    return {}
+
+
+def _encode_all(tokenizer, parts: Sequence[str]) -> Iterator[bytes]:
+    """Ids of each part as little-endian 32-bit integers, a few parts at a time."""
+    for i in range(0, len(parts), 4096):
+        for part in tokenizer.encode_batch_fast(parts[i : i + 4096], add_special_tokens=False):
+            yield np.array(part.ids, "<u4").tobytes()
+
+
+def _long(tokenizer, text: str) -> bytes:
+    if not text:
+        return b""
+    return b"".join(np.array(tokenizer.encode(p, add_special_tokens=False).ids, "<u4").tobytes() for p in pieces(text))
+
+
+def _words(text: str) -> list[str]:
+    """Parts of ``text`` between single spaces; the first is empty if the text begins with one."""
+    spaced = text[:1] == " " and text[1:2].strip() != ""
+    text = text[1:] if spaced else text
+    parts = _SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+    return ["", *parts] if spaced else parts
+
+
+def encode(tokenizer, texts: Sequence[str | None], known: dict[str, bytes]) -> Iterator[np.ndarray]:
+    """Ids of each text; a null text has none.
+
+    Texts are cut at single spaces, where a new token begins, and every different word with
+    the space before it is encoded once and then remembered in ``known``.
+    """
+    at = 0
+    while at < len(texts):
+        split, size = [], 0
+        while at < len(texts) and size < 16 * PIECE:
+            text = texts[at] or ""
+            split.append(_words(text))
+            size += len(text)
+            at += 1
+        new = {w for parts in split for w in parts[1:]}.difference(known)
+        short = [w for w in new if len(w) <= WORD_CHARS]
+        long = [w for w in new if len(w) > WORD_CHARS]
+        # Once enough words are remembered, and for long ones, only these texts use them.
+        passing = long + short[max(KNOWN_WORDS - len(known), 0) :]
+        known.update(zip(short, _encode_all(tokenizer, [" " + w for w in short])))
+        known.update((w, _long(tokenizer, " " + w)) for w in long)
+        for parts in split:
+            yield np.frombuffer(_long(tokenizer, parts[0]) + b"".join(map(known.__getitem__, parts[1:])), "<u4")
+        for w in passing:
+            del known[w]
