@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sheetwise.llm import tokens
+from sheetwise.llm.words import groups
 
 LEAF_CHARS = 512
 TREE = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
@@ -63,13 +64,10 @@ class TokenTree:
             node //= 2
 
 
-def _count(tokenizer, parts: list[str]) -> list[int]:
-    return [len(e) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-
-def edit(tokenizer, text: str, tree: TokenTree, at: int, removed: int, added: str) -> tuple[str, int]:
+def edit(tokenizer, text: str, tree: TokenTree, at: int, removed: int, added: str, known: dict[str, bytes]) -> tuple[str, int]:
     """Replace ``removed`` letters from ``at`` by ``added``. Updates ``tree``; returns the new
-    text and how many letters were encoded again. Places beyond the end mean the end."""
+    text and how many letters were encoded again. Places beyond the end mean the end. ``known`` remembers the
+    ids of words."""
     at = min(max(at, 0), len(text))
     removed = min(max(removed, 0), len(text) - at)
     # A cut holds as long as the letters on its two sides and its space stay.
@@ -79,7 +77,7 @@ def edit(tokenizer, text: str, tree: TokenTree, at: int, removed: int, added: st
     new = text[start:at] + added + text[at + removed : end]
     parts = list(tokens.pieces(new, LEAF_CHARS))
     room = last - first + 1
-    sizes, counts = [len(p) for p in parts], _count(tokenizer, parts)
+    sizes, counts = [len(p) for p in parts], [len(ids) for ids in tokens.encode(tokenizer, parts, known)]
     if len(parts) > room:  # the last piece takes what has no place of its own
         sizes[room - 1 :], counts[room - 1 :] = [sum(sizes[room - 1 :])], [sum(counts[room - 1 :])]
     for i in range(room):
@@ -104,13 +102,13 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     shared = tokens.share(docs.sparkSession, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.load(shared.value)
+        encoder, known = tokens.load(shared.value), tokens.known_words(shared.value)
         for batch in batches:
-            trees = []
-            for text in batch.column("text").to_pylist():
-                parts = list(tokens.pieces(text or "", LEAF_CHARS))
-                counts = [n for i in range(0, len(parts), 512) for n in _count(encoder, parts[i : i + 512])]
-                trees.append(TokenTree.over([len(p) for p in parts], counts))
+            trees, texts = [], batch.column("text").to_pylist()
+            for lo, hi in groups(texts):
+                cut = [list(tokens.pieces(text or "", LEAF_CHARS)) for text in texts[lo:hi]]
+                counts = map(len, tokens.encode(encoder, [p for parts in cut for p in parts], known))
+                trees += [TokenTree.over([len(p) for p in parts], [next(counts) for _ in parts]) for parts in cut]
             yield _with(batch, _columns(trees))
 
     return docs.mapInArrow(count, _schema(docs, n_tokens="long", token_tree=_TREE_SQL))
@@ -132,7 +130,7 @@ def apply_edits(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     shared = tokens.share(docs.sparkSession, tokenizer)
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.load(shared.value)
+        encoder, known = tokens.load(shared.value), tokens.known_words(shared.value)
         for batch in batches:
             texts, trees, again = batch.column("text").to_pylist(), [], []
             for i, (tree, edits) in enumerate(zip(batch.column("token_tree"), batch.column("edits").to_pylist())):
@@ -140,7 +138,7 @@ def apply_edits(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 done = 0
                 for e in edits or []:
                     if e is not None:
-                        texts[i], n = edit(encoder, texts[i] or "", tree, e["at"] or 0, e["removed"] or 0, e["added"] or "")
+                        texts[i], n = edit(encoder, texts[i] or "", tree, e["at"] or 0, e["removed"] or 0, e["added"] or "", known)
                         done += n
                 trees.append(tree)
                 again.append(done)

@@ -16,6 +16,7 @@ def test_edits_equal_whole_encoding():
     count = lambda text: len(encoder.encode(text, add_special_tokens=False).ids)
     pick = random.Random(4)
     some = lambda n: "".join(pick.choice(BITS) for _ in range(n))
+    known = {}
     for _ in range(60):
         text = some(pick.randint(0, 1500))
         parts = list(tokens.pieces(text, LEAF_CHARS))
@@ -23,7 +24,7 @@ def test_edits_equal_whole_encoding():
         for _ in range(10):
             at, removed, added = pick.randint(0, len(text) + 2), pick.choice([0, 1, 3, 50, 900]), some(pick.choice([0, 1, 2, 300]))
             want = text[:at] + added + text[at + removed :]
-            text, _ = edit(encoder, text, tree, at, removed, added)
+            text, _ = edit(encoder, text, tree, at, removed, added, known)
             assert text == want and (tree.chars[1], tree.tokens[1]) == (len(text), count(text))
 
 
