@@ -22,8 +22,8 @@ _CUT = re.compile(r"(?<=\S)[ \n](?=\S)")
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LOOSE_SPACE = re.compile(r"^ | $| \s|\s ")
 
-# Words remembered by a process, and the letters of the longest; together some 100 MB.
-KNOWN_WORDS, WORD_CHARS = 1 << 19, 40
+# Words remembered by a process, and the letters of the longest; together some 200 MB.
+KNOWN_WORDS, WORD_CHARS = 1 << 20, 40
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -92,7 +92,7 @@ def encode(tokenizer, texts: Sequence[str | None], known: dict[str, bytes]) -> I
     at = 0
     while at < len(texts):
         split, size = [], 0
-        while at < len(texts) and size < 16 * PIECE:
+        while at < len(texts) and size < 64 * PIECE:
             text = texts[at] or ""
             split.append(_words(text))
             size += len(text)
