@@ -1,10 +1,11 @@
 """Find passages of benchmark items in documents, also when they were edited.
 
-Runs of a few words that an item shares with a document are seeds. Phrases that many
-documents have by chance say nothing, so each item is looked up by its rare seeds. The
-document's surroundings of such a seed are then aligned with the whole item word by word
-(Smith-Waterman: matches score, differences and gaps cost), which follows a copy through
-replaced, added and dropped words.
+A passage counts by its alignment with the whole item word by word (Smith-Waterman: matches
+score, differences and gaps cost), which follows a copy through replaced, added and dropped
+words. Every difference or gap parts two runs of equal words, and a run has one word pair
+less than words: a passage that scores s shares at least s - 1 word pairs with its item.
+So only stretches with that many pairs are aligned, and no passage is missed, however many
+documents have it.
 
 The items are handled in blocks of a bounded number of seeds, each sent to every executor;
 the documents never move.
@@ -23,15 +24,17 @@ from pyspark.sql import functions as F
 from sheetwise.llm import words
 from sheetwise.sources.tables import read_table
 
-SEED_WORDS = 4
+SEED_WORDS = 2
 # Seeds of one block of items; a block takes some 40 bytes for each.
 BLOCK_SEEDS = 1 << 20
+# Places of seeds in items that are looked at together; they take some 60 bytes each.
+PLACES = 1 << 21
 # A passage counts from this share of the item's best possible score.
 LEAKED = 0.4
+# Fewer words than this are a common phrase: no passage scores less, and an item that is
+# shorter is found only where it is the whole text.
+LEAST_WORDS = 4
 MATCH, DIFFERENT, GAP = 1.0, -1.0, -1.0
-# A seed is rare if at most this share of documents has it, or at most so many times as
-# many as have the typical seed of its item.
-RARE, COMMON = 1e-3, 4
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
@@ -71,51 +74,62 @@ class Block:
     def __init__(self, ids: list, texts: list[str]):
         self.ids = ids
         self.hashes, self.bounds = words.word_hashes(texts)
-        self.seeds, self.owner, self.place = _seeds(self.hashes, self.bounds)
+        self.seeds, self.owner, _ = _seeds(self.hashes, self.bounds)
         order = np.argsort(self.seeds, kind="stable")
-        self.seeds, self.owner, self.place = self.seeds[order], self.owner[order], self.place[order]
-        self.known = np.unique(self.seeds) if len(self.seeds) else self.seeds
-
-    def keep_rare(self, seen: pd.Series, documents: int) -> None:
-        """Drop phrases that many documents have by chance. A seed of an item that has leaked
-        often is common too, but no more so than the item's other seeds."""
-        count = seen.reindex(self.seeds.view(np.int64), fill_value=0).to_numpy()
-        typical = pd.Series(count).groupby(self.owner).transform("median").to_numpy()
-        rare = count <= np.maximum(RARE * documents, COMMON * typical)
-        self.seeds, self.owner, self.place = self.seeds[rare], self.owner[rare], self.place[rare]
+        self.seeds, self.owner = self.seeds[order], self.owner[order]
         self.known = np.unique(self.seeds)
 
-    def hits(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Seeds found in texts: hash, text and first word."""
-        runs, owner, place = _seeds(hashes, bounds)
+    def stretches(self, hashes: np.ndarray, bounds: np.ndarray, needed: np.ndarray) -> pd.DataFrame:
+        """Text, item and word at which a stretch begins that has enough of the item's seeds
+        for the score ``needed``, within twice the item's length."""
+        runs, text, place = _seeds(hashes, bounds)
         at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
         found = self.known[at] == runs
-        return runs[found], owner[found], place[found]
+        runs, word = runs[found], (bounds[text] + place)[found]
+        lo, hi = np.searchsorted(self.seeds, runs, "left"), np.searchsorted(self.seeds, runs, "right")
+        upto = np.cumsum(hi - lo)
+        reach, seeds = 2 * np.diff(self.bounds), np.maximum(needed - 1, 1).astype(np.int64)
+        apart = len(hashes) + int(reach.max()) + 1
+        out, first = [np.empty(0, np.int64)], 0
+        while first < len(runs):
+            # Some of the seeds, and those that a stretch from the last of them reaches.
+            end = max(int(np.searchsorted(upto, (upto[first - 1] if first else 0) + PLACES)), first + 1)
+            stop = int(np.searchsorted(word, word[end - 1] + reach.max(), "right"))
+            n = (hi - lo)[first:stop]
+            seed = np.arange(n.sum()) + np.repeat(lo[first:stop] - (np.cumsum(n) - n), n)
+            places = np.unique(self.owner[seed] * apart + np.repeat(word[first:stop], n))
+            item = places // apart
+            ahead = np.arange(len(places)) + seeds[item] - 1
+            last = places[np.minimum(ahead, len(places) - 1)]
+            enough = (ahead < len(places)) & (last - places <= reach[item]) & (places % apart <= word[end - 1])
+            out.append(places[enough])
+            first = end
+        item, word = np.divmod(np.concatenate(out), apart)
+        text = np.searchsorted(bounds, word, "right") - 1
+        return pd.DataFrame({"text": text, "item": item, "begin": word - bounds[text]})
 
     def leaks(self, texts: list[str | None], least: float) -> Iterator[tuple[int, int, float, int, int]]:
         """Text, item, score, first and last word of the best passage of each leaked item."""
         hashes, bounds = words.word_hashes(texts)
-        runs, text, place = self.hits(hashes, bounds)
-        lo, hi = np.searchsorted(self.seeds, runs, "left"), np.searchsorted(self.seeds, runs, "right")
-        hit = np.repeat(np.arange(len(runs)), hi - lo)
-        seed = np.arange(len(hit)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[hit]
-        # Where the item would begin in the text if nothing had been added or dropped.
-        found = pd.DataFrame({"text": text[hit], "item": self.owner[seed], "begin": place[hit] - self.place[seed]})
-        for (i, item), begins in found.groupby(["text", "item"])["begin"]:
+        size = np.diff(self.bounds)
+        needed = np.maximum(np.ceil(least * size - 1e-9), np.minimum(size, LEAST_WORDS))
+        for (i, item), begins in self.stretches(hashes, bounds, needed).groupby(["text", "item"])["begin"]:
             own = self.hashes[self.bounds[item] : self.bounds[item + 1]]
             whole = hashes[bounds[i] : bounds[i + 1]]
+            if len(own) < LEAST_WORDS and len(whole) != len(own):
+                continue
             best = (0.0, 0, -1)
             end = None
-            for begin in np.unique(begins.to_numpy()):
+            # A passage that scores is less than twice as long as its item.
+            for begin in np.sort(begins.to_numpy()):
                 if end is not None and begin + 2 * len(own) <= end:
                     continue  # lies in the stretch just aligned
-                start = max(begin - len(own), 0)
-                end = begin + 3 * len(own)
+                start = max(begin - 2 * len(own), 0)
+                end = begin + 6 * len(own)
                 score, first, last = align(own, whole[start:end])
                 best = max(best, (score, start + first, start + last))
-            score = best[0] / (MATCH * len(own))
-            if score >= least:
-                yield int(i), int(item), score, best[1], best[2]
+            if best[0] >= needed[item]:
+                yield int(i), int(item), best[0] / (MATCH * len(own)), best[1], best[2]
 
 
 def _blocks(items: DataFrame) -> Iterator[Block]:
@@ -132,33 +146,13 @@ def _blocks(items: DataFrame) -> Iterator[Block]:
         yield Block(ids, texts)
 
 
-def _with_rare_seeds(docs: DataFrame, block: Block) -> Block:
-    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, rows = np.zeros(len(block.known), np.int64), 0
-        for part in parts:
-            texts = part["text"].tolist()
-            rows += len(texts)
-            for lo, hi in words.groups(texts):
-                runs, owner, _ = block.hits(*words.word_hashes(texts[lo:hi]))
-                at = np.searchsorted(block.known, runs)
-                pairs = np.sort(owner * len(block.known) + at)
-                total += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % len(block.known), minlength=len(block.known))
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": np.append(block.known.view(np.int64)[seen], 0), "n": np.append(total[seen], 0), "rows": np.append(np.zeros(len(seen), np.int64), rows)})
-
-    seen = docs.select("text").mapInPandas(count, "seed long, n long, rows long").groupBy("seed").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).toPandas()
-    block.keep_rare(seen.set_index("seed")["n"], int(seen["rows"].sum()))
-    return block
-
-
-def _find(docs: DataFrame, blocks: list[Block], least: float):
-    """Function from texts to (text, block, item, score, first, last)."""
+def _find(block: Block, least: float):
+    """Function from texts to (text, item, score, first, last)."""
 
     def find(texts: list[str | None]) -> Iterator[tuple]:
         for lo, hi in words.groups(texts):
-            for b in blocks:
-                for i, item, *rest in b.leaks(texts[lo:hi], least):
-                    yield lo + i, b.ids[item], *rest
+            for i, item, *rest in block.leaks(texts[lo:hi], least):
+                yield lo + i, block.ids[item], *rest
 
     return find
 
@@ -177,7 +171,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, least: float = LEAKED) ->
     for block in _blocks(items):
         if not len(block.known):
             continue
-        find = _find(docs, [_with_rare_seeds(docs, block)], least)
+        find = _find(block, least)
 
         def search(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -197,7 +191,7 @@ def drop_leaked(docs: DataFrame, items: DataFrame, least: float = LEAKED) -> Dat
     for block in _blocks(items):
         if not len(block.known):
             continue
-        find = _find(docs, [_with_rare_seeds(docs, block)], least)
+        find = _find(block, least)
 
         def clean(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -2,7 +2,8 @@
 
 import random
 
-from sheetwise.llm.benchmark_leaks import align, drop_leaked, leaked_passages
+from sheetwise.llm import benchmark_leaks
+from sheetwise.llm.benchmark_leaks import Block, align, drop_leaked, leaked_passages
 from sheetwise.llm.words import word_hashes
 
 
@@ -44,6 +45,31 @@ def test_edited_copies_are_found(spark):
     assert {r.doc_id % 10 for r in drop_leaked(docs, items).collect()} == {2, 3}
 
 
+def test_partial_copies_are_found_however_many_there_are(spark):
+    pick = random.Random(11)
+    text = lambda n: [f"w{pick.randint(0, 3000)}" for _ in range(n)]
+    half, spread = text(40), text(40)
+    thinned = [w if i % 4 else "other" for i, w in enumerate(spread)]
+    items = spark.createDataFrame([(1, " ".join(half)), (2, " ".join(spread))], "item_id long, text string")
+    for copies, others in ((1, 20), (60, 1500)):
+        docs = [(i, text(60) + half[:18] + text(60)) for i in range(copies)] + [(10_000 + i, text(60) + thinned + text(60)) for i in range(copies)]
+        docs += [(20_000 + i, text(100)) for i in range(others)]
+        docs = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+        found = {(r.doc_id, r.item_id) for r in leaked_passages(docs, items).collect()}
+        assert found == {(i, 1) for i in range(copies)} | {(10_000 + i, 2) for i in range(copies)}
+        assert drop_leaked(docs, items).count() == others
+
+
+def test_every_passage_that_scores_is_found(monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "PLACES", 50)
+    pick = random.Random(13)
+    text = lambda n: [pick.choice("abcdefghijkl") for _ in range(n)]
+    items, docs = [text(pick.randint(4, 14)) for _ in range(12)], [text(pick.randint(0, 60)) for _ in range(60)]
+    found = {(i, item): score for i, item, score, *_ in Block(list(range(12)), [" ".join(x) for x in items]).leaks([" ".join(x) for x in docs], 0.4)}
+    best = {(i, k): score_by_table(item, doc) for i, doc in enumerate(docs) for k, item in enumerate(items)}
+    assert found == {(i, k): s / len(items[k]) for (i, k), s in best.items() if s >= max(0.4 * len(items[k]), 4)}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "a text without an id"), (3, "a text without an id"), (None, "word")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in leaked_passages(odd_docs, items).collect()}
