@@ -6,8 +6,9 @@ long, so the first 1, 2, 4, ... lines of every suffix get equal names exactly wh
 equal. From these blocks each suffix gets the name of its shortest beginning that is long
 enough to count as a repeat. Suffixes that share it form an interval of the corpus' suffix
 array with a common prefix of at least that length; the first one keeps its lines and the
-others lose them. As the intervals of a long repeat overlap, whole repeated runs go, from
-their first line to their last.
+others lose them. The short lines that end a repeated run begin none that is long enough, so
+the same is done from the other side, with the shortest run that ends at each line. Together
+these cover every repeated run from its first line to its last.
 
 The doubling works on one document's lines at a time and stops at the length that decides;
 only the names are shuffled, and counted where they are before that.
@@ -69,6 +70,19 @@ def _beginnings(lines: Column, run_chars: int) -> Column:
     return _let(F.transform(lines, lambda line: F.struct(*_name(line), (F.length(line) + 1).alias("chars"))), lambda first: double([first]))
 
 
+def _runs(lines: Column, run_chars: int) -> Column:
+    """The shortest runs of ``run_chars`` letters from each line and up to each line, each
+    run once."""
+
+    def both(ahead: Column) -> Column:
+        back = F.transform(F.filter(_beginnings(F.reverse(lines), run_chars), lambda run: run.isNotNull()), lambda run: F.struct(
+            (F.size(ahead) - run["line"] - run["lines"]).alias("line"), run["lines"].alias("lines"), *_name(F.lit("back"), run["a"], run["b"])
+        ))
+        return F.concat(F.filter(ahead, lambda run: run.isNotNull()), F.filter(back, lambda run: F.get(ahead, run["line"])["lines"] < run["lines"]))
+
+    return _let(_beginnings(lines, run_chars), both)
+
+
 def drop_repeated_lines(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``) with ``text`` less the runs of lines that
     stood earlier, and two more columns: ``removed_lines``, their numbers from 0, and
@@ -80,7 +94,7 @@ def drop_repeated_lines(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFram
     empty text. A null text stays null and has no lines. Other columns are passed through.
     """
     texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), F.split("text", "\n").alias("_lines")).where("_lines is not null")
-    runs = texts.select("_id", "_hash", F.explode(_beginnings(F.col("_lines"), run_chars)).alias("run")).where("run is not null").select("_id", "_hash", "run.*")
+    runs = texts.select("_id", "_hash", F.explode(_runs(F.col("_lines"), run_chars)).alias("run")).select("_id", "_hash", "run.*")
     place = F.struct("_id", "_hash", "line")
     shared = runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("a", "b", "first")
     later = runs.join(shared, ["a", "b"]).where(place != F.col("first"))

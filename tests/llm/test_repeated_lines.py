@@ -16,7 +16,6 @@ def by_loop(docs: list[tuple[int, str]]) -> dict[int, str]:
                     if run in seen:
                         gone.update(range(i, end))
                     seen.add(run)
-                    break
         out[doc] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return out
 
@@ -37,6 +36,13 @@ def test_passage_of_several_lines_goes_from_later_documents(spark):
     assert got[2].text == "another" and got[2].removed_lines == [1, 2, 3, 4, 5] and got[2].n_lines == 6
 
 
+def test_short_lines_at_the_end_of_a_repeated_run_go_too(spark):
+    run = "\n".join(["a line that is long enough to be a repeat by itself", "Contact", "Imprint"])
+    docs = [(1, f"{run}\nown end"), (2, f"another\n{run}\nother end"), (3, "Imprint\nContact")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: "another\nother end", 3: docs[2][1]}
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = drop_repeated_lines(odd_docs)
     rows = got.collect()
