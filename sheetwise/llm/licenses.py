@@ -4,7 +4,8 @@ Stretches of a document that use the words of licenses are candidates. A candida
 compressed alone and once with each known wording as a raw dictionary: the wording that
 saves the most bytes is the one that the candidate shares most text with, whatever was
 reflowed or left out. Starting with the best, the wordings are then compared with the
-candidate word by word, and one is confirmed if nearly all its words stand there in order.
+candidate word by word, one copy at a time, and a copy is confirmed if nearly all the
+wording's words stand there in order.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ import functools
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetwise.llm.benchmark_leaks import align
 from sheetwise.llm.license_texts import TEMPLATES
 from sheetwise.sources.tables import read_table
 
@@ -74,14 +77,8 @@ def savings(block: str) -> list[tuple[float, int]]:
     return sorted(((alone - len(c.compress(data)), i) for i, c in enumerate(with_template)), key=lambda s: (-s[0], -len(TEMPLATES[s[1]][1]), s[1]))
 
 
-def _confirm(found: list[str], wanted: list[str]) -> tuple[int, int, list[str]] | None:
+def _confirm(found: list[str], wanted: list[str], allowed: int) -> tuple[int, int, list[str]] | None:
     """Where the words ``wanted`` stand in ``found``, first and end, and the differences."""
-    allowed = int(DIFFERENT * len(wanted))
-    if allowed == 0:
-        for i, word in enumerate(found):
-            if word == wanted[0] and found[i : i + len(wanted)] == wanted:
-                return i, i + len(wanted), []
-        return None
     match = difflib.SequenceMatcher(None, found, wanted, autojunk=False)
     same = [b for b in match.get_matching_blocks() if b.size > 1]
     if sum(b.size for b in same) < len(wanted) - allowed:
@@ -93,6 +90,42 @@ def _confirm(found: list[str], wanted: list[str]) -> tuple[int, int, list[str]]
     return (first, end, changed) if more <= 2 * allowed else None
 
 
+def _copy_near(found: list[str], wanted: list[str], allowed: int) -> tuple[int, int, list[str]] | None:
+    """The same for the best copy in ``found``, whatever parts of others stand beside it."""
+    code = {word: i for i, word in enumerate(wanted)}
+    _, first, last = align(np.array([code[w] for w in wanted]), np.array([code.get(w, -1) for w in found]))
+    # Changes near its ends may have cut the copy short: add as many words as are missing.
+    same = difflib.SequenceMatcher(None, found[first : last + 1], wanted, autojunk=False).get_matching_blocks()
+    before, after = same[0].b, len(wanted) - same[-2].b - same[-2].size if len(same) > 1 else 0
+    for start, end in ((max(first - before, 0), last + 1 + after), (first, last + 1)):
+        if (hit := _confirm(found[start:end], wanted, allowed)) is not None:
+            return start + hit[0], start + hit[1], hit[2]
+    return None
+
+
+def _copies(found: list[str], wanted: list[str]) -> Iterator[tuple[int, int, list[str]]]:
+    """Each copy of the words ``wanted`` in ``found``: first and end, and the differences.
+    Words that are blanked out in between aren't found again."""
+    allowed = int(DIFFERENT * len(wanted))
+    # A copy of so few differences has a run of this many words without any.
+    run = -(-(len(wanted) - 2 * allowed) // (2 * allowed + 1))
+    places: dict[tuple[str, ...], list[int]] = {}
+    for i in range(len(wanted) - run + 1):
+        places.setdefault(tuple(wanted[i : i + run]), []).append(i)
+    tried = set()
+    for i in range(len(found) - run + 1):
+        for place in places.get(tuple(found[i : i + run]), ()):
+            if allowed == 0:
+                yield i, i + run, []
+            elif i - place not in tried:
+                tried.add(i - place)
+                start = max(i - place - 2 * allowed, 0)
+                hit = _copy_near(found[start : i - place + len(wanted) + 2 * allowed], wanted, allowed)
+                if hit is not None:
+                    yield start + hit[0], start + hit[1], hit[2]
+                    break
+
+
 def find_licenses(text: str | None) -> Iterator[tuple[str, int, int, int, list[str]]]:
     """License, first letter, end, bytes saved and differences in wording of each notice."""
     for start, end in candidates(text or ""):
@@ -103,8 +136,7 @@ def find_licenses(text: str | None) -> Iterator[tuple[str, int, int, int, list[s
             if saved <= 0:
                 break
             # What was found is blanked out, so that a wording isn't found in a longer one.
-            while (hit := _confirm(found, _template_words()[i])) is not None:
-                first, last, differences = hit
+            for first, last, differences in _copies(found, _template_words()[i]):
                 yield TEMPLATES[i][0], start + places[first][0], start + places[last - 1][1], saved, differences
                 found[first:last] = [""] * (last - first)
 

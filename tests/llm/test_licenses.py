@@ -21,6 +21,16 @@ def test_changed_wording_is_named():
     assert found[0] == "MIT" and found[4] == ["free of charge > at no cost"]
 
 
+def test_copies_with_different_changes_side_by_side():
+    mit = next(t for _, t in TEMPLATES if len(t) > 500)
+    one = mit.replace("free of charge", "at no cost").replace("substantial", "major")
+    other = mit.replace("without restriction", "with no limits").replace("persons to whom", "people who get")
+    for between in ("\n", "\n\nPortions of this product come from another project:\n\n"):
+        found = list(find_licenses(BEFORE + one + between + other + between + mit + AFTER))
+        assert [f[0] for f in found] == ["MIT"] * 3 and [len(f[4]) for f in found] == [2, 2, 0]
+        assert all(a[2] <= b[1] for a, b in zip(found, found[1:]))
+
+
 def test_near_misses():
     assert [f[0] for f in find_licenses("Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0.")] == ["CC-BY-NC-4.0", "CC-BY-4.0"]
     assert not list(find_licenses("Her license to drive was not released under the circumstances. All rights are reserved for others."))
