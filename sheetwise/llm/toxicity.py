@@ -29,9 +29,8 @@ WINDOW = 5
 SLOTS = 1 << 20
 # Weight of the prior, in documents, and what a word without evidence costs a passage.
 PRIOR, LOSS = 10.0, 0.25
-# Evidence has at least these log-odds and lies so many standard errors clear of chance:
-# among a million windows, less would often be chance.
-LEAST_ODDS, CLEAR = 2.0, 6.0
+# Evidence has at least these log-odds, and at most this share of it is expected to be chance.
+LEAST_ODDS, FALSE_SHARE = 2.0, 0.01
 REJECT = 0.3
 FOLDS, HELD_OUT = 4, 2
 
@@ -126,8 +125,13 @@ def _evidence(seen: np.ndarray, docs: np.ndarray) -> np.ndarray:
     prior = PRIOR * (both + 0.01) / max(docs.sum(), 1)
     clean, toxic = np.log((seen + prior) / (docs[:, None] + PRIOR))
     expected = both * (docs[:, None] / max(docs.sum(), 1))
-    surprise = 2 * (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
-    return np.where((toxic - clean > LEAST_ODDS) & (surprise > CLEAR**2), toxic - clean, 0)
+    surprise = (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
+    # Chernoff's bound on the chance of so many toxic documents, which holds for few as well.
+    chance = np.where(seen[1] > expected[1], np.exp(-surprise), 1.0)
+    # The false discovery rate over all windows seen (Benjamini and Hochberg).
+    ranked = np.sort(chance[both > 0])
+    below = ranked[ranked <= FALSE_SHARE * np.arange(1, len(ranked) + 1) / max(len(ranked), 1)]
+    return np.where((toxic - clean > LEAST_ODDS) & (chance <= below.max(initial=0.0)) & (both > 0), toxic - clean, 0)
 
 
 def _fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -49,6 +49,17 @@ def test_toxicity_on_held_out_documents(spark):
         assert [w[:8] for w in text[r.doc_id][p.first_word : p.last_word + 1]] == ["vileword"] * 3
 
 
+def test_rare_toxic_windows_are_evidence():
+    draw = np.random.default_rng(2)
+    docs = np.array([500.0, 70.0])
+    seen = np.zeros((2, toxicity.SLOTS))
+    both = draw.integers(1, 60, 9000)
+    seen[1, :9000] = draw.binomial(both, docs[1] / docs.sum())  # windows that say nothing
+    seen[0, :9000] = both - seen[1, :9000]
+    seen[1, 9000] = 8
+    assert np.flatnonzero(toxicity._evidence(seen, docs)).tolist() == [9000]
+
+
 def test_quality_on_held_out_documents(spark):
     docs, labels = made_up(spark, junk, column="quality", good=1)
     held = {r[0] for r in docs.where(fold("doc_id", 5) == 0).collect()}
