@@ -96,6 +96,33 @@ def _schema(docs: DataFrame, **more: str) -> str:
     return ", ".join(f"`{n}` {kind}" for n, kind in held.items())
 
 
+def _trees(encoder, texts: list[str | None], known: dict[str, bytes]) -> Iterator[TokenTree]:
+    for lo, hi in groups(texts):
+        cut = [list(tokens.pieces(text or "", LEAF_CHARS)) for text in texts[lo:hi]]
+        counts = map(len, tokens.encode(encoder, [p for parts in cut for p in parts], known))
+        for parts in cut:
+            yield TokenTree.over([len(p) for p in parts], [next(counts) for _ in parts])
+
+
+def _columns(trees: list[TokenTree]) -> dict[str, pa.Array]:
+    ends = np.cumsum([0] + [len(t.chars) for t in trees]).astype(np.int32)
+    sums = [pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *(getattr(t, k) for t in trees)]).astype(np.int32)) for k in ("chars", "tokens")]
+    return {"n_tokens": pa.array([int(t.tokens[1]) for t in trees], pa.int64()), "token_tree": pa.StructArray.from_arrays(sums, fields=list(TREE))}
+
+
+def _edit_all(encoder, texts: list[str | None], trees: list[TokenTree], edits: list, known: dict[str, bytes]) -> list[int]:
+    """Apply each text's edits to it and its tree; returns how many letters were encoded again."""
+    again = []
+    for i, changes in enumerate(edits):
+        done = 0
+        for e in changes or []:
+            if e is not None:
+                texts[i], n = edit(encoder, texts[i] or "", trees[i], e["at"] or 0, e["removed"] or 0, e["added"] or "", known)
+                done += n
+        again.append(done)
+    return again
+
+
 def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``docs`` (with ``text``) and two more columns, ``n_tokens`` and ``token_tree``, which
     replace columns of these names. A null text has no tokens and a tree of one piece."""
@@ -104,21 +131,11 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = tokens.load(shared.value), tokens.known_words(shared.value)
         for batch in batches:
-            trees, texts = [], batch.column("text").to_pylist()
-            for lo, hi in groups(texts):
-                cut = [list(tokens.pieces(text or "", LEAF_CHARS)) for text in texts[lo:hi]]
-                counts = map(len, tokens.encode(encoder, [p for parts in cut for p in parts], known))
-                trees += [TokenTree.over([len(p) for p in parts], [next(counts) for _ in parts]) for parts in cut]
-            yield _with(batch, _columns(trees))
+            yield _with(batch, _columns(list(_trees(encoder, batch.column("text").to_pylist(), known))))
 
     return docs.mapInArrow(count, _schema(docs, n_tokens="long", token_tree=_TREE_SQL))
 
 
-def _columns(trees: list[TokenTree]) -> dict[str, pa.Array]:
-    kept = [{"chars": t.chars.tolist(), "tokens": t.tokens.tolist()} for t in trees]
-    return {"n_tokens": pa.array([int(t.tokens[1]) for t in trees], pa.int64()), "token_tree": pa.array(kept, TREE)}
-
-
 def apply_edits(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Apply the column ``edits`` to ``text`` and bring ``n_tokens`` and ``token_tree`` up to date.
 
@@ -126,23 +143,23 @@ def apply_edits(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     the text that the ones before have left. A null array, edit or text to add changes
     nothing or adds nothing, and a null text is edited like an empty one. One more column,
     ``encoded_chars``, says how many letters were encoded again.
+
+    Documents without a ``token_tree`` column are counted first, in the same pass, and also
+    get ``tokens_before``, their tokens before the edits.
     """
-    shared = tokens.share(docs.sparkSession, tokenizer)
+    shared, counted = tokens.share(docs.sparkSession, tokenizer), "token_tree" in docs.columns
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = tokens.load(shared.value), tokens.known_words(shared.value)
         for batch in batches:
-            texts, trees, again = batch.column("text").to_pylist(), [], []
-            for i, (tree, edits) in enumerate(zip(batch.column("token_tree"), batch.column("edits").to_pylist())):
-                tree = TokenTree(*(np.array(tree[k].values.to_numpy(), np.int64) for k in ("chars", "tokens")))
-                done = 0
-                for e in edits or []:
-                    if e is not None:
-                        texts[i], n = edit(encoder, texts[i] or "", tree, e["at"] or 0, e["removed"] or 0, e["added"] or "", known)
-                        done += n
-                trees.append(tree)
-                again.append(done)
-            columns = {"text": pa.array(texts, batch.schema.field("text").type), **_columns(trees), "encoded_chars": pa.array(again, pa.int64())}
-            yield _with(batch, columns)
-
-    return docs.mapInArrow(change, _schema(docs, encoded_chars="long"))
+            texts, more = batch.column("text").to_pylist(), {}
+            if counted:
+                trees = [TokenTree(*(np.array(tree[k].values.to_numpy(), np.int64) for k in ("chars", "tokens"))) for tree in batch.column("token_tree")]
+            else:
+                trees = list(_trees(encoder, texts, known))
+                more["tokens_before"] = pa.array([int(t.tokens[1]) for t in trees], pa.int64())
+            again = _edit_all(encoder, texts, trees, batch.column("edits").to_pylist(), known)
+            yield _with(batch, {"text": pa.array(texts, batch.schema.field("text").type), **_columns(trees), **more, "encoded_chars": pa.array(again, pa.int64())})
+
+    more = {} if counted else {"tokens_before": "long"}
+    return docs.mapInArrow(change, _schema(docs, n_tokens="long", token_tree=_TREE_SQL, **more, encoded_chars="long"))

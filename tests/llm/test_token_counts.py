@@ -43,3 +43,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == 10 and set(odd_docs.columns) < set(done.columns)
     assert all(r.n_tokens == len(encoder.encode(r.text or "", add_special_tokens=False).ids) for r in rows)
     assert count_tokens(no_docs).count() == 0
+
+
+def test_counting_and_editing_in_one_pass(odd_docs):
+    change = F.expr("array(named_struct('at', 3, 'removed', 2, 'added', 'new words'))")
+    docs = odd_docs.withColumn("edits", change)
+    counted = count_tokens(docs)
+    names = ["doc_id", "text", "n_tokens", "encoded_chars", "token_tree"]
+    one, two = apply_edits(docs), apply_edits(counted)
+    assert sorted(map(str, one.select(names).collect())) == sorted(map(str, two.select(names).collect()))
+    assert sorted(r[0] for r in one.select("tokens_before").collect()) == sorted(r[0] for r in counted.select("n_tokens").collect())

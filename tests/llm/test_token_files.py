@@ -1,6 +1,7 @@
 """Packed token files: exact round trip, random access, order of documents."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -45,3 +46,13 @@ def test_round_trip(spark, odd_docs, tmp_path, monkeypatch):
 
 def test_no_documents(no_docs, tmp_path):
     assert read_token_files(write_token_files(no_docs, str(tmp_path / "none"))).count() == 0
+
+
+def test_words_encode_like_whole_texts():
+    pick = random.Random(3)
+    bits = ["word", "the", " ", " ", "  ", "\n", "\n\n", " b", "12", "'s", "!?", "é", "\t", "\x1c", "\xa0", "漢", "<|endoftext|>", ",", ".", ")'", "²", "́", "_"]
+    for name in (tokens.TOKENIZER_FILE, "word_bpe_49k.json"):
+        encoder, known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), {}
+        texts = ["".join(pick.choice(bits) for _ in range(pick.randint(0, 30))) for _ in range(2000)]
+        got = [ids.tolist() for ids in tokens.encode(encoder, texts, known)]
+        assert got == [encoder.encode(t, add_special_tokens=False).ids for t in texts]
