@@ -279,11 +279,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for links in batch.column("links"):
-                some = np.bincount(np.frombuffer(links.as_py(), "<u4"))
-                if len(some) > len(total):
-                    total = np.pad(total, (0, len(some) - len(total)))
-                total[: len(some)] += some
+            some = np.bincount(np.frombuffer(b"".join(batch.column("links").to_pylist()), "<u4"))
+            if len(some) > len(total):
+                total = np.pad(total, (0, len(some) - len(total)))
+            total[: len(some)] += some
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(total[pairs], pa.int64())], ["pair", "n"])
 
