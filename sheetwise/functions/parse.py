@@ -53,10 +53,10 @@ def vn_number(c: Column | str) -> Column:
 
 
 def currency_of(c: Column | str) -> Column:
-    """Currency code of one text by its sign: '₫', 'đ' or 'VND' first, then '$', then '€'."""
+    """Currency code of one text by its sign: '₫', 'đ' or 'VND' in any case first, then '$', then '€'."""
     x = _col(c)
     return (
-        F.when(x.contains("₫") | x.contains("đ") | x.contains("VND"), F.lit("VND"))
+        F.when(x.contains("₫") | x.contains("đ") | F.upper(x).contains("VND"), F.lit("VND"))
         .when(x.contains("$"), F.lit("USD"))
         .when(x.contains("€"), F.lit("EUR"))
     )

@@ -1,5 +1,5 @@
 """Tagging of business questions: analysis, metric, period, chart, top-n, dimensions, sort
-order, confidence and language, as Spark expressions over a table of questions.
+order, confidence and language, over a table of questions.
 
 Each field has a vocabulary of phrases for its values. The longest phrase in a question
 decides, so "profit margin" beats "profit". Phrases are looked up with their accents; those
@@ -9,12 +9,16 @@ can mean too many things to decide anything.
 
 from __future__ import annotations
 
+import functools
+import re
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from sheetwise.functions.text import U, nfc, strip_ws, ws_tokens
+from sheetwise.functions.text import ws_tokens
 
 ANALYSES = {
     "ranking": ["bán chạy", "nhiều nhất", "cao nhất", "lớn nhất", "tốt nhất", "hàng đầu", "xếp hạng", "top", "best", "highest", "largest", "rank", "leading"],
@@ -99,46 +103,70 @@ def _phrases(dimension: str) -> list[str]:
     return [f"{w} {n}" for n in vi for w in BEFORE_VI] + [f"{n} {w}" for n in vi for w in AFTER_VI] + [f"{w} {n}" for n in en for w in BEFORE_EN]
 
 
-def _longest(phrases: list[str], text: Column, bare: Column) -> Column:
-    """Letters of the longest phrase in the question, 0 for none."""
-    found = F.lit(0)
-    for phrase in sorted(phrases, key=len):
-        hit = text.contains(f" {phrase} ")
-        if " " in phrase:
-            hit = hit | bare.contains(f" {_toneless(phrase)} ")
-        found = F.when(hit, F.lit(len(phrase))).otherwise(found)
-    return found
-
-
-def _pick(vocabulary: dict[str, list[str]], text: Column, bare: Column, default: str) -> Column:
-    """The value with the longest phrase in the question; of equal ones the first."""
-    scores = [F.struct(_longest(p, text, bare).alias("n"), F.lit(-i).alias("i"), F.lit(v).alias("v")) for i, (v, p) in enumerate(vocabulary.items())]
-    best = F.array_max(F.array(*scores))
-    return F.when(best["n"] > 0, best["v"]).otherwise(F.lit(default))
+@functools.cache
+def _lookup() -> tuple[dict, dict, int]:
+    """What each phrase says, by the phrase and by its toneless form (of several words only),
+    as (field, length, number of the value, value); and the words of the longest phrase."""
+    fields = [ANALYSES, METRICS, PERIODS, CHARTS, {d: _phrases(d) for d in DIMENSIONS}]
+    exact, toneless = {}, {}
+    for field, vocabulary in enumerate(fields):
+        for i, (value, phrases) in enumerate(vocabulary.items()):
+            for phrase in phrases:
+                meaning = (field, len(phrase), -i, value)
+                exact.setdefault(phrase, []).append(meaning)
+                if " " in phrase:
+                    toneless.setdefault(_toneless(phrase), []).append(meaning)
+    return exact, toneless, max(p.count(" ") + 1 for p in exact)
+
+
+_NO_WORD = re.compile(r"[^\w%\u0300-\u036f]+")
+_TOP = re.compile(r" (?:top|first|đầu) (\d{1,6}) ")
+_BARE = str.maketrans(VI_LETTERS, _toneless(VI_LETTERS))
+READ = StructType(
+    [StructField(n, StringType()) for n in ("text", "analysis", "metric", "period", "chart")]
+    + [StructField("dimensions", ArrayType(StringType())), StructField("top", IntegerType())]
+)
+
+
+def _read(text: str | None) -> tuple:
+    """The question in lower case and NFC form, and the value of each field that its longest
+    phrase there stands for; of equally long ones the first value."""
+    exact, toneless, most = _lookup()
+    text = unicodedata.normalize("NFC", text or "").strip().lower()
+    line = _NO_WORD.sub(" ", f" {text} ")
+    found = [[] for _ in range(5)]
+    for words, phrases in ((line.split(), exact), (line.translate(_BARE).split(), toneless)):
+        for i in range(len(words)):
+            for n in range(i + 1, min(i + most, len(words)) + 1):
+                for field, *rest in phrases.get(" ".join(words[i:n]), ()):
+                    found[field].append(rest)
+    top = _TOP.search(line)
+    dimensions = {value for *_, value in found[4]}
+    best = [max(f)[-1] if f else None for f in found[:4]]
+    return (text, *best, [d for d in DIMENSIONS if d in dimensions], int(top[1]) if top else None)
+
+
+@F.pandas_udf(READ)
+def _read_all(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_read(t) for t in texts], columns=READ.names).astype({"top": "Int32"})
 
 
 def tag(text: Column) -> Column:
     """Struct of what a question asks for. ``confidence`` is the share of analysis, metric,
     period and dimension that the question states and that are not defaults. Questions
     for the lowest values are rankings in ascending order. A null question has all defaults."""
-    q = F.coalesce(F.lower(strip_ws(nfc(text))), F.lit(""))
-    words = F.concat(F.lit(" "), F.regexp_replace(q, U + r"[^\w%]+", " "), F.lit(" "))
-    bare = F.translate(words, VI_LETTERS, _toneless(VI_LETTERS))
-    analysis = _pick(ANALYSES, words, bare, "")
-    metric = _pick(METRICS, words, bare, "auto")
-    period = _pick(PERIODS, words, bare, "all_time")
-    dims = F.array_compact(F.array(*[F.when(_longest(_phrases(d), words, bare) > 0, F.lit(d)) for d in DIMENSIONS]))
-    top = F.regexp_extract(words, r" (?:top|first|đầu) (\d{1,6}) ", 1).try_cast("int")
-    stated = [analysis != "", metric != "auto", period != "all_time", F.size(dims) > 0]
+    read = _read_all(text)
+    analysis, stated = read["analysis"], [read[f].isNotNull() for f in ("analysis", "metric", "period")] + [F.size(read["dimensions"]) > 0]
+    low = F.coalesce(analysis == "ranking_low", F.lit(False))
     return F.struct(
-        F.when(analysis == "", "summary").when(analysis == "ranking_low", "ranking").otherwise(analysis).alias("analysis_type"),
-        metric.alias("metric"),
+        F.when(low, "ranking").otherwise(F.coalesce(analysis, F.lit("summary"))).alias("analysis_type"),
+        F.coalesce(read["metric"], F.lit("auto")).alias("metric"),
         # A forecast's "next three months" are its horizon, not the data to use.
-        F.when(analysis == "forecast", "all_time").otherwise(period).alias("time_filter"),
-        _pick(CHARTS, words, bare, "auto").alias("chart_preference"),
-        F.when(top > 0, top).otherwise(F.lit(DEFAULT_TOP)).alias("top_n"),
-        dims.alias("dimensions"),
-        F.when(analysis == "ranking_low", F.lit("asc")).otherwise(F.lit("desc")).alias("sort_order"),
-        language(q).alias("language"),
+        F.when(analysis == "forecast", "all_time").otherwise(F.coalesce(read["period"], F.lit("all_time"))).alias("time_filter"),
+        F.coalesce(read["chart"], F.lit("auto")).alias("chart_preference"),
+        F.when(read["top"] > 0, read["top"]).otherwise(F.lit(DEFAULT_TOP)).alias("top_n"),
+        read["dimensions"].alias("dimensions"),
+        F.when(low, F.lit("asc")).otherwise(F.lit("desc")).alias("sort_order"),
+        language(read["text"]).alias("language"),
         (sum((s.cast("int") for s in stated[1:]), stated[0].cast("int")) / len(stated)).alias("confidence"),
     )

@@ -238,7 +238,7 @@ span as (select san_pham, min(ngay) as lo, max(ngay) as hi from d group by san_p
 cal as (select san_pham, unnest(generate_series(lo, hi, interval 1 day))::date as ngay from span),
 s as (select cal.san_pham, cal.ngay, coalesce(d.value, 0)::double as value from cal left join d using (san_pham, ngay)),
 l as (select * from s where san_pham in (select san_pham from s group by san_pham having count(*) >= 8))
-select san_pham, ngay, case when prev is null then false when prev = 0 then value != 0 else abs(value - prev) / prev > 0.5 end as is_anomaly
+select san_pham, ngay, case when prev is null then false when prev = 0 then value != 0 else abs(value - prev) / abs(prev) > 0.5 end as is_anomaly
 from (select *, lag(value) over (partition by san_pham order by ngay) as prev from l)
 """
 
@@ -263,7 +263,7 @@ def series_jump_flags(spark: SparkSession, table_dir: str, threshold: float = 0.
     s = long_series(product_days(spark, table_dir, True), 8)
     prev = F.lag("value").over(Window.partitionBy(KEY).orderBy(DATE))
     v = F.col("value").cast("double")
-    flag = F.when(prev.isNull(), False).when(prev == 0, v != 0).otherwise(F.abs(v - prev) / prev > threshold)
+    flag = F.when(prev.isNull(), False).when(prev == 0, v != 0).otherwise(F.abs(v - prev) / F.abs(prev) > threshold)
     return s.select(KEY, DATE, flag.alias("is_anomaly"))
 
 

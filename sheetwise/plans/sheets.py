@@ -168,7 +168,7 @@ m as (select *, case
         when regexp_matches(t, '([0-9,]+(?:\\.[0-9]+)?)\\s*€') then regexp_extract(t, '([0-9,]+(?:\\.[0-9]+)?)\\s*€', 1)
       end as n from c)
 select upload_id, sheet, row_no, col_no, try_cast(replace(n, ',', '') as double) as amount,
-       case when n is null then null when contains(t, '₫') or contains(t, 'đ') or contains(t, 'VND') then 'VND'
+       case when n is null then null when contains(t, '₫') or contains(t, 'đ') or contains(upper(t), 'VND') then 'VND'
             when contains(t, '$') then 'USD' when contains(t, '€') then 'EUR' else 'VND' end as currency
 from m
 """
@@ -183,7 +183,7 @@ def currency_guess(spark: SparkSession, table_dir: str) -> DataFrame:
 
 CURRENCY_GUESS_SQL = """
 with c as (select upload_id, sheet, col_no, row_no,
-                  case when contains(value, '₫') or contains(value, 'đ') or contains(value, 'VND') then 'VND'
+                  case when contains(value, '₫') or contains(value, 'đ') or contains(upper(value), 'VND') then 'VND'
                        when contains(value, '$') then 'USD' when contains(value, '€') then 'EUR' end as cur
            from raw_cells where row_no > 0)
 select upload_id, sheet, col_no, coalesce(arg_min(cur, row_no) filter (where cur is not null), 'VND') as currency from c group by all
@@ -271,8 +271,9 @@ def column_type_table(df: DataFrame) -> DataFrame:
     n = F.col("n")
     kind = (
         F.when(n == 0, "empty")
-        .when(F.col("num_ok") / F.col("cells") > 0.8, "numeric")
+        # Digits of dates like 09/01/2024 also read as numbers, so dates come first.
         .when((F.col("date_like") >= 0.6 * n) & (F.col("date_ok") >= 0.7 * n), "datetime")
+        .when(F.col("num_ok") / F.col("cells") > 0.8, "numeric")
         .when((F.col("money_like") >= 0.4 * n) & (F.col("money_num") >= 0.5 * n), "currency")
         .when((F.col("pct_like") >= 0.5 * n) & (F.col("pct_ok") >= 0.5 * n), "percentage")
         .when((F.col("distinct") / n < 0.1) & (n > 10), "categorical")
