@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from sheetwise.operators import cleaning as C
 from sheetwise.operators.profile import profile, summarize
+from sheetwise.operators.spelling import unify_spellings
 from sheetwise.operators.stats import scalar_row
 from sheetwise.session import run_dir
-from sheetwise.sources.tables import read_table
+from sheetwise.sources.tables import read_table, write_table
 
 NUMERIC = ["so_luong", "don_gia", "doanh_thu", "chi_phi"]
 TEXT = ["san_pham", "danh_muc", "khu_vuc", "khach_hang"]
@@ -403,3 +404,42 @@ select date_trunc('month', ngay)::date as month, loai_chi_phi, coalesce(sum(so_t
        max(so_tien) as largest
 from expense_rows where ngay is not null and loai_chi_phi is not null group by all
 """
+
+
+MERGED = ["danh_muc", "khu_vuc"]
+
+
+def clean_sales_table(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Revenue lines with merged cells filled, one spelling per value and no repeated lines.
+
+    Below ``out_dir``, 'sales' holds the table and 'log' per file how many merged cells were
+    filled and how many lines removed.
+    """
+    out_dir = out_dir or run_dir(spark, "clean-sales")
+    columns = ["upload_id", "row_no", "ngay", *TEXT, "so_luong", "don_gia", "doanh_thu", "chi_phi"]
+    rows = read_table(spark, table_dir, "revenue_rows").select(columns)
+    filled = C.forward_fill(rows, MERGED, ["row_no"], ["upload_id"])
+    sales = C.drop_repeats(unify_spellings(filled, TEXT), "row_no")
+    done = spark.read.parquet(write_table(sales, os.path.join(out_dir, "sales")))
+    counts = lambda df, name: df.groupBy("upload_id").agg(F.count(F.lit(1)).alias(name), *[F.count(c).alias(f"{name}_{c}") for c in MERGED])
+    log = counts(rows, "before").join(counts(filled, "filled"), "upload_id").join(counts(done, "after"), "upload_id")
+    cells = [(F.col(f"filled_{c}") - F.col(f"before_{c}")).alias(f"{c}_filled") for c in MERGED]
+    write_table(log.select("upload_id", *cells, (F.col("before") - F.col("after")).alias("lines_removed")), os.path.join(out_dir, "log"))
+    return done
+
+
+CLEAN_SALES_TABLE_SQL = """
+with f as (select * replace (
+    last_value(danh_muc ignore nulls) over w as danh_muc, last_value(khu_vuc ignore nulls) over w as khu_vuc) from revenue_rows
+  window w as (partition by upload_id order by row_no rows between unbounded preceding and current row)),
+v as (select col, value, trim(nfc_normalize(value), ' \t\n\r') as form, count(*) as n
+      from (unpivot f on san_pham, danh_muc, khu_vuc, khach_hang into name col value value) group by all),
+b as (select col, lower(form) as k, first(form order by n desc, form) as spelling
+      from (select col, form, sum(n) as n from v group by all) group by all),
+m as (select v.col, value, spelling from v join b on v.col = b.col and lower(v.form) = b.k)
+select f.upload_id, min(f.row_no) as row_no, ngay, p.spelling as san_pham, d.spelling as danh_muc, k.spelling as khu_vuc, c.spelling as khach_hang,
+       so_luong, don_gia, doanh_thu, chi_phi
+from f left join m p on p.col = 'san_pham' and p.value = f.san_pham left join m d on d.col = 'danh_muc' and d.value = f.danh_muc
+  left join m k on k.col = 'khu_vuc' and k.value = f.khu_vuc left join m c on c.col = 'khach_hang' and c.value = f.khach_hang
+group by f.upload_id, ngay, p.spelling, d.spelling, k.spelling, c.spelling, so_luong, don_gia, doanh_thu, chi_phi
+"""

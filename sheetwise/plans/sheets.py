@@ -298,6 +298,44 @@ def role_suggest(spark: SparkSession, table_dir: str) -> DataFrame:
     return role_table(cells(spark, table_dir))
 
 
+ID_WORDS = ["name", "id", "customer", "product", "tên", "mã", "khách", "sản phẩm"]
+
+
+def _rule(*rules) -> F.Column:
+    """Number of the first of ``rules`` that holds; null if none does."""
+    return F.coalesce(*[F.when(rule, F.lit(i)) for i, rule in enumerate(rules)])
+
+
+def role_columns(df: DataFrame) -> DataFrame:
+    """The columns of each sheet that an analysis should use: the first that fits the first
+    rule which any column fits. Each choice is one minimum over the sheet's columns."""
+    values = data_cells(df).groupBy(*COLUMN).agg((F.min("value") != F.max("value")).alias("varied"))
+    names = header_table(df).select(*COLUMN, "name")
+    columns = names.join(column_type_table(df), COLUMN, "left").join(values, COLUMN, "left")
+    words, kind = F.regexp_replace("name", "_", " "), F.col("semantic_type")
+    columns = columns.withColumn("role", role_of(words, kind))
+    role, any_column = F.col("role"), F.lit(True)
+    named = F.exists(F.array(*[F.lit(w) for w in ID_WORDS]), lambda w: words.contains(w))
+    rules = {
+        "metric": _rule(role == "metric_revenue", role == "metric_profit", role == "metric", role.startswith("metric"), kind.isin("numeric", "currency"), any_column),
+        "date": _rule(role == "date", any_column),
+        "dimension": _rule(role == "dimension_product", role == "dimension_region", role == "dimension", role.startswith("dimension"), kind == "categorical", any_column),
+    }
+    pick = lambda rule: F.struct(rule.alias("rule"), "col_no", "name")
+    ids = pick(_rule(named, kind.isin("text", "categorical") & F.col("varied")))
+    sheets = columns.groupBy(*SHEET).agg(
+        *[F.min(pick(rule))["name"].alias(f"{name}_column") for name, rule in rules.items()],
+        F.array_sort(F.collect_list(F.when(ids["rule"].isNotNull(), ids))).alias("_ids"),
+    )
+    free = F.filter("_ids", lambda c: (c["name"] != F.col("metric_column")) & (c["name"] != F.col("date_column")))
+    return sheets.withColumn("id_column", F.get(free, F.lit(0))["name"]).drop("_ids")
+
+
+def sheet_role_columns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Metric, date, dimension and id column of every landed sheet."""
+    return role_columns(cells(spark, table_dir))
+
+
 def synonym_canonical(spark: SparkSession, table_dir: str) -> DataFrame:
     """Canonical business term of each landed header through the synonym groups."""
     names = header_table(cells(spark, table_dir))

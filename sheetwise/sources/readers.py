@@ -110,10 +110,10 @@ def _day(number: str) -> str:
     return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(" ")
 
 
-def workbook_cells(content: bytes) -> list[tuple[str, int, int, str | None]]:
-    """(sheet, row_no, col_no, value) of every cell of an .xlsx workbook; row 0 is the
+def typed_workbook_cells(content: bytes) -> list[tuple[str, int, int, str | None, str]]:
+    """(sheet, row_no, col_no, value, kind) of every cell of an .xlsx workbook; row 0 is the
     first line (the header), values are the text of strings and numbers; numbers shown as
-    dates are ISO dates."""
+    dates are ISO dates. The kind is 'text', 'number' or 'date'."""
     z = zipfile.ZipFile(io.BytesIO(content))
     dates = _date_styles(z)
     shared = []
@@ -132,19 +132,25 @@ def workbook_cells(content: bytes) -> list[tuple[str, int, int, str | None]]:
             r = int(row.get("r")) - 1
             for c in row.findall("m:c", _NS):
                 v = c.find("m:v", _NS)
-                t = c.get("t")
+                t, kind = c.get("t"), "text"
                 if t == "s" and v is not None:
                     val = shared[int(v.text)]
                 elif t == "inlineStr":
                     val = "".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t"))
                 else:
                     val = v.text if v is not None else None
-                    if val and t in (None, "n") and int(c.get("s", 0)) in dates:
-                        val = _day(val)
-                out.append((sh.get("name"), r, _col_index(c.get("r")), val))
+                    if val and t in (None, "n"):
+                        kind = "date" if int(c.get("s", 0)) in dates else "number"
+                        val = _day(val) if kind == "date" else val
+                out.append((sh.get("name"), r, _col_index(c.get("r")), val, kind))
     return out
 
 
+def workbook_cells(content: bytes) -> list[tuple[str, int, int, str | None]]:
+    """(sheet, row_no, col_no, value) of every cell, see ``typed_workbook_cells``."""
+    return [cell[:4] for cell in typed_workbook_cells(content)]
+
+
 def read_workbook_cells(spark: SparkSession, path_glob: str) -> DataFrame:
     """Cells of every .xlsx workbook matching ``path_glob`` (one task per file batch)."""
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
