@@ -126,19 +126,38 @@ def _copies(found: list[str], wanted: list[str]) -> Iterator[tuple[int, int, lis
                     break
 
 
+def _notices(text: str, start: int, end: int) -> Iterator[tuple[int, float, int, int, int, list[str]]]:
+    """Copies of wordings in a block of ``text``: words in common, bytes saved, number of the
+    wording, first letter, end and differences. The same words may be copies of several."""
+    block = text[start:end]
+    places = [(m.start(), m.end()) for m in _WORD.finditer(block)]
+    words = [block[a:b].casefold() for a, b in places]
+    for saved, i in savings(block):
+        found, size = list(words), len(_template_words()[i])
+        for first, last, differences in _copies(found, _template_words()[i]):
+            changed = sum(max(len(side.split()) for side in d.split(" > ")) for d in differences)
+            yield size - changed, saved, i, start + places[first][0], start + places[last - 1][1], differences
+            found[first:last] = [""] * (last - first)  # so that no copy is found twice
+
+
 def find_licenses(text: str | None) -> Iterator[tuple[str, int, int, int, list[str]]]:
-    """License, first letter, end, bytes saved and differences in wording of each notice."""
-    for start, end in candidates(text or ""):
-        block = text[start:end]
-        places = [(m.start(), m.end()) for m in _WORD.finditer(block)]
-        found = [block[a:b].casefold() for a, b in places]
-        for saved, i in savings(block):
-            if saved <= 0:
-                break
-            # What was found is blanked out, so that a wording isn't found in a longer one.
-            for first, last, differences in _copies(found, _template_words()[i]):
-                yield TEMPLATES[i][0], start + places[first][0], start + places[last - 1][1], saved, differences
-                found[first:last] = [""] * (last - first)
+    """License, first letter, end, bytes saved and differences in wording of each notice.
+
+    Stretches are compressed in blocks that overlap by more than the longest wording, since
+    a dictionary saves little in a long text. Of wordings found at the same place the one
+    with most words in common counts, then the one that saves most.
+    """
+    text, reach = text or "", int(1.5 * max(len(t) for _, t in TEMPLATES))
+    hits = []
+    for start, end in candidates(text):
+        for at in range(start, max(end - reach, start + 1), 3 * reach):
+            hits += _notices(text, at, min(at + 4 * reach, end))
+    kept: list[tuple] = []
+    for hit in sorted(hits, key=lambda h: (-h[0], -h[1], h[2:5])):
+        if all(hit[4] <= k[3] or k[4] <= hit[3] for k in kept):
+            kept.append(hit)
+    for _, saved, i, first, end, differences in sorted(kept, key=lambda h: h[3]):
+        yield TEMPLATES[i][0], first, end, saved, differences
 
 
 def _scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

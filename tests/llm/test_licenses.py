@@ -40,3 +40,10 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert license_notices(odd_docs).count() == 0 and license_notices(no_docs).count() == 0
     rows = spark.createDataFrame([(None, "All rights reserved."), (1, "x " * 200_000 + "Released under the MIT License.")], "doc_id long, text string")
     assert {(r.doc_id, r.license) for r in license_notices(rows).collect()} == {(None, "LicenseRef-all-rights-reserved"), (1, "MIT")}
+
+
+def test_wordings_inside_long_texts_full_of_license_terms():
+    words = " ".join("license" if i % 40 == 0 else f"w{i * 7919 % 10007}" for i in range(20_000)).split(" ")
+    for name, text in TEMPLATES:
+        (found,) = find_licenses(" ".join([*words[:9_000], text, *words[9_000:]]))
+        assert found[0] == name and not found[4]

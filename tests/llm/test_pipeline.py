@@ -17,6 +17,14 @@ def test_stages(spark, odd_docs, tmp_path):
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == own, name
     ids = sorted(r.doc_id or 0 for r in kept.collect())
-    assert ids == [0, 1, 2, 3, 4, 5, 6, 7, *range(100, 130)]
+    assert ids == [0, 1, 2, 3, 4, 5, 6, 6, 7, *range(100, 130)]
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert {"doc_id", "start", "n_tokens", "ids_crc32"} <= set(out.columns) and out.count() > 20
+
+
+def test_no_documents(spark, no_docs, tmp_path):
+    own = ["doc_id", "text", "lang", "source", "n_chars"]
+    no_docs.select(own).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
