@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm import benchmark_leaks, mixing, near_copies, token_files, toxicity
-from sheetwise.session import run_dir
+from sheetwise.session import cut_lineage, run_dir
 from sheetwise.sources.tables import read_table, write_table
 
 
@@ -20,11 +20,26 @@ def without_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataF
     return toxicity.drop_toxic(docs, toxicity.learn(docs, read_table(spark, table_dir, "labels")))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, an id for each different text of an id: the id itself for one of
+    them, a hash for others."""
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    several = docs.select("doc_id", text.alias("_text")).distinct().groupBy("doc_id").agg(F.min("_text").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    several = cut_lineage(several)
+    if several.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    other = F.col("_first").isNotNull() & (text != F.col("_first"))
+    keyed = docs.join(several.drop("_n"), "doc_id", "left").withColumn("_key", F.when(other, F.xxhash64("doc_id", text)).otherwise(F.col("doc_id")))
+    return keyed.select(*docs.columns, "_key")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """One document of each group of near copies. Of rows that repeat an id one stays;
-    documents without an id can't be compared and all stay."""
-    copies = near_copies.near_copy_groups(docs).where("not kept").select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """One document of each group of near copies. Different texts under one id are different
+    documents, of equal ones one stays; documents without an id can't be compared and all
+    stay."""
+    keyed = _keyed(docs.where(F.col("doc_id").isNotNull()))
+    copies = near_copies.near_copy_groups(keyed, id_col="_key").where("not kept").select("_key")
+    named = keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"])
     return named.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
