@@ -33,16 +33,17 @@ def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]
     starts, k, _ = centres.shape
     labels = None
     for _ in range(ROUNDS):
-        distance = ((points[None, None] - centres[:, :, None]) ** 2).sum(axis=3)
+        # Squared distances less the points' own squares, which are the same for all centres.
+        distance = (centres**2).sum(axis=2)[:, :, None] - 2 * centres @ points.T
         now = distance.argmin(axis=1)
         if labels is not None and (now == labels).all():
             break
         labels = now
         for i in range(k):
-            own = labels == i
+            own = (labels == i).astype(float)
             size = own.sum(axis=1)
             centres[:, i] = np.where(size[:, None] > 0, own @ points / np.maximum(size, 1)[:, None], centres[:, i])
-    cost = distance.min(axis=1).sum(axis=1)
+    cost = distance.min(axis=1).sum(axis=1) + (points**2).sum()
     best = int(cost.argmin())
     return float(cost[best]), labels[best]
 

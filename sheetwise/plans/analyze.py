@@ -9,7 +9,8 @@ single lines (distribution, summary, anomaly) join the lines themselves. Every
 analysis type is one grouped Spark job over all of its requests -- no per-question loop.
 
 Result rows (long form): question_id, analysis_type, metric, dimension, time_filter,
-kind ('row' for the answer table, 'fact' for narrative facts), label, value, rank.
+kind ('row' for the answer table, 'fact' for narrative facts, 'reason' where there is no
+answer), label, measure, value, rank.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetwise.operators.group_clusters import cluster_groups
 from sheetwise.operators.stats import exact_quantiles
 from sheetwise.operators.tagging import tag
 from sheetwise.session import cut_lineage
@@ -144,12 +146,18 @@ def _grouped(rows: DataFrame) -> DataFrame:
     s_col, c_col = _cube_pick(F.col("metric"))
     g = rows.withColumn("_s", s_col).withColumn("_c", c_col).where(F.col("_c") > 0).groupBy("req", "label").agg(
         F.sum("_s").alias("_s"), F.sum("_c").alias("_n"), F.sum("s_rev_p").alias("_rev"), F.first("metric").alias("metric"),
-        F.first("top_n").alias("top_n"), F.first("sort_order").alias("sort_order"),
+        F.first("top_n").alias("top_n"), F.first("sort_order").alias("sort_order"), F.first("analysis_type").alias("analysis_type"),
+        F.coalesce(F.sum("s_revenue"), F.lit(0.0)).alias("_revenue"), F.coalesce(F.sum("s_cost"), F.lit(0.0)).alias("_cost"),
     )
     value = F.when(F.col("metric") == "margin_pct", F.when(F.col("_rev") != 0, F.col("_s") * 100.0 / F.col("_rev"))).otherwise(F.col("_s"))
     return g.withColumn("value", value)
 
 
+def _measures(**values: Column) -> Column:
+    """An array of ``measure`` and ``value`` for each named value."""
+    return F.array(*[F.struct(F.lit(name).alias("measure"), v.cast("double").alias("value")) for name, v in values.items()])
+
+
 def _top(g: DataFrame, by_asc: Column | None = None) -> DataFrame:
     key = F.when(F.col("sort_order") == "asc", F.col("value")).otherwise(-F.col("value"))
     w = Window.partitionBy("req").orderBy(key.asc_nulls_last(), F.col("label"))
@@ -161,7 +169,7 @@ def analyze_question(spark: SparkSession, table_dir: str) -> DataFrame:
     lines = lines_view(spark, table_dir).withColumn("mdate", F.trunc("date", "month"))
     qmap, reqs = requests_of(spark, table_dir, lines)
     a = F.col("analysis_type")
-    line_types = ["distribution", "summary", "anomaly"]
+    line_types = ["distribution", "summary", "anomaly", "segmentation"]
     # Grouped analyses read the cube; statistics of single lines read the lines, and
     # only for the requests that need them.
     cube = cut_lineage(line_cube(lines))
@@ -172,13 +180,24 @@ def analyze_question(spark: SparkSession, table_dir: str) -> DataFrame:
     dim_col = F.coalesce(*[F.when(F.col("dimension") == d, F.col(d)) for d in ("product", "region", "customer", "category", "month")])
     out = []
 
-    # Rankings, comparisons, profitability and segmentation: per-group values, top-n.
-    grouped_types = ["ranking", "comparison", "profitability", "segmentation"]
-    gr = crows.where(a.isin(grouped_types)).withColumn(
-        "label", F.when(a == "segmentation", F.col("customer")).otherwise(dim_col)
-    ).where(F.col("label").isNotNull())
+    # Rankings, comparisons and profitability: per-group values, top-n.
+    gr = crows.where(a.isin("ranking", "comparison", "profitability")).withColumn("label", dim_col).where(F.col("label").isNotNull())
     g = _top(_grouped(gr))
-    out.append(g.select("req", F.lit("row").alias("kind"), "label", "value", "rank"))
+    profit = F.col("_revenue") - F.col("_cost")
+    margin = F.when(F.col("_revenue") != 0, F.bround(profit * 100.0 / F.col("_revenue"), 2))
+    measures = (
+        F.when(F.col("analysis_type") == "comparison", _measures(total=F.col("_s"), mean=F.col("_s") / F.col("_n"), count=F.col("_n")))
+        .when(F.col("analysis_type") == "profitability", _measures(total_revenue=F.col("_revenue"), total_cost=F.col("_cost"), profit=profit, margin_pct=margin))
+        .otherwise(F.array(F.struct(F.col("metric").alias("measure"), F.col("value").cast("double").alias("value"))))
+    )
+    out.append(g.select("req", F.lit("row").alias("kind"), "label", "rank", F.explode(measures).alias("_m")).select("req", "kind", "label", "_m.measure", "_m.value", "rank"))
+
+    # Segmentation: groups of similar lines among those asked for.
+    segment_values = ["quantity", "revenue", "cost"]
+    sg = cluster_groups(rows.where(a == "segmentation"), "req", segment_values, segment_values)
+    shown = _measures(size=F.col("size"), pct=F.col("pct"), **{f"mean_{c}": F.col(c) for c in segment_values})
+    out.append(sg.select("req", F.lit("row").alias("kind"), F.concat(F.lit("segment "), F.col("cluster_id").cast("string")).alias("label"), F.col("cluster_id").alias("rank"), F.explode(shown).alias("_m")).select(
+        "req", "kind", "label", "_m.measure", "_m.value", "rank"))
 
     # Trend: monthly totals in month order.
     tr = crows.where((a == "trend") & F.col("month").isNotNull()).withColumn("label", F.col("month"))
@@ -220,8 +239,18 @@ def analyze_question(spark: SparkSession, table_dir: str) -> DataFrame:
 
     res = out[0]
     for o in out[1:]:
-        res = res.unionByName(o)
+        res = res.unionByName(o, allowMissingColumns=True)
     info = reqs.select("req", "analysis_type", "metric", "dimension", "time_filter")
-    return qmap.join(res, "req").join(info, "req").select(
-        "question_id", "analysis_type", "metric", "dimension", "time_filter", "kind", "label", "value", F.col("rank").cast("int").alias("rank")
+    # Questions without an answer say why.
+    asked = read_table(spark, table_dir, "questions").where("channel = 'analyze'").select("question_id", "upload_id")
+    answers = qmap.join(cut_lineage(res), "req")
+    open_ones = asked.join(answers.select("question_id"), "question_id", "left_anti").join(qmap, "question_id", "left")
+    reason = (
+        F.when(F.col("upload_id").isNull(), "the question names no file")
+        .when(F.col("req").isNull(), "the file has no lines")
+        .otherwise("the file has no such values in the period")
+    )
+    reasons = open_ones.select("question_id", "req", F.lit("reason").alias("kind"), reason.alias("label"))
+    return answers.unionByName(reasons, allowMissingColumns=True).join(info, "req", "left").select(
+        "question_id", "analysis_type", "metric", "dimension", "time_filter", "kind", "label", "measure", "value", F.col("rank").cast("int").alias("rank")
     )

@@ -5,6 +5,7 @@ incremental index update from fetched feed records."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 from sheetwise.functions.text import strip_ws
 from sheetwise.operators import retrieval as R
 from sheetwise.operators.tagging import language, tag
-from sheetwise.session import run_dir
+from sheetwise.session import table_home
 from sheetwise.sources.tables import read_table
 
 
@@ -167,7 +168,7 @@ def update_index(spark: SparkSession, feed: DataFrame, index: DataFrame, appende
         pass
     add = new_entries(feed, known)
     stage = appended_path.rstrip("/") + "_batches"
-    batch = os.path.join(stage, f"run={spark.sparkContext.applicationId}-{os.getpid()}")
+    batch = os.path.join(stage, f"run={uuid.uuid4().hex}")
     add.write.mode("overwrite").parquet(batch)
     added = spark.read.parquet(batch)
     added.write.mode("append").parquet(appended_path)
@@ -175,8 +176,14 @@ def update_index(spark: SparkSession, feed: DataFrame, index: DataFrame, appende
 
 
 def knowledge_update(spark: SparkSession, table_dir: str, appended_path: str | None = None) -> DataFrame:
-    """New papers from the fetched feeds appended to the knowledge index."""
+    """New papers from the fetched feeds, appended to the knowledge index.
+
+    Each table folder has one appended index, so that a second run, or one after a stop, adds
+    nothing again; it returns the same papers.
+    """
     feed = read_table(spark, table_dir, "feed_entries")
     index = read_table(spark, table_dir, "paper_index")
-    appended_path = appended_path or os.path.join(run_dir(spark, "knowledge_update"), "paper_index_appended")
-    return update_index(spark, feed, index, appended_path)
+    appended_path = appended_path or os.path.join(table_home(spark, table_dir), "paper_index_appended")
+    update_index(spark, feed, index, appended_path)
+    fetched = normalise_feed(feed).select("id").join(index.select("id"), "id", "left_anti")
+    return spark.read.parquet(appended_path).join(fetched, "id", "left_semi").select(INDEX_COLUMNS)

@@ -377,10 +377,13 @@ def upload_ingest(spark: SparkSession, table_dir: str, out_dir: str | None = Non
     path = os.path.join(out_dir, "records")
     out.write.mode("overwrite").parquet(path)
     result = spark.read.parquet(path)
-    result.groupBy(*SHEET, "name", "semantic_type").agg(
+    found = result.groupBy(*SHEET, "name").agg(
         F.count(F.lit(1)).alias("cells"), F.count("number").alias("numbers"), F.count("day").alias("days"),
         F.min("number").alias("min_number"), F.max("number").alias("max_number"), F.min("day").alias("min_day"), F.max("day").alias("max_day"),
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "profile"))
+    )
+    # Columns without values have a row too.
+    columns = names.join(types, COLUMN, "left").select(*SHEET, "name", F.coalesce("semantic_type", F.lit("empty")).alias("semantic_type"))
+    columns.join(found, [*SHEET, "name"], "left").fillna(0, ["cells", "numbers", "days"]).write.mode("overwrite").parquet(os.path.join(out_dir, "profile"))
     return result
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -40,6 +41,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def table_home(spark: SparkSession, table_dir: str) -> str:
+    """The folder below the work root for tables that are kept up to date from ``table_dir``."""
+    return os.path.join(work_root(spark), "tables", hashlib.sha256(table_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the reliable checkpoint folder and return it."""
     work_root(df.sparkSession)

@@ -39,6 +39,10 @@ def tables(tmp_path_factory):
             (4, "s", 10, "analyze", dt.datetime(2025, 6, 1), "revenue trend over time"),
             (5, "s", None, "knowledge", dt.datetime(2025, 6, 1), "forecasting"),
             (6, "s", 10, "analyze", dt.datetime(2025, 6, 1), "bất thường doanh thu"),
+            (7, "s", 10, "analyze", dt.datetime(2025, 6, 1), "segment the customers"),
+            (8, "s", 99, "analyze", dt.datetime(2025, 6, 1), "top products"),
+            (9, "s", None, "analyze", dt.datetime(2025, 6, 1), "top products"),
+            (10, "s", 10, "analyze", dt.datetime(2025, 6, 1), "profit by region"),
         ],
         columns=["question_id", "session_id", "upload_id", "channel", "asked_at", "text"],
     )
@@ -48,7 +52,7 @@ def tables(tmp_path_factory):
 
 def test_answers_match_single_table_analyses(spark, tables):
     out = analyze_question(spark, tables).toPandas()
-    assert set(out.question_id) == {1, 2, 3, 4, 6}
+    assert set(out.question_id) == {1, 2, 3, 4, 6, 7, 8, 9, 10}
     rev = spark.read.parquet(os.path.join(tables, "revenue_rows.parquet")).where("upload_id = 10")
     q1 = out[out.question_id == 1].sort_values("rank")
     want = A.rank_by(rev, "doanh_thu", "san_pham", 2).toPandas()
@@ -62,3 +66,11 @@ def test_answers_match_single_table_analyses(spark, tables):
     assert q4.analysis_type.iloc[0] == "trend" and list(q4.value) == list(months["sum(doanh_thu)"].astype(float))
     q6 = out[out.question_id == 6].set_index("label")
     assert q6.loc["total_rows", "value"] == 60
+
+    q7 = out[(out.question_id == 7) & (out.measure == "size")]
+    assert q7.value.sum() == 60 and list(q7.sort_values("rank").label) == ["segment 1", "segment 2", "segment 3"]
+    assert {i: out[out.question_id == i].label.iloc[0] for i in (8, 9)} == {8: "the file has no lines", 9: "the question names no file"}
+    by_region = A.profitability(rev, "doanh_thu", "chi_phi", "khu_vuc").toPandas().set_index("khu_vuc")
+    q10 = out[out.question_id == 10].pivot(index="label", columns="measure", values="value")
+    for name in ("total_revenue", "total_cost", "profit", "margin_pct"):
+        assert (q10[name] - by_region[name].astype(float)).abs().max() < 1e-6

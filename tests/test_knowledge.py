@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.operators.tagging import language, tag
 from sheetwise.plans import knowledge as K
+from sheetwise.session import table_home
 
 # A made-up knowledge note with well-formed and malformed entry headers.
 NOTE = """# Notes
@@ -83,3 +84,12 @@ def test_tags_of_single_syllables_and_ratios(spark):
     tags = {r["id"]: r["t"] for r in df.select("id", tag(F.col("text")).alias("t")).collect()}
     assert tags[1]["analysis_type"] == "summary" and tags[5]["analysis_type"] == "summary"
     assert [tags[i]["metric"] for i in (2, 3, 4)] == ["margin_pct", "margin_pct", "profit"]
+
+
+def test_second_update_adds_nothing(spark, odd):
+    first = sorted(r.id for r in K.knowledge_update(spark, odd).collect())
+    appended = spark.read.parquet(os.path.join(table_home(spark, odd), "paper_index_appended"))
+    assert sorted(r.id for r in appended.collect()) == first and len(set(first)) == len(first) > 0
+    again = K.knowledge_update(spark, odd)
+    assert sorted(r.id for r in again.collect()) == first
+    assert spark.read.parquet(os.path.join(table_home(spark, odd), "paper_index_appended")).count() == len(first)
