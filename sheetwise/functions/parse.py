@@ -126,3 +126,12 @@ def digits_number(c: Column | str) -> Column:
     """Number after deleting every character but digits, '.' and '-' (null if unparsable)."""
     s = F.regexp_replace(_col(c), r"[^\d.\-]", "")
     return F.when(s.rlike(r"^-?(\d+\.?\d*|\.\d+)$"), s.try_cast("double"))
+
+
+def plain_number(c: Column | str) -> Column:
+    """Number in a text of any of the usual forms: a '.' or ',' before one or two final digits is
+    the decimal mark, all others separate thousands. '1.234.567 ₫' -> 1234567, '$12.50' -> 12.5."""
+    s = F.regexp_replace(_col(c), r"[^\d.,\-]", "")
+    whole = F.regexp_replace(F.regexp_replace(s, r"[.,]\d{1,2}$", ""), "[.,]", "")
+    s = F.concat(whole, F.regexp_replace(F.regexp_extract(s, r"[.,]\d{1,2}$", 0), ",", "."))
+    return F.when(s.rlike(r"^-?(\d+|\d*\.\d+)$"), s.try_cast("double"))

@@ -32,3 +32,15 @@ def nfc(s: pd.Series) -> pd.Series:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def strip_marks(text: str) -> str:
+    """``text`` without accents; đ becomes d."""
+    bare = "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.combining(ch))
+    return bare.replace("đ", "d").replace("Đ", "D")
+
+
+@F.pandas_udf(StringType())
+def plain_letters(s: pd.Series) -> pd.Series:
+    """Each value without accents (null stays null)."""
+    return s.map(lambda v: strip_marks(v) if isinstance(v, str) else v)

@@ -181,16 +181,19 @@ def forecast_series(pdf: pd.DataFrame, method: str, periods: int, holidays: list
     return out
 
 
+def holiday_dates(series: DataFrame, date: str, periods: int, holidays: DataFrame) -> list[dt.date]:
+    """Holidays within the series and their forecasts: at most one date for each day covered."""
+    first, last = series.agg(F.min(date), F.max(date)).first()
+    if first is None:
+        return []
+    day = F.col("ds").cast("date")
+    return [r[0] for r in holidays.where(day.between(first, last + dt.timedelta(days=periods))).select(day).distinct().collect()]
+
+
 def forecast(series: DataFrame, key: str, date: str, method: str = "auto", periods: int = 30,
              holidays: DataFrame | None = None, with_fit: bool = False) -> DataFrame:
     """Per-series forecasts of a gap-filled daily series table (``key``, ``date``, ``value``)."""
-    hol: list[dt.date] = []
-    if holidays is not None:
-        # At most one date for each day that the series and their forecasts cover.
-        first, last = series.agg(F.min(date), F.max(date)).first()
-        if first is not None:
-            day = F.col("ds").cast("date")
-            hol = [r[0] for r in holidays.where(day.between(first, last + dt.timedelta(days=periods))).select(day).distinct().collect()]
+    hol = [] if holidays is None else holiday_dates(series, date, periods, holidays)
     key_type = dict(series.dtypes)[key]
 
     def run(group: pd.DataFrame) -> pd.DataFrame:

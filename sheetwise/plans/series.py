@@ -3,11 +3,15 @@ seasonal forecasts, hold-out and rolling-origin evaluation, and series anomaly f
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwise.operators import series as S
-from sheetwise.sources.tables import read_table
+from sheetwise.operators.model_choice import choose_and_forecast
+from sheetwise.session import run_dir
+from sheetwise.sources.tables import read_table, write_table
 
 KEY, DATE = "san_pham", "ngay"
 
@@ -326,3 +330,16 @@ def weekly_monthly_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
             named = [v.alias(n) for v, n in zip(values, ("predicted", "lower", "upper"))]
             parts.append(rows.select(F.lit(freq).alias("freq"), KEY, date[freq].alias("date"), F.lit(kind).alias("kind"), actual.alias("actual"), *named))
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def forecast_model_choice(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """30-day forecast of each product's daily revenue by the method that did best on its past.
+
+    Below ``out_dir``, 'errors' holds the error of every method per product.
+    """
+    out_dir = out_dir or run_dir(spark, "model-choice")
+    chosen = choose_and_forecast(product_days(spark, table_dir, True), KEY, DATE, 30, read_table(spark, table_dir, "holidays"))
+    done = spark.read.parquet(write_table(chosen, os.path.join(out_dir, "forecasts")))
+    errors = done.groupBy(KEY).agg(F.first("errors").alias("errors")).select(KEY, F.explode("errors").alias("method", "rmse"))
+    write_table(errors, os.path.join(out_dir, "errors"))
+    return done.drop("errors")

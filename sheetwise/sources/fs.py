@@ -23,3 +23,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give the finished folder ``written`` its final name ``path``, which must be free."""
+    fs, source = _fs(spark, written)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(path)
