@@ -3,16 +3,16 @@
 Cells have side eps / sqrt(d), so points sharing a cell are always neighbours:
 
 1. a cell holding at least ``min_samples`` points makes all of them core points;
-   other points count their neighbours in the cells within reach, by a numpy
-   comparison per cell in bounded blocks (candidates are placed by cell, never paired
-   as rows);
-2. two cells with core points are linked when some pair of their core points is
-   within eps (cells whose boxes are entirely within eps of each other link directly;
-   other neighbouring pairs are checked by a grouped numpy test that stops at the
-   first close pair);
+   other points, at most a few per cell, count their neighbours in the cells within reach;
+2. two cells with core points are linked when some pair of their core points is within
+   eps. The outermost points of both cells settle most pairs. The others are compared
+   point by point only where they could still join two clusters;
 3. clusters are the connected components of that cell graph;
-4. a non-core point joins the smallest-labelled cluster among its core neighbours
-   (same per-cell numpy comparison), or is noise (-1).
+4. a non-core point joins the smallest-labelled cluster among its core neighbours, or is
+   noise (-1).
+
+Points are compared where the points of a cell are: the few that ask travel, and a crowded
+cell is cut into parts of bounded size, which may lie in different tasks.
 
 Clusters are numbered 0.. by size, largest first.
 """
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,136 +31,145 @@ from pyspark.sql import functions as F
 from sheetwise.operators.components import connected_components
 from sheetwise.session import cut_lineage
 
+# Points of a cell compared in one place; cells and clusters with more are crowded.
+PART_POINTS = 8192
 
-# "No candidate within eps" for the smallest-label search (labels are 64-bit cell hashes).
-NONE = np.iinfo(np.int64).max
 
+def _attach(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Inner join with a ``table`` of one row per ``on``, where ``_n`` tells how many rows hold
+    it. Crowded values, of which there can be few, don't gather their rows in one task."""
+    crowded = F.broadcast(table.where(F.col("_n") > PART_POINTS))
+    return rows.join(crowded, on).unionByName(rows.join(crowded.select(on), on, "left_anti").join(table, on))
 
-def _near_apply(targets: DataFrame, cands: DataFrame, key: str, features: Sequence[str], cell_cols: Sequence[str],
-                off_arr: Column, eps2: float, extra: str | None, n_buckets: int) -> DataFrame:
-    """For every target point: the number of candidate points within eps (``extra`` is
-    None) or the smallest ``extra`` value among them. Candidates are placed in the
-    neighbourhood of each target cell and compared with numpy per cell, in bounded
-    blocks; no point pair becomes a row."""
-    d = len(cell_cols)
-    tcells = targets.select(*cell_cols).distinct()
-    around = tcells.select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(cell_cols)], F.explode(off_arr).alias("_o")).select(
-        *[f"_t{i}" for i in range(d)], *[(F.col(f"_t{i}") + F.col("_o")[i]).alias(c) for i, c in enumerate(cell_cols)]
-    )
-    val = F.col(extra).cast("long") if extra else F.lit(0).cast("long")
-    placed = cands.join(around, list(cell_cols)).select(
-        *[f"_t{i}" for i in range(d)], F.lit(1).alias("_side"), F.lit(None).cast(dict(targets.dtypes)[key]).alias(key), *features, val.alias("_x")
+
+def _meet(asking: DataFrame, points: DataFrame, key: str, features: Sequence[str], eps2: float, least: bool) -> DataFrame:
+    """What ``asking`` (``_ask``, features) finds within eps in the cell ``_cell`` it looks into:
+    ``_ask`` and ``_r``, the number of ``points`` there or, with ``least``, their least ``_x``.
+    One row per part of a cell that holds any. ``_n`` is the cell's number of points."""
+    feats, parts = list(features), F.ceil(F.col("_n") / PART_POINTS).cast("long")
+    kind = asking.schema["_ask"].dataType.simpleString()
+    part = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    asks = asking.select("_ask", *feats, "_cell", part.alias("_part")).select(
+        F.xxhash64("_cell", "_part").alias("_box"), F.lit(1).alias("_side"), "_ask", *feats, F.lit(0).cast("long").alias("_x")
     )
-    own = targets.select(
-        *[F.col(c).alias(f"_t{i}") for i, c in enumerate(cell_cols)], F.lit(0).alias("_side"), key, *features, F.lit(0).cast("long").alias("_x")
+    there = points.select(
+        F.xxhash64("_cell", F.pmod(F.xxhash64(key), parts)).alias("_box"), F.lit(0).alias("_side"), F.lit(None).cast(kind).alias("_ask"), *feats, "_x"
     )
-    feats = list(features)
-    tkeys = [f"_t{i}" for i in range(d)]
-    key_type = dict(targets.dtypes)[key]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out_k, out_v = [], []
-        for _, g in pdf.groupby(tkeys, sort=False):
-            p = g[g["_side"] == 0]
-            q = g[g["_side"] == 1]
-            if p.empty:
-                continue
-            a = p[feats].to_numpy(dtype=float)
-            b = q[feats].to_numpy(dtype=float)
-            xb = q["_x"].to_numpy(dtype=np.int64)
-            res = np.zeros(len(a), dtype=np.int64) if extra is None else np.full(len(a), NONE, dtype=np.int64)
-            for j in range(0, len(b), 8192):
-                bj, xj = b[j : j + 8192], xb[j : j + 8192]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        box, held = None, []
+        for batch in batches:
+            for at, rows in batch.groupby("_box", sort=False):
+                if at != box:
+                    box, held = at, []
+                here = rows[rows["_side"] == 0]
+                if len(here):
+                    held.append((here[feats].to_numpy(float), here["_x"].to_numpy(np.int64)))
+                asks = rows[rows["_side"] == 1]
+                if not len(asks) or not held:
+                    continue
+                held = [tuple(map(np.concatenate, zip(*held)))]
+                (b, x), a = held[0], asks[feats].to_numpy(float)
                 for i in range(0, len(a), 256):
-                    near = ((a[i : i + 256, None, :] - bj[None, :, :]) ** 2).sum(-1) <= eps2
-                    if extra is None:
-                        res[i : i + 256] += near.sum(1)
-                    else:
-                        res[i : i + 256] = np.minimum(res[i : i + 256], np.where(near, xj[None, :], NONE).min(1))
-            out_k.extend(p[key].tolist())
-            out_v.extend(res.tolist())
-        return pd.DataFrame({key: pd.Series(out_k, dtype=object), "_r": pd.Series(out_v, dtype="int64")})
+                    near = sum((a[i : i + 256, None, f] - b[None, :, f]) ** 2 for f in range(len(feats))) <= eps2
+                    some = near.any(axis=1)
+                    found = np.where(near[some], x, np.iinfo(np.int64).max).min(axis=1) if least else near[some].sum(axis=1)
+                    yield pd.DataFrame({"_ask": asks["_ask"].iloc[i : i + 256][some], "_r": found})
 
-    both = own.unionByName(placed).withColumn("_b", F.pmod(F.xxhash64(*tkeys), F.lit(n_buckets)))
-    return both.repartition(n_buckets, "_b").groupBy("_b").applyInPandas(run, f"{key} {key_type}, _r long")
+    n = int(asking.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    both = there.unionByName(asks).repartition(n, "_box").sortWithinPartitions("_box", "_side")
+    return both.mapInPandas(compare, f"_ask {kind}, _r long")
 
 
-def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min_samples: int) -> DataFrame:
-    """Cluster label (``cluster``, -1 = noise) and ``is_core`` for every point."""
-    d = len(features)
-    side = eps / math.sqrt(d)
-    reach = math.ceil(math.sqrt(d))
-    cell_cols = [f"_c{i}" for i in range(d)]
-    pts = points.select(key, *features, *[F.floor(F.col(f) / side).cast("long").alias(c) for f, c in zip(features, cell_cols)])
-    pts = cut_lineage(pts)
-    eps2 = eps * eps
-    offsets = [o for o in itertools.product(range(-reach, reach + 1), repeat=d)]
-    off_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
-
-    counts = pts.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n"))
-    dense = counts.where(F.col("_n") >= min_samples).select(*cell_cols)
-
-    # Step 1: neighbour counts (the point itself included) of points in sparse cells.
-    n_buckets = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    sparse_pts = pts.join(dense, cell_cols, "left_anti")
-    counted = _near_apply(sparse_pts, pts.select(*cell_cols, *features), key, features, cell_cols, off_arr, eps2, None, n_buckets)
-    sparse_core = counted.where(F.col("_r") >= min_samples).select(key)
-    core_keys = pts.join(dense, cell_cols, "left_semi").select(key).unionByName(sparse_core)
-    core = cut_lineage(pts.join(core_keys, key, "left_semi"))
-
-    # Step 2: links between cells holding core points.
-    core_cells = core.select(*cell_cols).distinct().withColumn("_cell", F.xxhash64(*cell_cols))
-    cand = core_cells.select("_cell", *cell_cols, F.explode(off_arr).alias("_o")).select(
-        "_cell", *cell_cols, *[(F.col(c) + F.col("_o")[i]).alias(f"_n{i}") for i, c in enumerate(cell_cols)]
+def _apart(low: str, high: str, low2: str, high2: str) -> Column:
+    """Distance of two ranges."""
+    return F.greatest(F.lit(0.0), F.col(low) - F.col(high2), F.col(low2) - F.col(high))
+
+
+def _cell_links(core: DataFrame, key: str, features: Sequence[str], cell_cols: Sequence[str], around: Column, eps2: float) -> DataFrame:
+    """Links (``a``, ``b``) between cells with core points, enough to connect those that belong together."""
+    feats = list(features)
+    point = F.array(*feats)
+    outer = [pick(point, F.col(f)) for f in feats for pick in (F.min_by, F.max_by)]
+    cells = cut_lineage(core.groupBy("_cell", *cell_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.array(*outer).alias("_outer"),
+        *[F.min(f).alias(f"_low{i}") for i, f in enumerate(feats)], *[F.max(f).alias(f"_high{i}") for i, f in enumerate(feats)],
+    ))
+    dims = range(len(feats))
+    other = cells.select(*[F.col(c).alias(f"{c}_b") for c in cells.columns])
+    pairs = cells.withColumn("_o", F.explode(around)).select("*", *[(F.col(c) + F.col("_o")[i]).alias(f"{c}_b") for i, c in enumerate(cell_cols)])
+    pairs = pairs.join(other, [f"{c}_b" for c in cell_cols]).where("_cell < _cell_b")
+    pairs = pairs.where(sum(_apart(f"_low{i}", f"_high{i}", f"_low{i}_b", f"_high{i}_b") ** 2 for i in dims) <= eps2 * (1 + 1e-9))
+    close = lambda p, q: sum(((p[i] - q[i]) * (p[i] - q[i]) for i in dims), F.lit(0.0)) <= eps2
+    linked = F.exists("_outer", lambda p: F.exists("_outer_b", lambda q: close(p, q)))
+    pairs = cut_lineage(pairs.select("_cell", "_cell_b", "_n", "_n_b", *[f"_{end}{i}{s}" for end in ("low", "high") for i in dims for s in ("", "_b")], linked.alias("_linked")))
+    links = pairs.where("_linked").select(F.col("_cell").alias("a"), F.col("_cell_b").alias("b"))
+    if pairs.where("not _linked").isEmpty():
+        return links
+    known = connected_components(links, "a", "b")
+    label = lambda c: known.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in"))
+    left = pairs.where("not _linked").join(label("_cell"), "_cell", "left").join(label("_cell_b"), "_cell_b", "left")
+    left = left.where(F.coalesce("_cell_in", "_cell") != F.coalesce("_cell_b_in", "_cell_b"))
+    # The points of the smaller cell look into the larger one, if they lie near enough to it.
+    turn = F.col("_n") <= F.col("_n_b")
+    pick = lambda c, first: F.when(turn if first else ~turn, F.col(c)).otherwise(F.col(f"{c}_b"))
+    asks = left.select(
+        pick("_cell", True).alias("_from"), pick("_n", True).alias("_n"), pick("_cell", False).alias("_into"), pick("_n", False).alias("_size"),
+        *[pick(f"_{end}{i}", False).alias(f"_{end}{i}") for end in ("low", "high") for i in dims],
     )
-    cand = cand.join(core_cells.select(F.col("_cell").alias("_cell2"), *[F.col(c).alias(f"_n{i}") for i, c in enumerate(cell_cols)]), [f"_n{i}" for i in range(d)])
-    cand = cand.where(F.col("_cell") < F.col("_cell2"))
-    box_far = sum(((F.abs(F.col(c) - F.col(f"_n{i}")) + 1) * side) ** 2 for i, c in enumerate(cell_cols))
-    direct = cand.where(box_far <= eps2).select("_cell", "_cell2")
-    check = cand.where(box_far > eps2).select("_cell", "_cell2", *cell_cols, *[f"_n{i}" for i in range(d)])
-    # Whether two cells link is decided per cell pair by a grouped numpy check that
-    # stops at the first pair of points within eps; points are not paired as rows.
-    pair_id = F.xxhash64("_cell", "_cell2")
-    side_a = check.join(core.select(*cell_cols, *features), cell_cols).select(
-        pair_id.alias("_pair"), "_cell", "_cell2", F.lit(0).alias("_side"), *features
+    asks = cut_lineage(asks)
+    if asks.isEmpty():
+        return links
+    froms = asks.groupBy(F.col("_from").alias("_cell")).agg(
+        F.first("_n").alias("_n"), F.collect_list(F.struct("_into", "_size", *[f"_{end}{i}" for end in ("low", "high") for i in dims])).alias("_looks")
     )
-    side_b = check.join(
-        core.select(*[F.col(c).alias(f"_n{i}") for i, c in enumerate(cell_cols)], *features), [f"_n{i}" for i in range(d)]
-    ).select(pair_id.alias("_pair"), "_cell", "_cell2", F.lit(1).alias("_side"), *features)
-    feats = list(features)
+    looks = _attach(core.select("_cell", *feats), froms, "_cell").select(F.col("_cell").alias("_ask"), *feats, F.explode("_looks").alias("_l"))
+    gap = sum(F.greatest(F.lit(0.0), F.col(f"_l._low{i}") - F.col(f), F.col(f) - F.col(f"_l._high{i}")) ** 2 for i, f in enumerate(feats))
+    looks = looks.where(gap <= eps2 * (1 + 1e-9)).select("_ask", *feats, F.col("_l._into").alias("_cell"), F.col("_l._size").alias("_n"))
+    intos = asks.groupBy(F.col("_into").alias("_cell")).agg(F.first("_size").alias("_n"))
+    there = _attach(core.select(key, "_cell", *feats), intos, "_cell").withColumn("_x", F.col("_cell"))
+    found = _meet(looks, there, key, feats, eps2, least=True).select(F.col("_ask").alias("a"), F.col("_r").alias("b")).distinct()
+    return links.unionByName(found)
+
 
-    def link(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, g in pdf.groupby("_pair", sort=False):
-            a = g.loc[g["_side"] == 0, feats].to_numpy(dtype=float)
-            b = g.loc[g["_side"] == 1, feats].to_numpy(dtype=float)
-            for i in range(0, len(a), 1024):
-                if (((a[i : i + 1024, None, :] - b[None, :, :]) ** 2).sum(-1) <= eps2).any():
-                    found.append((int(g["_cell"].iloc[0]), int(g["_cell2"].iloc[0])))
-                    break
-        return pd.DataFrame(found, columns=["_cell", "_cell2"]).astype("int64")
-
-    # Many cell pairs per pandas call, spread over an explicit number of tasks.
-    n_buckets = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    both = side_a.unionByName(side_b).withColumn("_b", F.pmod("_pair", F.lit(n_buckets)))
-    linked = both.repartition(n_buckets, "_b").groupBy("_b").applyInPandas(link, "_cell long, _cell2 long")
-    # Step 3: connected components of the cell graph; a cell without links is one by itself.
-    parts = connected_components(direct.unionByName(linked), "_cell", "_cell2")
-    labels = core_cells.join(parts.withColumnRenamed("id", "_cell"), "_cell", "left").select("_cell", F.coalesce("component", "_cell").alias("_lab"))
-    labels = cut_lineage(labels)
-
-    core_lab = core.withColumn("_cell", F.xxhash64(*cell_cols)).join(labels, "_cell").select(key, "_lab")
+def dbscan(points: DataFrame, key: str, features: Sequence[str], eps: float, min_samples: int) -> DataFrame:
+    """Cluster label (``cluster``, -1 = noise) and ``is_core`` for every point."""
+    feats, d = list(features), len(features)
+    side, reach, eps2 = eps / math.sqrt(d), math.ceil(math.sqrt(d)), eps * eps
+    cell_cols = [f"_c{i}" for i in range(d)]
+    pts = points.select(key, *[F.col(f).cast("double").alias(f) for f in feats], *[F.floor(F.col(f) / side).cast("long").alias(c) for f, c in zip(feats, cell_cols)])
+    pts = cut_lineage(pts.withColumn("_cell", F.xxhash64(*cell_cols)))
+    around = F.array(*[F.array(*[F.lit(x) for x in o]) for o in itertools.product(range(-reach, reach + 1), repeat=d)])
+    cells = cut_lineage(pts.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n")))
+
+    def near(asking: DataFrame, there: DataFrame, sizes: DataFrame, least: bool) -> DataFrame:
+        """``_meet`` of points with all cells around their own; ``there`` has ``_x``."""
+        looks = asking.select(F.col(key).alias("_ask"), *feats, *cell_cols, F.explode(around).alias("_o"))
+        looks = looks.select("_ask", *feats, F.xxhash64(*[F.col(c) + F.col("_o")[i] for i, c in enumerate(cell_cols)]).alias("_cell")).join(sizes, "_cell")
+        asked = sizes.join(looks.select("_cell").distinct(), "_cell", "left_semi")
+        return _meet(looks, _attach(there, asked, "_cell"), key, feats, eps2, least)
+
+    # Step 1: points of sparse cells count their neighbours, themselves included.
+    sized = _attach(pts, cells, "_cell")
+    sparse = cut_lineage(sized.where(F.col("_n") < min_samples).drop("_n"))
+    counted = near(sparse, pts.withColumn("_x", F.lit(0).cast("long")), cells, least=False).groupBy("_ask").agg(F.sum("_r").alias("_r"))
+    sparse_core = cut_lineage(counted.where(F.col("_r") >= min_samples).select(F.col("_ask").alias(key)))
+    core = sized.where(F.col("_n") >= min_samples).drop("_n").unionByName(sparse.join(sparse_core, key, "left_semi"))
+    core = cut_lineage(core)
+
+    # Steps 2 and 3: clusters of cells; a cell without links is one by itself.
+    parts = connected_components(_cell_links(core, key, feats, cell_cols, around, eps2), "a", "b").withColumnRenamed("id", "_cell")
+    labels = core.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n")).join(parts, "_cell", "left")
+    labels = cut_lineage(labels.select("_cell", "_n", F.coalesce("component", "_cell").alias("_lab")))
+    labelled = _attach(core, labels, "_cell").drop("_n")
 
     # Step 4: border points take the smallest label among core points within eps.
-    non_core = pts.join(core_keys, key, "left_anti")
-    cores_at = core.withColumn("_cell", F.xxhash64(*cell_cols)).join(labels, "_cell").select(*cell_cols, *features, "_lab")
-    near = _near_apply(non_core, cores_at, key, features, cell_cols, off_arr, eps2, "_lab", n_buckets)
-    border = near.where(F.col("_r") != NONE).select(key, F.col("_r").alias("_lab"))
-    assigned = core_lab.withColumn("is_core", F.lit(True)).unionByName(border.withColumn("is_core", F.lit(False)))
-    out = pts.select(key).join(assigned, key, "left")
-    sizes = out.where(F.col("_lab").isNotNull()).groupBy("_lab").agg(F.count(F.lit(1)).alias("_sz"))
+    others = sparse.join(sparse_core, key, "left_anti")
+    border = near(others, labelled.withColumnRenamed("_lab", "_x"), labels.select("_cell", "_n"), least=True)
+    border = border.groupBy(F.col("_ask").alias(key)).agg(F.min("_r").alias("_lab"))
+    assigned = cut_lineage(labelled.select(key, "_lab", F.lit(True).alias("is_core")).unionByName(border.select(key, "_lab", F.lit(False).alias("is_core"))))
+    sizes = assigned.groupBy("_lab").agg(F.count(F.lit(1)).alias("_n"))
     # One row per cluster: numbering by size spans the cluster table only.
-    num = sizes.withColumn("cluster", (F.row_number().over(Window.orderBy(F.col("_sz").desc(), F.col("_lab"))) - 1).cast("int"))
-    return out.join(num.select("_lab", "cluster"), "_lab", "left").select(
-        key, F.coalesce("cluster", F.lit(-1)).alias("cluster"), F.coalesce("is_core", F.lit(False)).alias("is_core")
-    )
+    numbered = sizes.withColumn("cluster", (F.row_number().over(Window.orderBy(F.col("_n").desc(), F.col("_lab"))) - 1).cast("int"))
+    noise = others.join(border, key, "left_anti").select(key, F.lit(-1).alias("cluster"), F.lit(False).alias("is_core"))
+    return _attach(assigned, numbered, "_lab").select(key, "cluster", "is_core").unionByName(noise)

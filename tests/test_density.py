@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from sheetwise.operators import density
 from sheetwise.operators.density import dbscan
 
 
@@ -45,3 +46,18 @@ def test_dbscan_matches_brute_force(spark):
     # A border point joins the cluster of one of its core neighbours.
     for i in np.flatnonzero(reachable):
         assert gl[i] in set(gl[np.flatnonzero(nb[i] & core)])
+
+
+def test_crowded_cells_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(density, "PART_POINTS", 16)
+    rng = np.random.default_rng(5)
+    # Two crowds, a chain of single points between them, and a crowd's far-off companions.
+    chain = np.column_stack([np.arange(0.0, 6.0, 0.45), np.zeros(14)])
+    x = np.vstack([rng.normal(0, 0.1, (300, 2)), rng.normal(6, 0.1, (200, 2)), chain, rng.uniform(-3, 9, (40, 2))])
+    df = spark.createDataFrame([(f"p{i:03d}", *map(float, v)) for i, v in enumerate(x)], "id string, a double, b double")
+    got = dbscan(df, "id", ["a", "b"], 0.5, 3).toPandas().sort_values("id")
+    core, lab, nb = brute(x, 0.5, 3)
+    assert (got.is_core.to_numpy() == core).all()
+    pairs = {(a, b) for a, b in zip(got.cluster.to_numpy()[core], lab[core])}
+    assert len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
+    assert ((got.cluster.to_numpy() == -1) == ~(nb[:, core].any(axis=1))).all()
