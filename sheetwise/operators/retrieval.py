@@ -7,7 +7,7 @@ lengths in use and equi-joined with the distinct terms. Queries with the same te
 set are scored once.
 
 Vector search is a blocked matrix product: queries and papers are hashed into blocks
-of bounded size, each (query block, paper block) pair is one grouped pandas task
+of bounded size, each (query block, paper block) pair is one grouped pandas call
 that keeps the best k per query, and a final per-query top-k merges the blocks.
 """
 
@@ -79,39 +79,82 @@ def keyword_scores(queries: DataFrame, qid: str, qtext: str, docs: DataFrame, di
     return qmap.join(top, "_set").select(F.col("qid").alias(qid), "rank", "id", "score")
 
 
-# Block sizes of the blocked cosine product (rows per query block / per item block).
-QUERY_BLOCK = 2048
-ITEM_BLOCK = 8192
+# Most rows of a query block and of an item block; larger blocks are copied less often.
+QUERY_BLOCK = ITEM_BLOCK = 1 << 16
+# Queries and items multiplied at once, and the strips whose maxima tell where to look.
+QUERIES_AT_ONCE, ITEMS_AT_ONCE, STRIPS = 256, 4096, 128
+# More than single precision can be off for a cosine.
+SLACK = 1e-5
+
+
+def _directions(vectors: pd.Series) -> np.ndarray:
+    v = np.vstack(vectors.to_numpy()).astype(np.float64)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+
+def best_matches(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each direction of ``a`` the numbers of its ``k`` best in ``b`` by cosine, the first of
+    equal ones, and their scores; what has no direction (NaN) comes last.
+
+    A product in single precision finds the few that can be among the best; only these are
+    scored in double precision.
+    """
+    k, strips = min(k, len(b)), max(STRIPS, k)
+    rough_a, rough_b = np.nan_to_num(a).astype(np.float32), np.zeros((-(-len(b) // strips) * strips, b.shape[1]), np.float32)
+    rough_b[: len(b)] = np.nan_to_num(b)
+    blank = np.flatnonzero(np.append(np.isnan(b).any(axis=1), np.ones(len(rough_b) - len(b), bool)))
+    step = -(-ITEMS_AT_ONCE // strips) * strips
+    best, scores = np.empty((len(a), k), np.int64), np.empty((len(a), k))
+    for i in range(0, len(a), QUERIES_AT_ONCE):
+        some = rough_a[i : i + QUERIES_AT_ONCE]
+        floor = np.full(len(some), -np.inf, np.float32)
+        who, which, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for j in range(0, len(rough_b), step):
+            rough = some @ rough_b[j : j + step].T
+            rough[:, blank[(blank >= j) & (blank < j + step)] - j] = -2
+            rough = rough.reshape(len(some), -1, strips)
+            most = rough.max(axis=1)
+            if j == 0:
+                floor = np.partition(most, strips - k, axis=1)[:, strips - k]
+            row, strip = np.nonzero(most >= floor[:, None] - SLACK)
+            hit, layer = np.nonzero(rough[row, :, strip] >= floor[row, None] - SLACK)
+            row, col = row[hit], j + layer * strips + strip[hit]
+            row, col = row[col < len(b)], col[col < len(b)]
+            exact = np.concatenate([np.einsum("ij,ij->i", a[i + row[n : n + 65536]], b[col[n : n + 65536]]) for n in range(0, len(row), 65536)] or [score[:0]])
+            who, which, score = np.concatenate([who, row]), np.concatenate([which, col]), np.concatenate([score, exact])
+            order = np.lexsort((which, -np.nan_to_num(score, nan=-2.0), who))
+            who, which, score = who[order], which[order], score[order]
+            place = np.arange(len(who)) - np.searchsorted(who, who)
+            who, which, score, place = (x[place < k] for x in (who, which, score, place))
+            full = place == k - 1
+            floor[who[full]] = np.maximum(floor[who[full]], np.nan_to_num(score[full], nan=-2.0).astype(np.float32))
+        best[i : i + len(some)], scores[i : i + len(some)] = which.reshape(-1, k), score.reshape(-1, k)
+    return best, scores
 
 
 def cosine_top_k(queries: DataFrame, qid: str, qvec: str, items: DataFrame, iid: str, ivec: str, k: int = 3) -> DataFrame:
     """Best ``k`` items per query by cosine similarity (ties by item id ascending).
     Result: qid, rank, id, score."""
     nq, ni = queries.count(), items.count()
-    qb, ib = max(1, math.ceil(nq / QUERY_BLOCK)), max(1, math.ceil(ni / ITEM_BLOCK))
+    # At least a pair of blocks per task, also where the tables are small.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    qb = max(math.ceil(nq / QUERY_BLOCK), min(tasks, math.ceil(nq / 1024)), 1)
+    ib = max(1, math.ceil(ni / ITEM_BLOCK))
+    id_type, qid_type = dict(items.dtypes)[iid], dict(queries.dtypes)[qid]
     q = queries.select(F.col(qid).alias("qid"), F.col(qvec).alias("qv")).withColumn(
         "qblk", F.pmod(F.xxhash64("qid"), F.lit(qb)).cast("int")
     ).withColumn("iblk", F.explode(F.sequence(F.lit(0), F.lit(ib - 1))))
     it = items.select(F.col(iid).alias("id"), F.col(ivec).alias("iv")).withColumn(
         "iblk", F.pmod(F.xxhash64("id"), F.lit(ib)).cast("int")
     ).withColumn("qblk", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    id_type = dict(items.dtypes)[iid]
-    qid_type = dict(queries.dtypes)[qid]
 
     def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"qid": [], "id": [], "score": []})
         right = right.sort_values("id", kind="stable")
-        a = np.vstack(left["qv"].to_numpy()).astype(np.float64)
-        b = np.vstack(right["iv"].to_numpy()).astype(np.float64)
-        a /= np.linalg.norm(a, axis=1, keepdims=True)
-        b /= np.linalg.norm(b, axis=1, keepdims=True)
-        s = a @ b.T
-        kk = min(k, s.shape[1])
-        order = np.argsort(-s, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(len(left)), kk)
-        cols = order.ravel()
-        return pd.DataFrame({"qid": left["qid"].to_numpy()[rows], "id": right["id"].to_numpy()[cols], "score": s[rows, cols]})
+        found, scores = best_matches(_directions(left["qv"]), _directions(right["iv"]), k)
+        return pd.DataFrame({"qid": left["qid"].to_numpy().repeat(found.shape[1]), "id": right["id"].to_numpy()[found.ravel()], "score": scores.ravel()})
 
     part = q.groupBy("qblk", "iblk").cogroup(it.groupBy("qblk", "iblk")).applyInPandas(
         best, f"qid {qid_type}, id {id_type}, score double"
