@@ -79,3 +79,24 @@ def test_summary_and_terms(spark):
     got = [tuple(r) for r in df.select(R.extractive_summary(F.col("a")), R.matched_terms(F.col("a"))).collect()]
     assert got[0][0] == "This sentence has five words here! Another sentence with enough words in it? Last sentence is also long enough."
     assert got[1] == ("", []) and got[2][0] == "no end"
+
+
+def test_best_matches_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(R, "QUERY_BLOCK", 40)
+    monkeypatch.setattr(R, "ITEM_BLOCK", 300)
+    rng = np.random.default_rng(2)
+    items, queries = rng.normal(size=(1000, 6)), rng.normal(size=(100, 6))
+    items[400:600] = items[7]  # equal scores: the smallest ids win
+    queries[0] = items[7]
+    table = lambda x, name: spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], f"{name} long, v array<double>")
+    got = R.cosine_top_k(table(queries, "qid"), "qid", "v", table(items, "item"), "item", "v", 3).orderBy("qid", "rank").collect()
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = np.argsort(-np.round(unit(queries) @ unit(items).T, 12), axis=1, kind="stable")[:, :3]
+    assert [r.id for r in got] == want.ravel().tolist() and want[0].tolist() == [7, 400, 401]
+
+
+def test_roughly_equal_scores_are_told_apart():
+    # Differences too small for single precision, in more columns than one product takes.
+    angle = 1e-5 * np.random.default_rng(3).permutation(9000) / 9000
+    found, scores = R.best_matches(np.array([[0.0, 1.0]]), np.column_stack([np.cos(angle), np.sin(angle)]), 3)
+    assert found[0].tolist() == np.argsort(-angle)[:3].tolist() and (np.diff(scores[0]) < 0).all()
