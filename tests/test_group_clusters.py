@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from sheetwise.operators import group_clusters
 from sheetwise.operators.group_clusters import _settle, _spread, k_means
 from sheetwise.plans.segments import upload_segmentation
 
@@ -36,3 +37,17 @@ def test_laws_hold_on_landed_files(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/revenue_rows.parquet").groupBy("upload_id").count().where("count >= 2").toPandas().set_index("upload_id")["count"]
     assert (got.groupby("upload_id")["size"].sum().sort_index() == lines.sort_index()).all()
     assert got.groupby("upload_id")["size"].apply(lambda s: s.is_monotonic_decreasing).all()
+
+
+def test_large_groups_are_spread_over_tasks(spark, monkeypatch):
+    pick = np.random.default_rng(4)
+    points = pick.normal(size=(6000, 2)) + 9 * pick.integers(0, 2, (6000, 1))
+    points[:3] = 500  # few rows, far away: a cluster of their own
+    rows = [(1 + i % 2, *p) for i, p in enumerate(points.tolist())] + [(3, 1.0, None), (3, 5.0, None), (4, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "g long, a double, b double")
+    clusters = lambda: [tuple(r) for r in group_clusters.cluster_groups(df, "g", ["a", "b"], ["ma", "mb"]).orderBy("g", "cluster_id").collect()]
+    whole = clusters()
+    monkeypatch.setattr(group_clusters, "LARGE", 1000)
+    monkeypatch.setattr(group_clusters, "STAND_INS", 500)
+    spread = clusters()
+    assert [r[:2] for r in spread] == [r[:2] for r in whole] and np.allclose([r[2:] for r in spread], [r[2:] for r in whole], rtol=0.02)
