@@ -21,7 +21,7 @@ def read_landed(spark: SparkSession, source_dir: str, schema: str, files_per_bat
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, schema: str = REVENUE_SCHEMA) -> DataFrame:
+def ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, schema: str = REVENUE_SCHEMA, files_per_batch: int = 1) -> DataFrame:
     """Append every landed line to ``table_path`` exactly once.
 
     The file sink records committed batches in its own log and the checkpoint records
@@ -29,7 +29,7 @@ def ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: st
     loses none. Returns the table.
     """
     q = (
-        read_landed(spark, source_dir, schema)
+        read_landed(spark, source_dir, schema, files_per_batch)
         .writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint)
@@ -43,14 +43,14 @@ def ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: st
 DAILY_SCHEMA = "ngay date, total bigint, lines bigint"
 
 
-def daily_revenue(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Daily revenue totals and line counts kept current as revenue lines land.
 
     The running totals live in the streaming aggregation state (one entry per day,
     without a watermark so that lines months late still update their day); each
     micro-batch merges the days it changed into a new version of the result table.
     """
-    lines = read_landed(spark, source_dir, REVENUE_SCHEMA).where(F.col("ngay").isNotNull())
+    lines = read_landed(spark, source_dir, REVENUE_SCHEMA, files_per_batch).where(F.col("ngay").isNotNull())
     agg = lines.groupBy("ngay").agg(F.sum("doanh_thu").alias("total"), F.count(F.lit(1)).alias("lines"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +72,7 @@ def daily_revenue(spark: SparkSession, source_dir: str, table_path: str, checkpo
 COUNTS_SCHEMA = "hour timestamp, endpoint string, client_key string, requests bigint, errors bigint"
 
 
-def request_counts(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_delay: str = "4 days") -> DataFrame:
+def request_counts(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_delay: str = "4 days", files_per_batch: int = 1) -> DataFrame:
     """Hourly request, error and distinct-client counts per endpoint while the log streams.
 
     Repeated log lines (same request id and log time) are dropped within the watermark
@@ -80,7 +80,7 @@ def request_counts(spark: SparkSession, source_dir: str, table_path: str, checkp
     aggregation state and each micro-batch merges the changed entries into a new
     version of a per-client table, from which the per-endpoint result is read.
     """
-    log = read_landed(spark, source_dir, REQUEST_SCHEMA).withWatermark("logged_at", max_delay)
+    log = read_landed(spark, source_dir, REQUEST_SCHEMA, files_per_batch).withWatermark("logged_at", max_delay)
     once = log.dropDuplicatesWithinWatermark(["request_id"])
     hour = F.date_trunc("hour", F.col("ts")).alias("hour")
     agg = once.groupBy(hour, "endpoint", "client_key").agg(

@@ -111,10 +111,11 @@ def quota_stream(
     limits: dict[str, int] | None = None,
     window_seconds: int = WINDOW_SECONDS,
     lateness_us: int = MAX_LATENESS_US,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Run the streaming quota over the landed log, then flush; returns all decisions."""
     limits = dict(limits or DEFAULT_LIMITS)
-    log = read_landed(spark, source_dir, REQUEST_SCHEMA).withWatermark("logged_at", "0 seconds")
+    log = read_landed(spark, source_dir, REQUEST_SCHEMA, files_per_batch).withWatermark("logged_at", "0 seconds")
     # Log lines written twice are exact copies (same log time): dropped within the watermark.
     once = log.dropDuplicatesWithinWatermark(["request_id"])
     reqs = once.select("request_id", "client_key", "endpoint", F.unix_micros("ts").alias("ts_us"), "logged_at")
