@@ -24,8 +24,12 @@ def spellings(df: DataFrame, column: str) -> DataFrame:
 
 def unify_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``df`` with one spelling for the values of each of ``columns`` that are alike; nulls stay."""
+    tagged = lambda value: F.concat(F.lit("="), value)
+    given = df
     for column in columns:
-        table = spellings(df, column).select(F.col("value").alias("_value"), F.col("spelling").alias("_spelling"))
-        joined = df.join(table, F.col(column) == F.col("_value"), "left")
+        table = spellings(given, column).select(F.col("value").alias("_value"), F.col("spelling").alias("_spelling"))
+        # Rows without a value match nothing; a key of their own keeps them from meeting in one task.
+        own = F.coalesce(tagged(F.col(column)), F.hex(F.xxhash64(*df.columns)))
+        joined = df.join(table, own == tagged(F.col("_value")), "left")
         df = joined.select(*[F.col("_spelling").alias(c) if c == column else F.col(c) for c in df.columns])
     return df

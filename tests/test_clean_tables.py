@@ -65,3 +65,21 @@ def test_jumps_from_negative_days(spark, tmp_path):
     spark.createDataFrame(rows, "upload_id long, row_no long, ngay date, san_pham string, doanh_thu long").write.parquet(str(tmp_path / "revenue_rows.parquet"))
     flags = [r.is_anomaly for r in series_jump_flags(spark, str(tmp_path)).orderBy("ngay").collect()]
     assert flags == [False, True, True, False, True, False, True, False, False]
+
+
+def test_rows_without_a_value_stay_spread(spark):
+    from sheetwise.operators.spelling import unify_spellings
+
+    # As with tables too large to broadcast.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.createDataFrame([(i, None if i % 4 else " A" if i % 8 else "A") for i in range(800)], "id long, name string")
+        got = unify_spellings(rows, ["name"]).selectExpr("*", "spark_partition_id() as part").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.id, r.name) for r in got) == [(i, None if i % 4 else "A") for i in range(800)]
+    assert len({r.part for r in got if r.name is None}) > 4
