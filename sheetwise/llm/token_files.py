@@ -22,9 +22,11 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -104,7 +106,7 @@ class TokenFile:
 
 
 def _write(folder: str, tokenizer, end_id: int):
-    def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = tokens.load(tokenizer.value), tokens.known_words(tokenizer.value)
         bits = max(int(encoder.get_vocab_size() - 1).bit_length(), 1)
         shard = TaskContext.get().partitionId()
@@ -116,9 +118,11 @@ def _write(folder: str, tokenizer, end_id: int):
             out.write(MAGIC)
             rest, size = [], 0
             for part in parts:
-                docs += part["doc_id"].fillna(0).astype("int64").tolist()
-                named += part["doc_id"].notna().astype("int64").tolist()
-                for ids in tokens.encode(encoder, part["text"].tolist(), known):
+                doc_ids = part.column("doc_id")
+                docs += doc_ids.fill_null(0).to_pylist()
+                named += doc_ids.is_valid().to_pylist()
+                texts = tokens.stretches(part.column("text"))
+                for ids in chain.from_iterable(tokens.encode(encoder, some, known) for some in texts):
                     begins.append(n)
                     n += len(ids) + 1
                     rest += [ids, np.array([end_id], np.uint32)]
@@ -135,7 +139,7 @@ def _write(folder: str, tokenizer, end_id: int):
                 out.write(pack(np.concatenate(rest), bits))
             at = out.tell()
             out.write(np.array([*blocks, *docs, *named, *begins, bits, BLOCK_IDS, n, len(blocks), len(docs), at], "<i8").tobytes())
-        yield pd.DataFrame({"shard": [shard], "path": [path], "documents": [len(docs)], "ids": [n]})
+        yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "path": [path], "documents": [len(docs)], "ids": [n]})
 
     return write
 
@@ -153,7 +157,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(n, *order).sortWithinPartitions(*order)
-    written = ordered.mapInPandas(_write(folder, tokens.share(spark, tokenizer), end_id), "shard int, path string, documents long, ids long")
+    written = ordered.mapInArrow(_write(folder, tokens.share(spark, tokenizer), end_id), "shard int, path string, documents long, ids long")
     files = spark.read.parquet(write_table(written, f"{folder}/files"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))

@@ -8,6 +8,8 @@ import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,8 @@ KNOWN_WORDS, WORD_CHARS = 1 << 19, 40
 MARKS = ".,;:!?%#&*$)]}\""
 # Words encoded as one text.
 JOINED = 256
+# Letters cut into words at once; the words need about 12 times as many bytes.
+AT_ONCE = 16 * PIECE
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -100,6 +104,14 @@ def _long(tokenizer, text: str) -> bytes:
     return b"".join(np.array(tokenizer.encode(p, add_special_tokens=False).ids, "<u4").tobytes() for p in pieces(text))
 
 
+def stretches(texts: pa.Array) -> Iterator[list[str | None]]:
+    """``texts`` in order, as lists of about ``AT_ONCE`` letters."""
+    stretch = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(texts)]
+    for at, end in zip(cuts, cuts[1:]):
+        yield texts.slice(at, end - at).to_pylist()
+
+
 def words(text: str) -> list[str]:
     """Parts of ``text`` that are encoded like the whole: cut at single spaces, which are
     left out, and before single line breaks. The first is empty if the text begins with a
@@ -135,7 +147,7 @@ def encode(tokenizer, texts: Sequence[str | None], known: dict[str, bytes]) -> I
     at = 0
     while at < len(texts):
         split, firsts, new, size = [], [], set(), 0
-        while at < len(texts) and size < 64 * PIECE:
+        while at < len(texts) and size < AT_ONCE:
             text = texts[at] or ""
             first, *parts = words(text)
             firsts.append(first)

@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -56,3 +58,19 @@ def test_words_encode_like_whole_texts():
         texts = ["".join(pick.choice(bits) for _ in range(pick.randint(0, 30))) for _ in range(2000)]
         got = [ids.tolist() for ids in tokens.encode(encoder, texts, known)]
         assert got == [encoder.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_long_batches_are_cut_into_words_a_stretch_at_a_time(monkeypatch):
+    encoder = Tokenizer.from_file(tokens.tokenizer_path())
+    texts = [f"some words of text {i % 50} " * 100 for i in range(2000)]
+    known = {}
+    list(tokens.encode(encoder, texts[:50], known))
+    tracemalloc.start()
+    n = sum(len(ids) > 0 for ids in tokens.encode(encoder, texts, known))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n == 2000 and most < 6 * sum(map(len, texts))
+    monkeypatch.setattr(tokens, "AT_ONCE", 50)
+    odd = [None, "", "a" * 120, "b" * 30, None, "c" * 30, "é"]
+    parts = list(tokens.stretches(pa.array(odd)))
+    assert sum(parts, []) == odd and len(parts) > 2 and list(tokens.stretches(pa.array([], pa.string()))) in ([], [[]])
