@@ -80,9 +80,11 @@ def keyword_scores(queries: DataFrame, qid: str, qtext: str, docs: DataFrame, di
 
 
 # Most rows of a query block and of an item block; larger blocks are copied less often.
-QUERY_BLOCK = ITEM_BLOCK = 1 << 16
+QUERY_BLOCK = ITEM_BLOCK = 1 << 17
+# Pairs of a query and an item that are worth a task of their own.
+PAIRS_OF_TASK = 1 << 28
 # Queries and items multiplied at once, and the strips whose maxima tell where to look.
-QUERIES_AT_ONCE, ITEMS_AT_ONCE, STRIPS = 256, 4096, 128
+QUERIES_AT_ONCE, ITEMS_AT_ONCE, STRIPS = 256, 16384, 128
 # More than single precision can be off for a cosine.
 SLACK = 1e-5
 
@@ -106,22 +108,26 @@ def best_matches(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     blank = np.flatnonzero(np.append(np.isnan(b).any(axis=1), np.ones(len(rough_b) - len(b), bool)))
     step = -(-ITEMS_AT_ONCE // strips) * strips
     best, scores = np.empty((len(a), k), np.int64), np.empty((len(a), k))
+    room = np.empty(min(step, len(rough_b)) * QUERIES_AT_ONCE, np.float32)
     for i in range(0, len(a), QUERIES_AT_ONCE):
-        some = rough_a[i : i + QUERIES_AT_ONCE]
-        floor = np.full(len(some), -np.inf, np.float32)
+        some = np.ascontiguousarray(rough_a[i : i + QUERIES_AT_ONCE].T)
+        n = some.shape[1]
+        floor = np.full(n, -np.inf, np.float32)
         who, which, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         for j in range(0, len(rough_b), step):
-            rough = some @ rough_b[j : j + step].T
-            rough[:, blank[(blank >= j) & (blank < j + step)] - j] = -2
-            rough = rough.reshape(len(some), -1, strips)
-            most = rough.max(axis=1)
+            # Queries lie side by side, so that maxima are taken of many at once.
+            part = rough_b[j : j + step]
+            rough = np.matmul(part, some, out=room[: len(part) * n].reshape(-1, n))
+            rough[blank[(blank >= j) & (blank < j + step)] - j] = -2
+            rough = rough.reshape(-1, strips, n)
+            most = rough.max(axis=0)
             if j == 0:
-                floor = np.partition(most, strips - k, axis=1)[:, strips - k]
-            row, strip = np.nonzero(most >= floor[:, None] - SLACK)
-            hit, layer = np.nonzero(rough[row, :, strip] >= floor[row, None] - SLACK)
+                floor = np.partition(most, strips - k, axis=0)[strips - k]
+            strip, row = np.nonzero(most >= floor - SLACK)
+            layer, hit = np.nonzero(rough[:, strip, row] >= floor[row] - SLACK)
             row, col = row[hit], j + layer * strips + strip[hit]
             row, col = row[col < len(b)], col[col < len(b)]
-            exact = np.concatenate([np.einsum("ij,ij->i", a[i + row[n : n + 65536]], b[col[n : n + 65536]]) for n in range(0, len(row), 65536)] or [score[:0]])
+            exact = np.concatenate([np.einsum("ij,ij->i", a[i + row[m : m + 65536]], b[col[m : m + 65536]]) for m in range(0, len(row), 65536)] or [score[:0]])
             who, which, score = np.concatenate([who, row]), np.concatenate([which, col]), np.concatenate([score, exact])
             order = np.lexsort((which, -np.nan_to_num(score, nan=-2.0), who))
             who, which, score = who[order], which[order], score[order]
@@ -129,18 +135,30 @@ def best_matches(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, np.n
             who, which, score, place = (x[place < k] for x in (who, which, score, place))
             full = place == k - 1
             floor[who[full]] = np.maximum(floor[who[full]], np.nan_to_num(score[full], nan=-2.0).astype(np.float32))
-        best[i : i + len(some)], scores[i : i + len(some)] = which.reshape(-1, k), score.reshape(-1, k)
+        best[i : i + n], scores[i : i + n] = which.reshape(-1, k), score.reshape(-1, k)
     return best, scores
 
 
+def block_counts(queries: int, items: int, tasks: int) -> tuple[int, int]:
+    """Into how many blocks queries and items are dealt.
+
+    Every query is copied once per item block and every item once per query block, so there
+    are no more pairs of blocks than memory or ``tasks`` ask for, and blocks of both sides are
+    about as large.
+    """
+    qb, ib = max(1, math.ceil(queries / QUERY_BLOCK)), max(1, math.ceil(items / ITEM_BLOCK))
+    wanted = min(tasks, math.ceil(queries * items / PAIRS_OF_TASK))
+    if qb * ib < wanted:
+        qb = max(qb, min(wanted, round(math.sqrt(wanted * queries / items))))
+        ib = max(ib, math.ceil(wanted / qb))
+    return qb, ib
+
+
 def cosine_top_k(queries: DataFrame, qid: str, qvec: str, items: DataFrame, iid: str, ivec: str, k: int = 3) -> DataFrame:
     """Best ``k`` items per query by cosine similarity (ties by item id ascending).
     Result: qid, rank, id, score."""
     nq, ni = queries.count(), items.count()
-    # At least a pair of blocks per task, also where the tables are small.
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    qb = max(math.ceil(nq / QUERY_BLOCK), min(tasks, math.ceil(nq / 1024)), 1)
-    ib = max(1, math.ceil(ni / ITEM_BLOCK))
+    qb, ib = block_counts(nq, ni, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     id_type, qid_type = dict(items.dtypes)[iid], dict(queries.dtypes)[qid]
     q = queries.select(F.col(qid).alias("qid"), F.col(qvec).alias("qv")).withColumn(
         "qblk", F.pmod(F.xxhash64("qid"), F.lit(qb)).cast("int")
@@ -156,6 +174,8 @@ def cosine_top_k(queries: DataFrame, qid: str, qvec: str, items: DataFrame, iid:
         found, scores = best_matches(_directions(left["qv"]), _directions(right["iv"]), k)
         return pd.DataFrame({"qid": left["qid"].to_numpy().repeat(found.shape[1]), "id": right["id"].to_numpy()[found.ravel()], "score": scores.ravel()})
 
+    # As many tasks as pairs of blocks: the work grows with their product, not with their bytes.
+    q, it = (x.repartition(qb * ib, "qblk", "iblk") for x in (q, it))
     part = q.groupBy("qblk", "iblk").cogroup(it.groupBy("qblk", "iblk")).applyInPandas(
         best, f"qid {qid_type}, id {id_type}, score double"
     )

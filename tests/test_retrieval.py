@@ -100,3 +100,11 @@ def test_roughly_equal_scores_are_told_apart():
     angle = 1e-5 * np.random.default_rng(3).permutation(9000) / 9000
     found, scores = R.best_matches(np.array([[0.0, 1.0]]), np.column_stack([np.cos(angle), np.sin(angle)]), 3)
     assert found[0].tolist() == np.argsort(-angle)[:3].tolist() and (np.diff(scores[0]) < 0).all()
+
+
+def test_large_tables_are_copied_to_few_blocks():
+    for queries, items in ((30_000, 28_000), (300_000, 280_000), (1_800_000, 1_700_000), (1_000_000, 10), (10, 1_000_000)):
+        query_blocks, item_blocks = R.block_counts(queries, items, 200)
+        assert queries <= query_blocks * R.QUERY_BLOCK and items <= item_blocks * R.ITEM_BLOCK
+        assert queries * item_blocks + items * query_blocks <= 16 * (queries + items)
+    assert np.prod(R.block_counts(300_000, 280_000, 200)) >= 200
