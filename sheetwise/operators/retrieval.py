@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetwise.functions.text import U, ws_tokens
+from sheetwise.session import cut_lineage
 
 # Characters stripped from both ends of a query token.
 TERM_PUNCTUATION = ".,?!;:"
@@ -33,25 +34,39 @@ def terms_of(text: Column) -> Column:
     return F.array_distinct(F.filter(toks, lambda t: t != F.lit("")))
 
 
+# Documents whose words one task counts, and pairs of a term set and a document that it scores.
+DOCS_OF_TASK, SCORES_OF_TASK = 5000, 1 << 20
+# Rows up to which a table is sent to every task.
+FEW_ROWS = 1 << 20
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, computed once and marked to be sent to every task if it has few rows."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= FEW_ROWS else df
+
+
 def keyword_scores(queries: DataFrame, qid: str, qtext: str, docs: DataFrame, did: str, dtext: Column, k: int = 3) -> DataFrame:
     """Top ``k`` documents per query by sum over terms of tf * (ln((N+1)/(df+1)) + 1),
-    rounded to 4 decimals, score > 0, ties by document id. Result: qid, rank, id, score."""
+    rounded to 4 decimals, score > 0, ties by document id. Result: qid, rank, id, score.
+
+    Documents are dealt to tasks by number before their words are counted, since the bytes of
+    a file say little about how much its texts unfold to.
+    """
     spark = queries.sparkSession
     q = queries.select(F.col(qid).alias("qid"), F.array_sort(terms_of(F.col(qtext))).alias("_terms"))
     qsets = q.select("_terms").distinct().withColumn("_set", F.xxhash64("_terms"))
     qmap = q.join(qsets, "_terms").select("qid", "_set")
-    set_terms = qsets.select("_set", F.explode("_terms").alias("term")).distinct()
+    set_terms = _small(qsets.select("_set", F.explode("_terms").alias("term")).distinct())
     terms = set_terms.select("term").distinct().withColumn("_len", F.length("term"))
     lengths = sorted(r[0] for r in terms.select("_len").distinct().collect())
     n_docs = docs.count()
     if not lengths or n_docs == 0:
         return spark.createDataFrame([], f"{qid} bigint, rank int, id string, score double")
-    words = (
-        docs.select(F.col(did).alias("id"), F.explode(ws_tokens(dtext)).alias("word"))
-        .groupBy("id", "word")
-        .agg(F.count(F.lit(1)).alias("wn"))
-    )
-    vocab = words.select("word").distinct().withColumn("_wl", F.length("word"))
+    texts = docs.select(F.col(did).alias("id"), dtext.alias("text")).repartition(math.ceil(n_docs / DOCS_OF_TASK), "id")
+    each = texts.select("id", F.explode(ws_tokens(F.col("text"))).alias("word"))
+    words = each.groupBy("id", "word").agg(F.count(F.lit(1)).alias("wn"))
+    vocab = each.select("word").distinct().withColumn("_wl", F.length("word"))
     lens = F.array(*[F.lit(n) for n in lengths])
     subs = vocab.select(
         "word",
@@ -64,15 +79,16 @@ def keyword_scores(queries: DataFrame, qid: str, qtext: str, docs: DataFrame, di
             )
         ).alias("term"),
     ).distinct()
-    hits = subs.join(terms, "term").select(
+    hits = _small(subs.join(terms, "term").select(
         "word", "term", ((F.length("word") - F.length(F.replace(F.col("word"), F.col("term"), F.lit("")))) / F.col("_len")).cast("long").alias("occ")
-    )
-    tf = words.join(hits, "word").groupBy("id", "term").agg(F.sum(F.col("wn") * F.col("occ")).alias("tf"))
+    ))
+    tf = cut_lineage(words.join(hits, "word").groupBy("id", "term").agg(F.sum(F.col("wn") * F.col("occ")).alias("tf")))
     idf = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).select(
         "term", (F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + 1).alias("idf")
     )
     weighted = tf.join(idf, "term").select("id", "term", (F.col("tf") * F.col("idf")).alias("w"))
-    scores = set_terms.join(weighted, "term").groupBy("_set", "id").agg(F.round(F.sum("w"), 4).alias("score"))
+    tasks = min(n_docs, math.ceil(n_docs * set_terms.select("_set").distinct().count() / SCORES_OF_TASK))
+    scores = weighted.repartition(tasks, "id").join(set_terms, "term").groupBy("_set", "id").agg(F.round(F.sum("w"), 4).alias("score"))
     scores = scores.where(F.col("score") > 0)
     w = Window.partitionBy("_set").orderBy(F.col("score").desc(), F.col("id"))
     top = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -108,3 +108,12 @@ def test_large_tables_are_copied_to_few_blocks():
         assert queries <= query_blocks * R.QUERY_BLOCK and items <= item_blocks * R.ITEM_BLOCK
         assert queries * item_blocks + items * query_blocks <= 16 * (queries + items)
     assert np.prod(R.block_counts(300_000, 280_000, 200)) >= 200
+
+
+def test_keyword_scores_with_documents_dealt_to_many_tasks(spark, monkeypatch):
+    papers = spark.createDataFrame(PAPERS, "id string, title string, abstract string")
+    docs = papers.select("id", F.concat(F.lower("title"), F.lit(" "), F.lower(F.coalesce("abstract", F.lit("")))).alias("t"))
+    q = spark.createDataFrame(QUESTIONS, "qid long, text string")
+    for name in ("DOCS_OF_TASK", "SCORES_OF_TASK", "FEW_ROWS"):
+        monkeypatch.setattr(R, name, 1)
+    assert sorted(tuple(r) for r in R.keyword_scores(q, "qid", "text", docs, "id", F.col("t"), 3).collect()) == brute()
