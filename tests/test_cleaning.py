@@ -86,3 +86,11 @@ def test_fills_across_chunks(spark, monkeypatch):
             a = [None if x != x else x for x in got[col].tolist()]
             b = [None if x != x else x for x in want[ref].reindex(got.index).tolist()]
             assert all(x == y or (x is not None and y is not None and abs(x - y) < 1e-9) for x, y in zip(a, b))
+
+
+def test_repeats_are_grouped_only_after_lines_are_dealt_to_tasks(spark):
+    lines = spark.createDataFrame([(1, 1, "a"), (1, 2, "a"), (1, 3, None), (1, 4, None), (2, 5, "a")], "upload_id long, row_no long, v string")
+    once = C.drop_repeats(lines)
+    assert sorted(r.row_no for r in once.collect()) == [1, 3, 5]
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
