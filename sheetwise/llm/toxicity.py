@@ -121,6 +121,8 @@ def _evidence(seen: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
     ``seen`` counts documents by class (clean, toxic) and slot, ``docs`` by class.
     """
+    known, slots = np.flatnonzero(seen.any(axis=0)), seen.shape[1]
+    seen = seen[:, known]
     both = seen.sum(axis=0)
     prior = PRIOR * (both + 0.01) / max(docs.sum(), 1)
     clean, toxic = np.log((seen + prior) / (docs[:, None] + PRIOR))
@@ -129,9 +131,11 @@ def _evidence(seen: np.ndarray, docs: np.ndarray) -> np.ndarray:
     # Chernoff's bound on the chance of so many toxic documents, which holds for few as well.
     chance = np.where(seen[1] > expected[1], np.exp(-surprise), 1.0)
     # The false discovery rate over all windows seen (Benjamini and Hochberg).
-    ranked = np.sort(chance[both > 0])
+    ranked = np.sort(chance)
     below = ranked[ranked <= FALSE_SHARE * np.arange(1, len(ranked) + 1) / max(len(ranked), 1)]
-    return np.where((toxic - clean > LEAST_ODDS) & (chance <= below.max(initial=0.0)) & (both > 0), toxic - clean, 0)
+    out = np.zeros(slots)
+    out[known] = np.where((toxic - clean > LEAST_ODDS) & (chance <= below.max(initial=0.0)), toxic - clean, 0)
+    return out
 
 
 def _fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

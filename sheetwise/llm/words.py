@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 # Bytes of text handled at once: the arrays made for them take about 30 times as much.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 19
 
 _IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
